@@ -1,0 +1,7 @@
+"""SQL statements of job results, gathered by job name."""
+
+from __future__ import annotations
+
+
+def oracle_statements() -> dict[str, str]:
+    return {}
