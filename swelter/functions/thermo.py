@@ -36,9 +36,22 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def round_half_away(c: str | Column, digits: int) -> Column:
+    """Round the binary value half away from zero to ``digits`` decimals.
+
+    Scales by 10^digits, rounds, scales back: the convention of C's
+    ``round`` and of most SQL engines. (``F.round`` instead rounds the
+    shortest decimal form of the double, which differs when that form ends
+    exactly in 5 but the binary value lies just below it.)
+    """
+    x = _col(c)
+    scale = F.lit(float(10**digits))
+    return F.signum(x) * F.floor(F.abs(x) * scale + F.lit(0.5)) / scale
+
+
 def fahrenheit_to_celsius(t: str | Column, digits: int = 2) -> Column:
     """(t - 32) * 5 / 9 rounded half away from zero to ``digits`` decimals."""
-    return F.round((_col(t) - F.lit(32.0)) * F.lit(5.0) / F.lit(9.0), digits)
+    return round_half_away((_col(t) - F.lit(32.0)) * F.lit(5.0) / F.lit(9.0), digits)
 
 
 def relative_humidity(temp_f: str | Column, dew_f: str | Column) -> Column:
