@@ -37,12 +37,13 @@ def _col(c: str | Column) -> Column:
 
 
 def round_half_away(c: str | Column, digits: int) -> Column:
-    """Round the binary value half away from zero to ``digits`` decimals.
+    """Round half away from zero to ``digits`` decimals, on the scaled value.
 
-    Scales by 10^digits, rounds, scales back: the convention of C's
-    ``round`` and of most SQL engines. (``F.round`` instead rounds the
-    shortest decimal form of the double, which differs when that form ends
-    exactly in 5 but the binary value lies just below it.)
+    Multiplies by 10^digits in floating point, rounds half away from zero,
+    divides back: the convention of most SQL engines. ``F.round`` instead
+    rounds the exact binary value, which differs when a value such as
+    21.974999999999998 (the double nearest 21.975) scales to exactly 2197.5:
+    here it becomes 21.98, as a reader of the decimal value expects.
     """
     x = _col(c)
     scale = F.lit(float(10**digits))
