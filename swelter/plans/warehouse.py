@@ -72,11 +72,12 @@ class StationWarehouse:
         partition_by: Sequence[str] = (),
         sort_within: Sequence[str] = (),
         rebuild: bool = False,
+        cluster_by: Sequence[str] = (),
     ) -> DataFrame:
         """Write ``build()`` as table ``name`` once (or again with ``rebuild``), read it back."""
         with self._lock:
             if rebuild or name not in self._built:
-                write_table(build(), self.path(name), partition_by, sort_within)
+                write_table(build(), self.path(name), partition_by, sort_within, cluster_by=cluster_by)
                 self._built.add(name)
         return read_table(self.spark, self.path(name))
 
@@ -91,30 +92,46 @@ class StationWarehouse:
     def readings_unwritten(self) -> DataFrame:
         return readings_ops.harmonise(self.feed_readings(), self.raw("legacy_observations"))
 
-    def readings(self, rebuild: bool = False) -> DataFrame:
-        """Feed and old-layout readings appended, in one layout, partitioned by year."""
-        return self.materialize(
-            "readings",
-            lambda: self.readings_unwritten().withColumn("year", F.year("valid")),
-            partition_by=("year",),
-            sort_within=("station", "valid"),
-            rebuild=rebuild,
-        ).drop("year")
+    def _write_readings_part(self, source: str, rows: Callable[[], DataFrame]) -> None:
+        with self._lock:
+            name = f"readings/{source}"
+            if name not in self._built:
+                write_table(rows(), self.path("readings"), partition_by=("source",), replace_partitions_only=True)
+                self._built.add(name)
+
+    def typed_feed(self) -> DataFrame:
+        """The feed part of the typed readings table, written once."""
+        self._write_readings_part(
+            readings_ops.FEED, lambda: self.feed_readings().withColumn("source", F.lit(readings_ops.FEED))
+        )
+        return read_table(self.spark, self.path("readings")).where(F.col("source") == readings_ops.FEED)
+
+    def readings(self) -> DataFrame:
+        """Feed and old-layout readings appended in one table (one folder per source)."""
+        self.typed_feed()
+        self._write_readings_part(
+            readings_ops.LEGACY, lambda: readings_ops.ingest_legacy(self.raw("legacy_observations"))
+        )
+        return read_table(self.spark, self.path("readings")).select(*readings_ops.READING_COLUMNS)
 
     def deduped(self) -> DataFrame:
-        """One usable reading per (station, valid)."""
-        return self.materialize(
-            "deduped",
-            lambda: readings_ops.dedupe(self.readings()).withColumn("year", F.year("valid")),
-            partition_by=("year",),
-            sort_within=("station", "valid"),
-        ).drop("year")
+        """One usable reading per (station, valid), clustered by station and date."""
+
+        def build() -> DataFrame:
+            by_day = hourly_ops.readings_by_day(self.readings_unwritten())
+            return readings_ops.keep_first(by_day, extra_keys=("date",)).sortWithinPartitions("station", "valid")
+
+        return self.materialize("deduped", build).select(*readings_ops.DEDUPED_COLUMNS)
 
     def hourly(self, rebuild: bool = False) -> DataFrame:
-        """The clean hourly table, partitioned by year, sorted by station, date, hour."""
+        """The clean hourly table, partitioned by year, sorted by station, date, hour.
+
+        Built straight from the raw text in one shuffle; it does not wait for
+        the typed readings table.
+        """
         return self.materialize(
             "hourly",
-            lambda: hourly_ops.clean_hourly(self.readings()),
+            lambda: hourly_ops.clean_hourly(self.readings_unwritten()),
             partition_by=("year",),
             sort_within=("station", "date", "hour"),
             rebuild=rebuild,
@@ -131,11 +148,11 @@ class StationWarehouse:
         )
 
     def estimate(self, rebuild: bool = False) -> DataFrame:
-        """Each pair's estimated target history, partitioned by year."""
+        """Each pair's estimated target history, clustered by pair and date."""
         return self.materialize(
             "estimate",
             lambda: station_ops.estimate(self.hourly(), self.pairs(), self.bias(), self.n_pairs()),
-            partition_by=("year",),
+            cluster_by=("pair_id", "date"),
             sort_within=("pair_id", "date", "hour"),
             rebuild=rebuild,
         ).select(
@@ -147,11 +164,11 @@ class StationWarehouse:
         return station_ops.target_history(self.hourly(), self.pairs(), self.n_pairs())
 
     def overlay(self, rebuild: bool = False) -> DataFrame:
-        """Estimate plus observations per pair, exact copies merged."""
+        """Estimate plus observations per pair, exact copies merged; sorted by pair, date, hour."""
         return self.materialize(
             "overlay",
             lambda: station_ops.overlay(self.estimate(), self.target_obs()),
-            partition_by=("year",),
+            cluster_by=("pair_id", "date"),
             sort_within=("pair_id", "date", "hour"),
             rebuild=rebuild,
         ).select(*station_ops.HISTORY_COLUMNS)

@@ -19,6 +19,7 @@ def write_table(
     partition_by: Sequence[str] = (),
     sort_within: Sequence[str] = (),
     replace_partitions_only: bool = False,
+    cluster_by: Sequence[str] = (),
 ) -> None:
     """Write ``df`` as Parquet at ``path``, replacing what was there.
 
@@ -29,11 +30,22 @@ def write_table(
     each task writes files for a contiguous key range, and rows are sorted
     inside each file. With ``replace_partitions_only`` only the partitions
     that appear in ``df`` are replaced (dynamic overwrite).
+
+    With ``partition_by`` but no ``sort_within`` the rows are written by the
+    tasks that hold them, without a shuffle (for a low-cardinality column such
+    as a source name, where ranges would collapse into a few tasks).
+    Without ``partition_by``, ``cluster_by`` hash-partitions the rows on those
+    keys (no sampling pass) and each task writes one file sorted by
+    ``sort_within``; with neither, tasks write their rows as they are.
     """
     out = df
     keys = [*partition_by, *sort_within]
-    if keys:
+    if partition_by and sort_within:
         out = out.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    elif cluster_by:
+        out = out.repartition(*cluster_by).sortWithinPartitions(*sort_within)
+    elif sort_within:
+        out = out.sortWithinPartitions(*sort_within)
     writer = out.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -86,9 +86,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def _replace(path: str, rows: DataFrame, partition_by, sort_within) -> None:
-    """Rewrite the partitions of ``path`` present in ``rows`` (rows checkpointed first)."""
-    staged = rows.checkpoint(eager=True)
+def _replace(path: str, rows: DataFrame, partition_by, sort_within, reads_target: bool = True) -> None:
+    """Rewrite the partitions of ``path`` present in ``rows``.
+
+    When ``rows`` is computed from the table itself it is checkpointed first,
+    so the write never reads the files it replaces.
+    """
+    staged = rows.checkpoint(eager=True) if reads_target else rows
     write_table(staged, path, partition_by=partition_by, sort_within=sort_within, replace_partitions_only=True)
 
 
@@ -168,7 +172,6 @@ class ReportStream:
 
     def _apply(self, best: DataFrame, touched: DataFrame, first: bool) -> None:
         spark = self.spark
-        touched = touched.checkpoint(eager=True)
         years = sorted(r.year for r in touched.select(F.year("date").alias("year")).distinct().collect())
         if not years:
             if first:
@@ -185,7 +188,7 @@ class ReportStream:
         merged = keep_first(
             current.unionByName(best.select(*cols)), extra_keys=("date",), with_arrival=True
         ).withColumn("year", F.year("date")).withColumn("month", F.month("date"))
-        _replace(self.readings_path, merged, YEAR_PART, ("station", "valid"))
+        _replace(self.readings_path, merged, YEAR_PART, ("station", "valid"), not first)
 
         # hourly: recompute touched station-days (broadcast when few)
         n_touched = row_bound(touched)
@@ -199,7 +202,7 @@ class ReportStream:
         else:
             old = self.hourly_in(years).join(days, ["station", "date"], "left_anti")
             new_hourly = old.unionByName(recomputed.select(*HOURLY_COLUMNS))
-        _replace(self.hourly_path, new_hourly, YEAR_PART, ("station", "date", "hour"))
+        _replace(self.hourly_path, new_hourly, YEAR_PART, ("station", "date", "hour"), not first)
 
         hourly_now = self.hourly_in(years)
         touched_days = hourly_now.join(days, ["station", "date"], "left_semi")
@@ -219,7 +222,7 @@ class ReportStream:
                 .join(days, ["station", "date"], "left_anti")
             )
             new_alerts = old_alerts.unionByName(new_alerts.select(*old_alerts.columns))
-        _replace(self.alerts_path, new_alerts, YEAR_PART, ("station", "date"))
+        _replace(self.alerts_path, new_alerts, YEAR_PART, ("station", "date"), not first)
 
         # exceedance: recount touched station-years
         station_years = touched.select("station", F.year("date").alias("year")).distinct()
@@ -233,7 +236,9 @@ class ReportStream:
                 .join(sy, ["station", "year"], "left_anti")
             )
             counts = old_counts.unionByName(counts.select(*old_counts.columns))
-        _replace(self.exceedance_path, counts.select("station", "threshold", "days", "year"), ("year",), ("station",))
+        _replace(
+            self.exceedance_path, counts.select("station", "threshold", "days", "year"), ("year",), ("station",), not first
+        )
 
     def hourly_in(self, years) -> DataFrame:
         return _read(self.spark, self.hourly_path, schemas.HOURLY).where(F.col("year").isin(years)).select(
