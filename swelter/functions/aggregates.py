@@ -27,6 +27,28 @@ def strict_avg(c: str | Column) -> Column:
     return F.when(all_present(c), F.avg(_col(c)))
 
 
+# Fixed-point unit of ``exact_avg``: sums are taken in units of 1e-9.
+EXACT_UNITS = 1_000_000_000
+
+
+def exact_avg(c: str | Column) -> Column:
+    """Mean whose bits do not depend on partitioning or row order.
+
+    A floating-point ``avg`` adds values in whatever order partitions arrive,
+    so two runs (or two engines) can differ in the last bit; a later rounding
+    step, such as the Celsius rounding of the humidity formula, can turn that
+    bit into a visible difference. Here each value is rounded to a whole
+    number of 1e-9 units, the units are summed as integers (exact, in any
+    order) and the sum is divided once by the count. A group whose values are
+    all equal has that value as its mean, bit for bit, so a one-row group
+    keeps its value exactly.
+    """
+    x = _col(c)
+    n = F.count(x)
+    units = F.floor(x * EXACT_UNITS + 0.5)
+    return F.when(F.min(x) == F.max(x), F.min(x)).when(n > 0, F.sum(units).cast("double") / n / EXACT_UNITS)
+
+
 def strict_min(c: str | Column) -> Column:
     return F.when(all_present(c), F.min(_col(c)))
 

@@ -27,7 +27,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from swelter.functions.aggregates import strict_avg
+from swelter.functions.aggregates import exact_avg, strict_avg
 from swelter.functions.thermo import heat_index, relative_humidity
 from swelter.operators.joins import broadcast_if_bounded
 
@@ -80,7 +80,7 @@ def paired_diff(paired: DataFrame) -> DataFrame:
 def diurnal_bias(diff: DataFrame) -> DataFrame:
     """Mean difference per (pair_id, month, hour); cells without pairs are absent."""
     return diff.groupBy("pair_id", "month", "hour").agg(
-        *[F.avg(f"{m}_diff").alias(f"{m}_diff") for m in MEASURES],
+        *[exact_avg(f"{m}_diff").alias(f"{m}_diff") for m in MEASURES],
         F.count(F.lit(1)).alias("n_hours"),
     )
 

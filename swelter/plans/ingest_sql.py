@@ -57,6 +57,12 @@ def heat_index(t: str, h: str) -> str:
     )
 
 
+def exact_avg(expr: str) -> str:
+    """Mean from an integer sum in 1e-9 units, as the library's exact mean."""
+    return (f"CASE WHEN min({expr}) = max({expr}) THEN min({expr}) WHEN count({expr}) > 0 THEN "
+            f"CAST(sum(CAST(floor(({expr}) * 1e9 + 0.5) AS BIGINT)) AS DOUBLE) / count({expr}) / 1e9 END")
+
+
 def calendar(date: str) -> str:
     return (
         f"CAST(year({date}) AS INTEGER) AS year, CAST(month({date}) AS INTEGER) AS month, "

@@ -6,7 +6,7 @@ NULL); the jobs compute it as a distinct over the stacked rows.
 
 from __future__ import annotations
 
-from swelter.plans.ingest_sql import heat_index, relative_humidity, with_raw
+from swelter.plans.ingest_sql import exact_avg, heat_index, relative_humidity, with_raw
 
 PAIR_CTES = f"""
 paired AS (
@@ -18,8 +18,9 @@ paired AS (
   JOIN hourly s ON s.station = p.source_station AND s.date = t.date AND s.hour = t.hour
   WHERE (p.train_from IS NULL OR t.date >= p.train_from) AND (p.train_to IS NULL OR t.date <= p.train_to)),
 bias AS (
-  SELECT pair_id, month, hour, avg(t_temp - s_temp) AS temp_diff, avg(t_dew - s_dew) AS dew_diff,
-         avg(t_rh - s_rh) AS rh_diff, avg(t_hi - s_hi) AS hi_diff, count(*) AS n_hours
+  SELECT pair_id, month, hour, {exact_avg('t_temp - s_temp')} AS temp_diff,
+         {exact_avg('t_dew - s_dew')} AS dew_diff,
+         {exact_avg('t_rh - s_rh')} AS rh_diff, {exact_avg('t_hi - s_hi')} AS hi_diff, count(*) AS n_hours
   FROM paired GROUP BY pair_id, month, hour),
 est_base AS (
   SELECT p.pair_id, p.target_station, s.date, s.year, s.month, s.day, s.hour,

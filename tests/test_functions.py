@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from swelter.functions import heat_index, is_bad_text, is_missing_text, parse_number, relative_humidity
-from swelter.functions import strict_avg, strict_max, strict_min
+from swelter.functions import exact_avg, strict_avg, strict_max, strict_min
 from swelter.functions.thermo import fahrenheit_to_celsius, round_half_away
 
 
@@ -118,3 +118,19 @@ def test_strict_aggregates(spark):
     }
     assert got["a"] == (None, None, None)
     assert got["b"] == (2.0, 1.0, 3.0)
+
+
+def test_exact_avg_ignores_row_order_and_keeps_single_values(spark):
+    values = [0.1, 0.2, 0.3, 1e-3, 74.525, -12.7, 0.7]
+    rows = [("many", v) for v in values] + [("one", 74.52499999999999), ("same", 0.1), ("same", 0.1), ("none", None)]
+    df = spark.createDataFrame(rows, "k string, x double")
+    orders = [df, df.orderBy(F.col("x").desc()), df.repartition(5, "x")]
+    results = [
+        {r.k: r.m for r in d.groupBy("k").agg(exact_avg("x").alias("m")).collect()} for d in orders
+    ]
+    assert results[0] == results[1] == results[2]
+    got = results[0]
+    assert got["one"] == 74.52499999999999
+    assert got["same"] == 0.1
+    assert got["none"] is None
+    assert got["many"] == pytest.approx(sum(values) / len(values), abs=1e-9)
