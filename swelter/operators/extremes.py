@@ -186,3 +186,59 @@ def network_hot_days(hourly: DataFrame, stations: DataFrame, threshold: float =
             F.sum("hot").cast("bigint").alias("hot_station_days"),
         )
     )
+
+
+def stretch_frequency(
+    hourly: DataFrame, recent_years: int = 20, threshold: float = NEVER_COOL, keys: Keys = ("station",)
+) -> DataFrame:
+    """Runs of never-cool days in the last ``recent_years`` of each record versus the years before.
+
+    A never-cool day has a minimum hourly ``hi`` >= ``threshold`` (as in
+    ``all_day_above``). Runs come from ``day_streaks``; a run belongs to the
+    period of its first day. Each key's record spans its first to last year
+    with rows; the recent period is its last ``recent_years`` years and the
+    earlier period the rest. Every key gets both periods, with zero counts
+    where it has no run, so a key whose runs only appear recently shows it.
+    Output per (keys, period): ``n_years, n_stretches, n_multi_day,
+    longest_days, stretches_per_year`` (NULL when the period has no years).
+    """
+    daily = daily_extremes(hourly, keys)
+    runs = day_streaks(daily.where(F.col("min_hi") >= F.lit(float(threshold))).select(*keys, "date"), keys)
+    span = hourly.groupBy(*keys).agg(F.min("year").alias("first_year"), F.max("year").alias("last_year"))
+    cut = F.col("last_year") - F.lit(recent_years - 1)
+    recent = F.year("start_date") >= cut
+    tagged = runs.join(span, list(keys))
+    per_key = tagged.groupBy(*keys).agg(
+        *[
+            agg.alias(f"{name}_{period}")
+            for period, inside in (("recent", recent), ("earlier", ~recent))
+            for name, agg in (
+                ("n", F.count_if(inside)),
+                ("multi", F.count_if(inside & (F.col("length_days") >= 2))),
+                ("longest", F.max(F.when(inside, F.col("length_days")))),
+            )
+        ]
+    )
+    both = span.join(per_key, list(keys), "left")
+    record = F.col("last_year") - F.col("first_year") + 1
+    periods = F.inline(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(period).alias("period"),
+                    n_years.cast("int").alias("n_years"),
+                    F.coalesce(F.col(f"n_{period}"), F.lit(0)).cast("bigint").alias("n_stretches"),
+                    F.coalesce(F.col(f"multi_{period}"), F.lit(0)).cast("bigint").alias("n_multi_day"),
+                    F.coalesce(F.col(f"longest_{period}"), F.lit(0)).cast("int").alias("longest_days"),
+                )
+                for period, n_years in (
+                    ("recent", F.least(F.lit(recent_years), record)),
+                    ("earlier", F.greatest(F.lit(0), record - F.lit(recent_years))),
+                )
+            ]
+        )
+    )
+    out = both.select(*keys, periods)
+    return out.withColumn(
+        "stretches_per_year", F.col("n_stretches") / F.when(F.col("n_years") > 0, F.col("n_years"))
+    )

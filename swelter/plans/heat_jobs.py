@@ -155,36 +155,7 @@ def recent_hot_stretches(spark: SparkSession, source_dir: str) -> DataFrame:
     Per station: runs of consecutive never-cool days, split into the last
     ``RECENT_YEARS`` years of the station's record and the years before.
     For each period: the number of runs, runs of two or more days, the
-    longest run, years covered, and runs per year.
+    longest run, years covered, and runs per year; a period without runs
+    has zero counts.
     """
-    hourly = _hourly(spark, source_dir)
-    daily = extremes.daily_extremes(hourly)
-    never_cool = daily.where(F.col("min_hi") >= F.lit(float(extremes.NEVER_COOL))).select("station", "date")
-    runs = extremes.day_streaks(never_cool)
-    span = hourly.groupBy("station").agg(
-        F.min("year").alias("first_year"), F.max("year").alias("last_year")
-    )
-    cut = F.col("last_year") - F.lit(RECENT_YEARS - 1)
-    tagged = runs.join(span, "station").withColumn(
-        "period", F.when(F.year("start_date") >= cut, F.lit("recent")).otherwise(F.lit("earlier"))
-    )
-    per_period = tagged.groupBy("station", "period").agg(
-        F.count(F.lit(1)).alias("n_stretches"),
-        F.count_if(F.col("length_days") >= 2).alias("n_multi_day"),
-        F.max("length_days").alias("longest_days"),
-        F.first("first_year").alias("first_year"),
-        F.first("last_year").alias("last_year"),
-    )
-    years = F.when(
-        F.col("period") == "recent",
-        F.least(F.lit(RECENT_YEARS), F.col("last_year") - F.col("first_year") + 1),
-    ).otherwise(F.greatest(F.lit(0), F.col("last_year") - F.col("first_year") + 1 - F.lit(RECENT_YEARS)))
-    return per_period.select(
-        "station",
-        "period",
-        years.cast("int").alias("n_years"),
-        "n_stretches",
-        "n_multi_day",
-        "longest_days",
-        (F.col("n_stretches") / F.when(years > 0, years)).alias("stretches_per_year"),
-    )
+    return extremes.stretch_frequency(_hourly(spark, source_dir), RECENT_YEARS)

@@ -126,3 +126,31 @@ def test_top_stations_ties_by_code(spark):
     )
     got = [(r.rank, r.station) for r in extremes.top_stations(md, n=2).collect()]
     assert got == [(1, "Q3"), (2, "Q1")]
+
+
+def test_stretch_frequency_splits_runs_by_period_and_keeps_empty_periods(spark):
+    never_cool = 85.0
+    rows = [
+        # earlier period: one single-day run in 2000
+        ("Q1", D(2000, 7, 1), 3, never_cool),
+        # recent period (last 2 years 2002-2003): a three-day run and a single day
+        ("Q1", D(2003, 7, 1), 3, never_cool),
+        ("Q1", D(2003, 7, 2), 3, never_cool),
+        ("Q1", D(2003, 7, 3), 3, never_cool),
+        ("Q1", D(2003, 7, 9), 3, never_cool),
+        ("Q1", D(2003, 7, 10), 3, 70.0),  # cools below the line: not a never-cool day
+        # a station with rows but no never-cool day at all
+        ("Q2", D(2003, 7, 1), 3, 60.0),
+    ]
+    out = {
+        (r.station, r.period): r
+        for r in extremes.stretch_frequency(hourly_frame(spark, rows), recent_years=2).collect()
+    }
+    assert set(out) == {("Q1", "recent"), ("Q1", "earlier"), ("Q2", "recent"), ("Q2", "earlier")}
+    recent, earlier = out[("Q1", "recent")], out[("Q1", "earlier")]
+    assert (recent.n_years, recent.n_stretches, recent.n_multi_day, recent.longest_days) == (2, 2, 1, 3)
+    assert recent.stretches_per_year == 1.0
+    assert (earlier.n_years, earlier.n_stretches, earlier.n_multi_day, earlier.longest_days) == (2, 1, 0, 1)
+    q2 = out[("Q2", "recent")]
+    assert (q2.n_years, q2.n_stretches, q2.longest_days) == (1, 0, 0)
+    assert out[("Q2", "earlier")].n_years == 0 and out[("Q2", "earlier")].stretches_per_year is None
