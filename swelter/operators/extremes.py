@@ -242,3 +242,60 @@ def stretch_frequency(
     return out.withColumn(
         "stretches_per_year", F.col("n_stretches") / F.when(F.col("n_years") > 0, F.col("n_years"))
     )
+
+
+def threshold_sweep(hourly: DataFrame, lo: int = 80, hi: int = 110, keys: Keys = ("station",)) -> DataFrame:
+    """Days per (keys, year) reaching every whole-degree threshold ``lo..hi``.
+
+    For a whole-number threshold ``k``, ``max_hi >= k`` exactly when
+    ``floor(max_hi) >= k``, so each day is reduced to the highest threshold it
+    reached (``lo - 1`` when none, or when the day has no heat index). Days are
+    counted per (keys, year, level) — at most ``hi - lo + 2`` rows per key and
+    year — and only those small counts are expanded to every threshold and
+    summed. Every threshold gets a row, zero included, next to ``n_days``, the
+    days of the year with any row, so each (keys, year) is a complete curve.
+    """
+    daily = hourly.groupBy(*keys, "date").agg(F.max("hi").alias("max_hi"))
+    level = F.when(F.col("max_hi") >= F.lit(float(lo)), F.least(F.floor("max_hi"), F.lit(hi))).otherwise(lo - 1)
+    per_level = daily.groupBy(*keys, F.year("date").alias("year"), level.cast("int").alias("level")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    expanded = per_level.select(*keys, "year", "level", "n", F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("threshold"))
+    return expanded.groupBy(*keys, "year", "threshold").agg(
+        F.sum(F.when(F.col("level") >= F.col("threshold"), F.col("n")).otherwise(0)).cast("bigint").alias("days"),
+        F.sum("n").cast("bigint").alias("n_days"),
+    )
+
+
+def offset_minutes(utc_offset: str = "utc_offset"):
+    """Minutes east of UTC from text such as ``UTC-05:00``, ``UTC+5:30`` or ``UTC``; NULL otherwise."""
+    pattern = r"^UTC(?:([+-])(\d{1,2})(?::?(\d{2}))?)?$"
+    text = F.trim(F.col(utc_offset))
+    ok = text.rlike(pattern)
+    sign = F.when(F.regexp_extract(text, pattern, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    hours = F.coalesce(F.nullif(F.regexp_extract(text, pattern, 2), F.lit("")).cast("int"), F.lit(0))
+    minutes = F.coalesce(F.nullif(F.regexp_extract(text, pattern, 3), F.lit("")).cast("int"), F.lit(0))
+    return F.when(ok, sign * (hours * 60 + minutes))
+
+
+def local_day_extremes(hourly: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Daily heat extremes per station on its local standard day.
+
+    ``offsets`` has one row per station with ``offset_minutes`` east of UTC
+    (broadcast by the caller behind a size check). An hourly row at UTC
+    ``date`` and ``hour`` falls on local date ``date + floor((60*hour +
+    offset) / 1440)``; the offset is within a day, so that is the UTC date or
+    its neighbour. A station without a known offset keeps its UTC day, with
+    ``offset_minutes`` NULL. Output per (station, local_date): ``year,
+    offset_minutes, min_hi, max_hi, n_hours``.
+    """
+    joined = hourly.join(offsets, "station", "left")
+    shift = F.floor((F.col("hour") * 60 + F.coalesce(F.col("offset_minutes"), F.lit(0))) / F.lit(1440))
+    local = joined.withColumn("local_date", F.date_add(F.col("date"), shift.cast("int")))
+    return local.groupBy("station", "local_date").agg(
+        F.year("local_date").alias("year"),
+        F.max("offset_minutes").alias("offset_minutes"),
+        F.min("hi").alias("min_hi"),
+        F.max("hi").alias("max_hi"),
+        F.count(F.lit(1)).alias("n_hours"),
+    )

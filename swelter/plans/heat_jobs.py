@@ -22,6 +22,8 @@ EVENT_SKIP = 12
 # Dates bounding the hourly extract (both excluded).
 EXTRACT_AFTER = dt.date(2019, 7, 15)
 EXTRACT_BEFORE = dt.date(2019, 7, 23)
+# Whole-degree thresholds of the threshold sweep (both included).
+SWEEP_RANGE = (80, 110)
 # Years counted as "recent" when comparing never-cool stretches.
 RECENT_YEARS = 20
 
@@ -100,6 +102,27 @@ def network_hot_days_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     return extremes.network_hot_days(wh.hourly(), stations)
 
 
+def heat_index_threshold_sweep(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days per station and year at every whole-degree threshold from 80 to 110.
+
+    The data behind a threshold-versus-days curve, from one pass over the
+    daily maxima; zero counts are kept so every curve is complete.
+    """
+    return extremes.threshold_sweep(_hourly(spark, source_dir), *SWEEP_RANGE)
+
+
+def local_time_day_extremes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily minimum and maximum heat index on each station's local standard day.
+
+    A UTC day splits a local afternoon and evening at stations west of
+    Greenwich; shifting by the station's fixed offset keeps a local day whole.
+    """
+    wh = warehouse_for(spark, source_dir)
+    offsets = wh.stations().select("station", extremes.offset_minutes().alias("offset_minutes"))
+    offsets = broadcast_if_bounded(offsets, row_bound(offsets))
+    return extremes.local_day_extremes(wh.hourly(), offsets)
+
+
 def station_record_span(spark: SparkSession, source_dir: str) -> DataFrame:
     """Extent of each station's clean hourly record."""
     return summaries.record_span(_hourly(spark, source_dir))

@@ -151,3 +151,31 @@ HOT_DAY_ALERTS_SQL = with_raw(
 SELECT station, date, min(hour) FILTER (WHERE hi >= 90) AS first_alert_hour
 FROM hourly GROUP BY station, date HAVING max(hi) >= 90"""
 )
+
+THRESHOLD_SWEEP_SQL = with_raw(
+    """
+SELECT station, year, CAST(threshold AS INTEGER) AS threshold,
+       count(*) FILTER (WHERE max_hi >= threshold) AS days, count(*) AS n_days
+FROM daily CROSS JOIN (SELECT range AS threshold FROM range(80, 111)) AS t
+GROUP BY station, year, threshold""",
+    DAILY_MAX,
+)
+
+LOCAL_DAY_EXTREMES_SQL = with_raw(
+    """
+SELECT station, local_date, CAST(year(local_date) AS INTEGER) AS year, max(offset_minutes) AS offset_minutes,
+       min(hi) AS min_hi, max(hi) AS max_hi, count(*) AS n_hours
+FROM (
+  SELECT h.station, h.hi, o.offset_minutes,
+         CAST(h.date + to_days(CAST(floor((h.hour * 60 + coalesce(o.offset_minutes, 0)) / 1440) AS INTEGER))
+              AS DATE) AS local_date
+  FROM hourly h LEFT JOIN (
+    SELECT station,
+           CASE WHEN regexp_matches(trim(utc_offset), '^UTC(?:([+-])(\\d{1,2})(?::?(\\d{2}))?)?$') THEN
+             (CASE WHEN regexp_extract(trim(utc_offset), '^UTC([+-])', 1) = '-' THEN -1 ELSE 1 END)
+             * (coalesce(TRY_CAST(regexp_extract(trim(utc_offset), '^UTC[+-](\\d{1,2})', 1) AS INTEGER), 0) * 60
+                + coalesce(TRY_CAST(regexp_extract(trim(utc_offset), '^UTC[+-]\\d{1,2}:?(\\d{2})$', 1) AS INTEGER), 0))
+           END AS offset_minutes
+    FROM stations) o ON o.station = h.station)
+GROUP BY station, local_date"""
+)

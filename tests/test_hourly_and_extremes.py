@@ -154,3 +154,49 @@ def test_stretch_frequency_splits_runs_by_period_and_keeps_empty_periods(spark):
     q2 = out[("Q2", "recent")]
     assert (q2.n_years, q2.n_stretches, q2.longest_days) == (1, 0, 0)
     assert out[("Q2", "earlier")].n_years == 0 and out[("Q2", "earlier")].stretches_per_year is None
+
+
+def test_threshold_sweep_counts_each_whole_degree_and_keeps_zeros(spark):
+    rows = [
+        ("Q1", D(2019, 7, 1), 15, 90.0),  # exactly on a threshold
+        ("Q1", D(2019, 7, 2), 15, 89.99),  # just under 90
+        ("Q1", D(2019, 7, 3), 15, 130.0),  # above the top threshold
+        ("Q1", D(2019, 7, 4), 15, 60.0),  # below every threshold
+        ("Q1", D(2019, 7, 5), 15, None),  # no heat index at all
+    ]
+    out = {r.threshold: r for r in extremes.threshold_sweep(hourly_frame(spark, rows), 80, 110).collect()}
+    assert sorted(out) == list(range(80, 111))
+    assert {r.n_days for r in out.values()} == {5}
+    assert [out[k].days for k in (80, 89, 90, 91, 110)] == [3, 3, 2, 1, 1]
+
+
+def test_offset_minutes_parses_signed_offsets(spark):
+    texts = ["UTC-05:00", "UTC+05:30", "UTC", " UTC-7 ", "UTC+14:00", "EST", "UTC-5:3"]
+    df = spark.createDataFrame([(t,) for t in texts], "utc_offset string")
+    got = [r.m for r in df.select(extremes.offset_minutes().alias("m")).collect()]
+    assert got == [-300, 330, 0, -420, 840, None, None]
+
+
+def test_local_day_extremes_moves_evening_hours_to_the_local_day(spark):
+    rows = [
+        ("Q1", D(2019, 7, 2), 2, 95.0),  # 21:00 local on July 1 at UTC-05:00
+        ("Q1", D(2019, 7, 2), 5, 85.0),  # 00:00 local on July 2
+        ("Q1", D(2019, 7, 2), 20, 99.0),
+        ("Q2", D(2019, 7, 2), 2, 70.0),  # station without a known offset keeps its UTC day
+    ]
+    offsets = spark.createDataFrame([("Q1", -300)], "station string, offset_minutes int")
+    out = {(r.station, r.local_date): r for r in extremes.local_day_extremes(hourly_frame(spark, rows), offsets).collect()}
+    assert set(out) == {("Q1", D(2019, 7, 1)), ("Q1", D(2019, 7, 2)), ("Q2", D(2019, 7, 2))}
+    first = out[("Q1", D(2019, 7, 1))]
+    assert (first.max_hi, first.n_hours, first.offset_minutes) == (95.0, 1, -300)
+    second = out[("Q1", D(2019, 7, 2))]
+    assert (second.min_hi, second.max_hi, second.n_hours) == (85.0, 99.0, 2)
+    assert out[("Q2", D(2019, 7, 2))].offset_minutes is None
+
+
+def test_local_day_extremes_east_of_greenwich_moves_late_hours_forward(spark):
+    rows = [("Q1", D(2019, 12, 31), 20, 50.0), ("Q1", D(2019, 12, 31), 10, 40.0)]
+    offsets = spark.createDataFrame([("Q1", 330)], "station string, offset_minutes int")
+    out = {r.local_date: r for r in extremes.local_day_extremes(hourly_frame(spark, rows), offsets).collect()}
+    assert out[D(2020, 1, 1)].year == 2020 and out[D(2020, 1, 1)].max_hi == 50.0
+    assert out[D(2019, 12, 31)].max_hi == 40.0
