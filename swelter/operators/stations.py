@@ -85,6 +85,34 @@ def diurnal_bias(diff: DataFrame) -> DataFrame:
     )
 
 
+def offset_stability(diff: DataFrame, measures: tuple[str, ...] = ("temp", "dew")) -> DataFrame:
+    """How much the month-by-hour offset moves from one training year to the next.
+
+    Offsets are first learned per (pair_id, year, month, hour), as
+    ``diurnal_bias`` does over the whole period, then summarised per
+    (pair_id, month, hour): ``n_years``, the mean, sample standard deviation
+    (NULL for one year), least and greatest yearly offset of each measure,
+    and ``n_hours`` behind them. A large spread next to a small mean says one
+    fixed offset is a poor stand-in. Both aggregations are keyed by pair and
+    cell, so the yearly table has at most 288 rows per pair and year.
+    """
+    yearly = diff.groupBy("pair_id", F.year("date").alias("year"), "month", "hour").agg(
+        *[F.avg(f"{m}_diff").alias(m) for m in measures],
+        F.count(F.lit(1)).alias("n_hours"),
+    )
+    stats = []
+    for m in measures:
+        stats += [
+            F.avg(m).alias(f"{m}_mean"),
+            F.stddev_samp(m).alias(f"{m}_sd"),
+            F.min(m).alias(f"{m}_min"),
+            F.max(m).alias(f"{m}_max"),
+        ]
+    return yearly.groupBy("pair_id", "month", "hour").agg(
+        F.count(F.lit(1)).alias("n_years"), *stats, F.sum("n_hours").cast("bigint").alias("n_hours")
+    )
+
+
 def estimate(hourly: DataFrame, pairs: DataFrame, bias: DataFrame, n_pairs: int | None = None) -> DataFrame:
     """The source's whole history shifted by the pair's month-by-hour offset.
 

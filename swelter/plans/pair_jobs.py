@@ -35,6 +35,11 @@ def diurnal_bias(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse_for(spark, source_dir).bias()
 
 
+def offset_stability(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spread of the yearly month-by-hour temperature and dew-point offsets of every pair."""
+    return station_ops.offset_stability(station_ops.paired_diff(warehouse_for(spark, source_dir).paired()))
+
+
 def estimate_station_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """The source's whole history shifted by the pair's offset; written as a table."""
     return warehouse_for(spark, source_dir).estimate()

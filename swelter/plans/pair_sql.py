@@ -79,6 +79,18 @@ SELECT pair_id, date, hour, month, t_temp - s_temp AS temp_diff, t_dew - s_dew A
 
 DIURNAL_BIAS_SQL = with_pairs("SELECT * FROM bias")
 
+OFFSET_STABILITY_SQL = with_pairs(
+    """
+SELECT pair_id, month, hour, count(*) AS n_years,
+       avg(temp) AS temp_mean, stddev_samp(temp) AS temp_sd, min(temp) AS temp_min, max(temp) AS temp_max,
+       avg(dew) AS dew_mean, stddev_samp(dew) AS dew_sd, min(dew) AS dew_min, max(dew) AS dew_max,
+       sum(n_hours) AS n_hours
+FROM (SELECT pair_id, year(date) AS year, month, hour, avg(t_temp - s_temp) AS temp, avg(t_dew - s_dew) AS dew,
+             count(*) AS n_hours
+      FROM paired GROUP BY pair_id, year(date), month, hour)
+GROUP BY pair_id, month, hour"""
+)
+
 ESTIMATED_HISTORY_SQL = with_pairs(
     "SELECT pair_id, target_station, date, year, month, day, hour, temp, dew, rh, hi FROM estimate"
 )

@@ -116,3 +116,32 @@ def test_pair_validation_flags(spark):
     assert out[10].source_known is False and out[10].usable is False
     assert out[30].same_station is True and out[30].paired_hours == 1 and out[30].usable is False
     assert out[40].target_known is False and out[40].target_hours == 0
+
+
+def test_offset_stability_summarises_yearly_offsets(spark):
+    h = hourly(
+        spark,
+        [
+            # July 12:00 in three years: target minus source is 1, 3 and (2 + 4) / 2 = 3
+            ("T", D(2001, 7, 1), 12, 81.0, 60.0, 50.0, 80.0),
+            ("S", D(2001, 7, 1), 12, 80.0, 60.0, 50.0, 80.0),
+            ("T", D(2002, 7, 1), 12, 83.0, 61.0, 50.0, 80.0),
+            ("S", D(2002, 7, 1), 12, 80.0, 60.0, 50.0, 80.0),
+            ("T", D(2003, 7, 1), 12, 82.0, 60.0, 50.0, 80.0),
+            ("S", D(2003, 7, 1), 12, 80.0, 60.0, 50.0, 80.0),
+            ("T", D(2003, 7, 2), 12, 84.0, 60.0, 50.0, 80.0),
+            ("S", D(2003, 7, 2), 12, 80.0, 60.0, 50.0, 80.0),
+            # a cell seen in one year only has no spread
+            ("T", D(2001, 8, 1), 0, 70.0, 60.0, 50.0, 80.0),
+            ("S", D(2001, 8, 1), 0, 71.0, 60.0, 50.0, 80.0),
+        ],
+    )
+    p = pairs(spark, [(1, "T", "S", None, None, dt.datetime(2020, 1, 1))])
+    out = {(r.month, r.hour): r for r in S.offset_stability(S.paired_diff(S.paired_rows(h, p, 1))).collect()}
+    july = out[(7, 12)]
+    assert (july.n_years, july.n_hours, july.temp_min, july.temp_max) == (3, 4, 1.0, 3.0)
+    assert abs(july.temp_mean - 7.0 / 3.0) < 1e-12
+    assert abs(july.temp_sd - (4.0 / 3.0) ** 0.5) < 1e-12
+    assert (july.dew_min, july.dew_max) == (0.0, 1.0)
+    august = out[(8, 0)]
+    assert (august.n_years, august.temp_mean, august.temp_sd) == (1, -1.0, None)
