@@ -29,6 +29,8 @@ def strict_avg(c: str | Column) -> Column:
 
 # Fixed-point unit of ``exact_avg``: sums are taken in units of 1e-9.
 EXACT_UNITS = 1_000_000_000
+# Largest magnitude summed in fixed point: its units still fit a long.
+EXACT_LIMIT = 1e9
 
 
 def exact_avg(c: str | Column) -> Column:
@@ -38,15 +40,23 @@ def exact_avg(c: str | Column) -> Column:
     so two runs (or two engines) can differ in the last bit; a later rounding
     step, such as the Celsius rounding of the humidity formula, can turn that
     bit into a visible difference. Here each value is rounded to a whole
-    number of 1e-9 units, the units are summed as integers (exact, in any
-    order) and the sum is divided once by the count. A group whose values are
-    all equal has that value as its mean, bit for bit, so a one-row group
-    keeps its value exactly.
+    number of 1e-9 units, the units are summed exactly (as a decimal, which
+    cannot overflow for any realistic group) and the sum is divided once by
+    the count. A group whose values are all equal has that value as its mean,
+    bit for bit, so a one-row group keeps its value exactly. A group holding
+    a value of magnitude ``EXACT_LIMIT`` or more (or NaN, or an infinity) has
+    no meaningful fixed-point sum and takes the floating ``avg``.
     """
     x = _col(c)
     n = F.count(x)
-    units = F.floor(x * EXACT_UNITS + 0.5)
-    return F.when(F.min(x) == F.max(x), F.min(x)).when(n > 0, F.sum(units).cast("double") / n / EXACT_UNITS)
+    fits = F.abs(x) < F.lit(EXACT_LIMIT)
+    units = F.when(fits, F.floor(x * EXACT_UNITS + 0.5)).cast("decimal(19,0)")
+    exact = F.sum(units).cast("double") / n / EXACT_UNITS
+    return (
+        F.when(F.min(x) == F.max(x), F.min(x))
+        .when(F.count_if(~fits) > 0, F.avg(x))
+        .when(n > 0, exact)
+    )
 
 
 def strict_min(c: str | Column) -> Column:

@@ -58,9 +58,11 @@ def heat_index(t: str, h: str) -> str:
 
 
 def exact_avg(expr: str) -> str:
-    """Mean from an integer sum in 1e-9 units, as the library's exact mean."""
-    return (f"CASE WHEN min({expr}) = max({expr}) THEN min({expr}) WHEN count({expr}) > 0 THEN "
-            f"CAST(sum(CAST(floor(({expr}) * 1e9 + 0.5) AS BIGINT)) AS DOUBLE) / count({expr}) / 1e9 END")
+    """Mean from an exact sum in 1e-9 units, as the library's exact mean."""
+    return (f"CASE WHEN min({expr}) = max({expr}) THEN min({expr}) "
+            f"WHEN count(*) FILTER (WHERE NOT (abs({expr}) < 1e9)) > 0 THEN avg({expr}) "
+            f"WHEN count({expr}) > 0 THEN CAST(sum(CASE WHEN abs({expr}) < 1e9 THEN "
+            f"CAST(floor(({expr}) * 1e9 + 0.5) AS HUGEINT) END) AS DOUBLE) / count({expr}) / 1e9 END")
 
 
 def calendar(date: str) -> str:

@@ -134,3 +134,13 @@ def test_exact_avg_ignores_row_order_and_keeps_single_values(spark):
     assert got["same"] == 0.1
     assert got["none"] is None
     assert got["many"] == pytest.approx(sum(values) / len(values), abs=1e-9)
+
+
+def test_exact_avg_handles_huge_values_and_sums_past_a_long(spark):
+    big = [("wide", 8e8 + (i % 2)) for i in range(20)]  # fixed-point sum passes 2**63
+    rows = big + [("huge", 1e300), ("huge", 5.0), ("nan", float("nan")), ("nan", 1.0)]
+    df = spark.createDataFrame(rows, "k string, x double")
+    got = {r.k: r.m for r in df.groupBy("k").agg(exact_avg("x").alias("m")).collect()}
+    assert got["wide"] == 8e8 + 0.5
+    assert got["huge"] == pytest.approx(0.5e300)
+    assert got["nan"] != got["nan"]
