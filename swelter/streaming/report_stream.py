@@ -36,7 +36,7 @@ from pyspark.sql.utils import AnalysisException
 
 from swelter.operators import extremes
 from swelter.operators.hourly import HOURLY_COLUMNS, clean_hourly_from_deduped
-from swelter.operators.joins import broadcast_if_bounded, row_bound
+from swelter.operators.joins import broadcast_if_bounded
 from swelter.operators.readings import FEED, ingest_feed, ingest_legacy, keep_first, quarantine_feed, usable
 from swelter.sources import schemas
 from swelter.sources.sinks import write_table
@@ -155,7 +155,7 @@ class ReportStream:
             old = keep_first(usable(ingest_legacy(self.legacy)), with_arrival=True)
         else:
             old = self.spark.createDataFrame([], STATE_SCHEMA).drop("date", "year", "month")
-        old = old.withColumn("date", F.to_date("valid"))
+        old = old.withColumn("date", F.to_date("valid")).checkpoint(eager=True)
         self._apply(old, self._touched(old), first=True)
 
     # -- one batch -----------------------------------------------------------
@@ -172,7 +172,10 @@ class ReportStream:
 
     def _apply(self, best: DataFrame, touched: DataFrame, first: bool) -> None:
         spark = self.spark
-        years = sorted(r.year for r in touched.select(F.year("date").alias("year")).distinct().collect())
+        # One small job gives both the touched years and the number of touched days.
+        per_year = touched.groupBy(F.year("date").alias("year")).count().collect()
+        years = sorted(r.year for r in per_year)
+        n_days = sum(r["count"] for r in per_year)
         if not years:
             if first:
                 self._write_empty()
@@ -191,7 +194,7 @@ class ReportStream:
         _replace(self.readings_path, merged, YEAR_PART, ("station", "valid"), not first)
 
         # hourly: recompute touched station-days (broadcast when few)
-        n_touched = row_bound(touched)
+        n_touched = n_days
         days = broadcast_if_bounded(touched, n_touched)
         state = _read(spark, self.readings_path, STATE_SCHEMA).where(F.col("year").isin(years))
         recomputed = clean_hourly_from_deduped(
