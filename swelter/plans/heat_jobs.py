@@ -134,7 +134,7 @@ def coverage_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _extract(spark: SparkSession, wh, name: str, df: DataFrame, order_by) -> DataFrame:
-    """Write ``df`` as a one-file extract and return it read back as typed."""
+    """Write ``df`` as an extract in key order and return it read back as typed."""
     path = wh.path(f"extracts/{name}")
     schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in df.schema.fields])
     write_extract(df, path, order_by)

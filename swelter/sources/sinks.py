@@ -2,8 +2,8 @@
 
 Tables are Parquet, replaced as a whole on each run (``overwrite``) so a rerun
 never appends a second copy; partitioned tables can instead replace only the
-partitions present in the new data. Extracts for people are one delimited
-text file with a header.
+partitions present in the new data. Extracts for people are delimited text
+with a header, written in parallel as part files in key order.
 """
 
 from __future__ import annotations
@@ -54,13 +54,15 @@ def write_table(
 
 
 def write_extract(df: DataFrame, path: str, order_by: Sequence[str] = ()) -> None:
-    """Write ``df`` as one delimited text file with a header under ``path``.
+    """Write ``df`` as delimited text with a header under ``path``, in key order.
 
-    The rows are computed in parallel; only the final write runs as a single
-    task, because a reader wants one file. Extracts are filtered or aggregated
-    views meant for people, not whole tables.
+    Rows are range-partitioned on ``order_by`` and sorted inside each task,
+    so each part file holds one contiguous key range and the part files read
+    in name order give every row in order. No single task writes the whole
+    extract, so an extract that grows with the data (such as every hour from a
+    start date on) still writes in parallel; adaptive execution merges
+    neighbouring small ranges, so a small extract stays a few files. Each part
+    file starts with the header line.
     """
-    out = df.repartition(1)
-    if order_by:
-        out = out.sortWithinPartitions(*order_by)
+    out = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by) if order_by else df
     out.write.mode("overwrite").option("header", True).csv(path)

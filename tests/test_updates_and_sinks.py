@@ -72,13 +72,15 @@ def test_write_table_rerun_replaces(spark):
     assert [r.year for r in read_table(spark, path).collect()] == [2020]
 
 
-def test_extract_is_one_file_with_header(spark):
+def test_extract_parts_in_name_order_hold_every_row_in_key_order(spark):
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/x"
-    df = spark.createDataFrame([(i % 3, i) for i in range(50)], "k int, v int").repartition(5)
+    df = spark.createDataFrame([(i % 7, i) for i in range(500)], "k int, v int").repartition(5)
     write_extract(df, path, ("k", "v"))
-    files = glob.glob(f"{path}/part-*")
-    assert len(files) == 1
-    with open(files[0]) as fh:
-        lines = fh.read().splitlines()
-    assert lines[0] == "k,v" and len(lines) == 51
-    assert lines[1:] == [f"{k},{v}" for k, v in sorted((i % 3, i) for i in range(50))]
+    rows = []
+    for name in sorted(glob.glob(f"{path}/part-*")):
+        with open(name) as fh:
+            lines = fh.read().splitlines()
+        if lines:
+            assert lines[0] == "k,v"
+            rows += lines[1:]
+    assert rows == [f"{k},{v}" for k, v in sorted((i % 7, i) for i in range(500))]
