@@ -211,13 +211,14 @@ class ReportStream:
         touched_days = hourly_now.join(days, ["station", "date"], "left_semi")
 
         # alerts: first hour at or above 90 of each touched day
-        hot = extremes.hot_days(touched_days)
-        first_hour = touched_days.where(F.col("hi") >= F.lit(float(extremes.HOT))).groupBy("station", "date").agg(
-            F.min("hour").alias("first_alert_hour")
+        hot_hour = F.when(F.col("hi") >= F.lit(float(extremes.HOT)), F.col("hour"))
+        new_alerts = (
+            touched_days.groupBy("station", "date")
+            .agg(F.min(hot_hour).alias("first_alert_hour"))
+            .where(F.col("first_alert_hour").isNotNull())
+            .withColumn("year", F.year("date"))
+            .withColumn("month", F.month("date"))
         )
-        new_alerts = hot.select("station", "date").join(first_hour, ["station", "date"]).withColumn(
-            "year", F.year("date")
-        ).withColumn("month", F.month("date"))
         if not first:
             old_alerts = (
                 _read(spark, self.alerts_path, ALERT_SCHEMA)
