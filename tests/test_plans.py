@@ -29,3 +29,12 @@ def test_offsets_are_broadcast_and_year_filters_prune(spark, small_dir):
     pruned = wh.hourly().where("year > 1980 AND year < 2013")
     text = pruned._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(year" in text
+
+
+def test_local_day_offsets_are_broadcast_and_hourly_columns_pruned(spark, small_dir):
+    from swelter.plans import heat_jobs
+
+    text = plan(heat_jobs.local_time_day_extremes(spark, small_dir))
+    assert "BroadcastHashJoin" in text
+    hourly_scan = [line for line in text.splitlines() if "ReadSchema" in line and "hi:double" in line]
+    assert hourly_scan and all("temp:double" not in line and "dew:double" not in line for line in hourly_scan)
