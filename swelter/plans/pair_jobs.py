@@ -23,6 +23,8 @@ PROFILE_DAY = dt.date(2019, 7, 2)
 OVERLAY_DAY_THRESHOLDS = (90, 100, 105)
 OVERLAY_HOUR_THRESHOLDS = (90, 103)
 OVERLAY_MONTH_THRESHOLD = 103
+# Whole-degree thresholds of the overlay threshold sweep (both included).
+SWEEP_RANGE = (80, 110)
 
 
 def paired_station_diff(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -110,6 +112,16 @@ def overlay_exceedance_days(spark: SparkSession, source_dir: str) -> DataFrame:
     return extremes.exceedance_days(overlay, OVERLAY_DAY_THRESHOLDS, keys=("pair_id",))
 
 
+def overlay_threshold_sweep(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days per pair and year at every whole-degree threshold from 80 to 110 in the overlay.
+
+    The threshold-versus-days curve of each target's estimated-plus-observed
+    history, zeros kept; a date counts once however many of its rows qualify.
+    """
+    overlay = warehouse_for(spark, source_dir).overlay()
+    return extremes.threshold_sweep(overlay, *SWEEP_RANGE, keys=("pair_id",))
+
+
 def overlay_mean_exceedance_days(spark: SparkSession, source_dir: str) -> DataFrame:
     """Average overlay days per year at or above each threshold."""
     return extremes.mean_exceedance_days(overlay_exceedance_days(spark, source_dir), keys=("pair_id",))

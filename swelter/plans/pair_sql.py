@@ -187,6 +187,16 @@ FROM overlay CROSS JOIN (VALUES (90), (100), (105)) AS t(threshold)
 WHERE hi >= threshold GROUP BY pair_id, year(date), threshold"""
 )
 
+OVERLAY_THRESHOLD_SWEEP_SQL = with_pairs(
+    """
+SELECT pair_id, year, CAST(threshold AS INTEGER) AS threshold,
+       count(*) FILTER (WHERE max_hi >= threshold) AS days, count(*) AS n_days
+FROM (SELECT pair_id, date, CAST(year(date) AS INTEGER) AS year, max(hi) AS max_hi FROM overlay
+      GROUP BY pair_id, date) d
+CROSS JOIN (SELECT range AS threshold FROM range(80, 111)) AS t
+GROUP BY pair_id, year, threshold"""
+)
+
 OVERLAY_MEAN_EXCEEDANCE_DAYS_SQL = with_pairs(
     """
 SELECT pair_id, threshold, avg(days) AS mean_days, count(*) AS n_years FROM (
