@@ -1,17 +1,17 @@
 """Lines that say the same as an earlier line, found by an exact set-similarity join.
 
-A line is a set of words. Two lines match if their Jaccard similarity reaches a
-threshold. With the words of every line in one global order, rarest first, two
-matching lines share a word among their first few (the prefix filter), so lines
-meet only under rare words. Set sizes, the shared word's positions and a parity
-sketch of each set rule out most of those meetings; the rest are verified on the
-words themselves. A line that matches an earlier one, in order of document and
-line number, is removed.
-
-Lines with equal word sets are merged first. Under one word, a line is compared
-with the ``REACH`` lines before it; those still without a match under a word with
-more lines are joined with all of its earlier lines. Copies of one line thus
-never meet in pairs.
+A line is a set of tokens, its runs of five words. Two lines match if the Jaccard
+similarity of their sets reaches a threshold. With the tokens of every line in one
+global order, rarest first, two matching lines share one of their first few (the
+prefix filter), so lines meet only under rare tokens. Set sizes, the shared token's
+positions and a parity sketch of each set rule out most of those meetings; the rest
+are verified on the tokens themselves. A line that matches an earlier one, in order
+of document and line number, is removed.
+
+Lines with equal sets are merged first. Under one token, a line is compared with
+the ``REACH`` lines before it; those still without a match under a token with more
+lines are joined with all of its earlier lines. Copies of one line thus never meet
+in pairs.
 """
 
 from __future__ import annotations
@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from swelter.llm.tables import read_table, stored
 
+TOKEN_WORDS = 5
 SIMILARITY = 0.8
-# Word counts are kept for so many groups of words, by hash.
+# Token counts are kept for so many groups of tokens, by hash.
 COUNTERS = 1 << 16
 REACH = 16
 HASH_BITS = 57
@@ -33,32 +34,40 @@ SMALL = 500_000
 
 
 def lines_of(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``doc_id``, ``line`` (a number from 0) and ``words`` (hashes of its distinct words) of lines with a word."""
+    """``doc_id``, ``line`` (a number from 0) and ``tokens`` (hashes) of lines with a word.
+
+    A line of fewer than ``TOKEN_WORDS`` words is one token.
+    """
     each = docs.select(F.col(id_col).alias("doc_id"), F.posexplode(F.split(text_col, "\n")).alias("line", "said"))
-    hashes = F.array_distinct(F.transform(F.split("said", " "), lambda w: F.xxhash64(w)))
-    return each.select("doc_id", "line", F.array_remove(hashes, F.xxhash64(F.lit(""))).alias("words")).where(F.size("words") > 0)
+    words = each.select("doc_id", "line", F.array_remove(F.split("said", " "), "").alias("words")).where(F.size("words") > 0)
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - (TOKEN_WORDS - 1), F.lit(1)))
+    return words.select("doc_id", "line", F.transform(starts, lambda i: F.xxhash64(F.slice("words", i, TOKEN_WORDS))).alias("tokens"))
 
 
-def rarity_levels(docs: DataFrame, text_col: str) -> Column:
-    """An array with the frequency level (two per doubling) of each group of words."""
-    words = docs.select(F.explode(F.split(F.replace(F.col(text_col), F.lit("\n"), F.lit(" ")), " ")).alias("word"))
-    counts = words.groupBy(F.xxhash64("word").bitwiseAND(COUNTERS - 1).alias("counter")).count().collect()  # COUNTERS rows at most
-    levels = [0] * COUNTERS
-    for row in counts:
-        levels[row["counter"]] = min(63, int(2 * math.log2(row["count"])))
-    return F.split(F.lit(",".join(map(str, levels))), ",").cast("array<bigint>")
+def rarity_levels(lines: DataFrame) -> Column:
+    """An array with the frequency level (two per doubling) of each group of tokens."""
+    tokens = lines.select(F.explode("tokens").alias("token"))
+    counts = tokens.groupBy(F.col("token").bitwiseAND(COUNTERS - 1).alias("counter")).count()
+    level = F.least(F.lit(63), F.floor(2 * F.log2("count"))).cast("tinyint")
+    levels = bytearray(COUNTERS)
+    for row in counts.select("counter", level.alias("level")).toLocalIterator():  # COUNTERS rows at most
+        levels[row["counter"]] = row["level"]
+    return F.split(F.lit(",".join(map(str, levels))), ",").cast("array<tinyint>")
 
 
-def by_rarity(words: str, levels: Column) -> Column:
-    """Word hashes, rarest first, each with its level in the leading bits."""
+def by_rarity(tokens: Column, levels: Column) -> Column:
+    """Distinct token hashes, rarest first, each with its level in the leading bits."""
     mask = (1 << HASH_BITS) - 1
-    return F.sort_array(
-        F.transform(words, lambda h: F.shiftleft(F.get(levels, h.bitwiseAND(COUNTERS - 1).cast("int")), HASH_BITS).bitwiseOR(h.bitwiseAND(mask)))
-    )
+
+    def ranked(h: Column) -> Column:
+        level = F.get(levels, h.bitwiseAND(COUNTERS - 1).cast("int")).cast("long")
+        return F.shiftleft(level, HASH_BITS).bitwiseOR(h.bitwiseAND(mask))
+
+    return F.sort_array(F.transform(F.array_distinct(tokens), ranked))
 
 
 def may_match(x: Column, y: Column, similarity: float) -> Column:
-    """Whether sets that share a word at positions ``at`` can reach ``similarity``."""
+    """Whether sets that share a token at positions ``at`` can reach ``similarity``."""
     both = x["n"] + y["n"]
     # Slightly below the exact bound, so that rounding never loses a pair.
     needed = F.ceil(both * (similarity / (1 + similarity)) - 1e-9)
@@ -71,20 +80,20 @@ def may_match(x: Column, y: Column, similarity: float) -> Column:
 
 
 def verified(pairs: DataFrame, docs: DataFrame, similarity: float, id_col: str, text_col: str) -> DataFrame:
-    """The ``pairs`` (later and earlier place) whose word sets reach ``similarity``."""
+    """The ``pairs`` (later and earlier place) whose token sets reach ``similarity``."""
     places = pairs.select(F.explode(F.array("later", "earlier")).alias("place")).distinct().select("place.doc_id", "place.line")
     wanted = stored(places, "line-places")
     ids = wanted.select(F.col("doc_id").alias("wanted_id")).distinct()
     if ids.count() <= SMALL:
         ids = F.broadcast(ids)
     chosen = docs.join(ids, F.col(id_col).eqNullSafe(F.col("wanted_id")), "left_semi")
-    spoken = lines_of(chosen, id_col, text_col).select(F.struct("doc_id", "line").alias("place"), "words")
+    spoken = lines_of(chosen, id_col, text_col).select(F.struct("doc_id", "line").alias("place"), F.array_distinct("tokens").alias("tokens"))
     spoken = spoken.join(wanted.select(F.struct("doc_id", "line").alias("place")), "place", "left_semi").dropDuplicates(["place"])
-    words = stored(spoken, "line-words")
-    later = words.select(F.col("place").alias("later"), F.col("words").alias("later_words"))
-    earlier = words.select(F.col("place").alias("earlier"), F.col("words").alias("earlier_words"))
-    shared = F.size(F.array_intersect("later_words", "earlier_words"))
-    total = F.size("later_words") + F.size("earlier_words") - shared
+    tokens = stored(spoken, "line-tokens")
+    later = tokens.select(F.col("place").alias("later"), F.col("tokens").alias("later_tokens"))
+    earlier = tokens.select(F.col("place").alias("earlier"), F.col("tokens").alias("earlier_tokens"))
+    shared = F.size(F.array_intersect("later_tokens", "earlier_tokens"))
+    total = F.size("later_tokens") + F.size("earlier_tokens") - shared
     return pairs.join(later, "later").join(earlier, "earlier").where(shared >= total * similarity - 1e-9).select("later", "earlier")
 
 
@@ -96,41 +105,42 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, reach: int =
     rows that repeat an id and a text share their lines, so none of those lines
     is removed on account of the other row.
     """
-    words = by_rarity("words", rarity_levels(docs, text_col))
-    ordered = lines_of(docs, id_col, text_col).select("doc_id", "line", words.alias("words"))
-    n = F.size("words")
+    spoken = lines_of(docs, id_col, text_col)
+    ordered = spoken.select("doc_id", "line", by_rarity(F.col("tokens"), rarity_levels(spoken)).alias("tokens"))
+    n = F.size("tokens")
+    parity = F.aggregate("tokens", F.lit(0).cast("long"), lambda s, h: s.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(63).cast("int"))))
+    prefix = F.slice("tokens", F.lit(1), n - F.ceil(n * similarity - 1e-9).cast("int") + 1)
     lines = stored(
         ordered.select(
-            F.struct("doc_id", "line").alias("place"),
-            F.xxhash64("words").alias("set_key"),
-            n.alias("n"),
-            F.aggregate("words", F.lit(0).cast("long"), lambda s, h: s.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(63).cast("int")))).alias("sketch"),
-            F.slice("words", F.lit(1), n - F.ceil(n * similarity - 1e-9).cast("int") + 1).alias("prefix"),
+            F.struct("doc_id", "line").alias("place"), F.xxhash64("tokens").alias("set_key"), n.alias("n"), parity.alias("sketch"),
+            # 32 bits are enough to meet under; they keep the tables small.
+            F.transform(prefix, lambda h: F.shiftright(F.shiftleft(h, 32), 32).cast("int")).alias("prefix"),
         ),
         "lines",
     )
     same = ["set_key", "n", "sketch"]
     sets = lines.groupBy(*same).agg(F.min(F.struct("place", "prefix")).alias("first"))
-    postings = sets.select(F.posexplode("first.prefix").alias("at", "word"), F.col("first.place").alias("place"), "n", "sketch")
-    under_word = Window.partitionBy("word").orderBy("place")
-    own = F.struct("place", "n", "at", "sketch")
+    postings = sets.select(F.posexplode("first.prefix").alias("at", "token"), "first.place.doc_id", "first.place.line", "n", "sketch")
+    postings = postings.repartition("token")
+    own = F.struct(F.struct("doc_id", "line").alias("place"), "n", "at", "sketch")
+    under_token = Window.partitionBy("token").orderBy("doc_id", "line")
     met = postings.select(
-        "word", own.alias("own"), F.row_number().over(under_word).alias("nth"),
-        F.collect_list(own).over(under_word.rowsBetween(-reach, -1)).alias("before"),
-    )
-    near = met.select("word", "own", "nth", F.filter("before", lambda x: may_match(x, F.col("own"), similarity)).alias("before"))
+        "token", own.alias("own"), F.row_number().over(under_token).alias("nth"),
+        F.collect_list(own).over(under_token.rowsBetween(-reach, -1)).alias("before"),
+    ).where("nth > 1")
+    near = met.select("token", "own", "nth", F.filter("before", lambda x: may_match(x, F.col("own"), similarity)).alias("before"))
     near = stored(near.where((F.size("before") > 0) | (F.col("nth") > reach)), "line-candidates")
     pairs = near.select(F.col("own.place").alias("later"), F.explode("before.place").alias("earlier")).distinct()
     matched = stored(verified(pairs, docs, similarity, id_col, text_col), "line-matches")
 
-    # Words with more lines than the window reaches: compare what is left with all earlier lines.
+    # Tokens with more lines than the window reaches: compare what is left with all earlier lines.
     done = matched.select("later").distinct()
-    left = near.where(F.col("nth") > reach).join(done, F.col("own.place") == F.col("later"), "left_anti").select("word", "own")
+    left = near.where(F.col("nth") > reach).join(done, F.col("own.place") == F.col("later"), "left_anti").select("token", "own")
     left = stored(left, "lines-left")
     if not left.isEmpty():
-        common = postings.join(left.select("word").distinct(), "word", "left_semi").select("word", own.alias("other"))
+        common = postings.join(left.select("token").distinct(), "token", "left_semi").select("token", own.alias("other"))
         earlier = F.col("other.place") < F.col("own.place")
-        deep = left.join(common, "word").where(earlier & may_match(F.col("other"), F.col("own"), similarity))
+        deep = left.join(common, "token").where(earlier & may_match(F.col("other"), F.col("own"), similarity))
         deep = deep.select(F.col("own.place").alias("later"), F.col("other.place").alias("earlier")).distinct()
         matched = matched.unionByName(verified(stored(deep, "line-candidates"), docs, similarity, id_col, text_col))
 
