@@ -39,14 +39,15 @@ def lines_of(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     A line of fewer than ``TOKEN_WORDS`` words is one token.
     """
     each = docs.select(F.col(id_col).alias("doc_id"), F.posexplode(F.split(text_col, "\n")).alias("line", "said"))
-    words = each.select("doc_id", "line", F.array_remove(F.split("said", " "), "").alias("words")).where(F.size("words") > 0)
+    words = each.where(F.trim("said") != "").select("doc_id", "line", F.array_remove(F.split("said", " "), "").alias("words"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - (TOKEN_WORDS - 1), F.lit(1)))
     return words.select("doc_id", "line", F.transform(starts, lambda i: F.xxhash64(F.slice("words", i, TOKEN_WORDS))).alias("tokens"))
 
 
 def rarity_levels(lines: DataFrame) -> Column:
     """An array with the frequency level (two per doubling) of each group of tokens."""
-    tokens = lines.select(F.explode("tokens").alias("token"))
+    # No line is without tokens. The outer form keeps Spark from testing that first, at the cost of making them again.
+    tokens = lines.select(F.explode_outer("tokens").alias("token"))
     counts = tokens.groupBy(F.col("token").bitwiseAND(COUNTERS - 1).alias("counter")).count()
     level = F.least(F.lit(63), F.floor(2 * F.log2("count"))).cast("tinyint")
     levels = bytearray(COUNTERS)
