@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text that counts as a number: optional minus, digits, optional fraction.
-NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+NUMBER_PATTERN = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
 # The source's marker for a missing measurement (case-sensitive).
 MISSING_SENTINEL = "M"

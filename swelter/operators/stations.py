@@ -46,7 +46,7 @@ def _in_training(date_col: str = "date"):
 def station_rows(hourly: DataFrame, pairs: DataFrame, role: str, n_pairs: int | None = None) -> DataFrame:
     """Hourly rows of each pair's ``role`` station ('target' or 'source'), tagged with pair_id."""
     side = pairs.select(
-        "pair_id", F.col(f"{role}_station").alias("station"), "target_station", "train_from", "train_to"
+        "pair_id", F.col(f"{role}_station").alias("station"), "target_station", "source_station", "train_from", "train_to"
     )
     side = broadcast_if_bounded(side, n_pairs)
     return hourly.join(side, "station")
@@ -56,14 +56,17 @@ def paired_rows(hourly: DataFrame, pairs: DataFrame, n_pairs: int | None = None)
     """Target and source hourly rows of each pair on equal (date, hour) in training.
 
     Output: ``pair_id, date, hour, month`` and ``t_*`` / ``s_*`` measures.
-    The training-period filter is applied to both sides before the join.
+    Only target rows are tagged with their pair; they meet the hourly table on
+    (source station, date, hour), so a source that serves many pairs is
+    shuffled once.
     """
-    cols = ["pair_id", "date", "hour", "month", *MEASURES]
-    t = station_rows(hourly, pairs, "target", n_pairs).where(_in_training()).select(*cols)
-    s = station_rows(hourly, pairs, "source", n_pairs).where(_in_training()).select(*cols)
-    t = t.select("pair_id", "date", "hour", "month", *[F.col(m).alias(f"t_{m}") for m in MEASURES])
-    s = s.select("pair_id", "date", "hour", *[F.col(m).alias(f"s_{m}") for m in MEASURES])
-    return t.join(s, ["pair_id", "date", "hour"])
+    t = station_rows(hourly, pairs, "target", n_pairs).where(_in_training()).select(
+        "pair_id", "source_station", "date", "hour", "month", *[F.col(m).alias(f"t_{m}") for m in MEASURES]
+    )
+    s = hourly.select(
+        F.col("station").alias("source_station"), "date", "hour", *[F.col(m).alias(f"s_{m}") for m in MEASURES]
+    )
+    return t.join(s, ["source_station", "date", "hour"]).drop("source_station")
 
 
 def paired_diff(paired: DataFrame) -> DataFrame:

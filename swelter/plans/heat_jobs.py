@@ -8,18 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from swelter.operators import extremes, summaries
+from swelter.operators import extremes, neighbours, summaries
 from swelter.operators.joins import broadcast_if_bounded, row_bound
 from swelter.operators.trend import trend_smooth as smooth
 from swelter.plans.warehouse import warehouse_for
-from swelter.sources.sinks import write_extract
+from swelter.sources.sinks import write_extract, write_extract_per_key
 
 # Year bounds of the long-term comparison (both excluded).
 YEAR_RANGE = (1980, 2013)
 # Start of the hourly heat-index extract, and rows skipped from it.
 EVENT_START = dt.date(2019, 6, 27)
 EVENT_SKIP = 12
-# Dates bounding the hourly extract (both excluded).
+# Date after which the open-ended extract begins, and dates bounding the other one (all excluded).
+SINCE = dt.date(2019, 5, 31)
 EXTRACT_AFTER = dt.date(2019, 7, 15)
 EXTRACT_BEFORE = dt.date(2019, 7, 23)
 # Whole-degree thresholds of the threshold sweep (both included).
@@ -166,6 +167,22 @@ def date_range_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     return _extract(spark, wh, "date_range", df, ("station", "date", "hour"))
 
 
+def since_date_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Extract: each station's hourly rows after 2019-05-31, one file per station."""
+    wh = warehouse_for(spark, source_dir)
+    df = summaries.between_dates(wh.hourly(), SINCE).drop("n_obs")
+    path = wh.path("extracts/since_date")
+    write_extract_per_key(df, path, "station", ("date", "hour"))
+    schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in df.schema.fields])
+    return spark.read.schema(schema).option("header", True).csv(f"{path}/*")
+
+
+def neighbour_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Nearby long-record stations that could stand in for each short-record station, ranked."""
+    wh = warehouse_for(spark, source_dir)
+    return neighbours.neighbour_candidates(wh.stations(), summaries.record_span(wh.hourly()), wh.hourly())
+
+
 def trend_smooth(spark: SparkSession, source_dir: str) -> DataFrame:
     """Loess trend through each station's yearly days at or above each threshold."""
     days = extremes.exceedance_days(_hourly(spark, source_dir))

@@ -21,13 +21,14 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from swelter.operators import hourly as hourly_ops
 from swelter.operators import readings as readings_ops
 from swelter.operators import stations as station_ops
 from swelter.operators.joins import row_bound
 from swelter.session import output_root
-from swelter.sources.readers import read_raw, read_table
+from swelter.sources.readers import input_version, read_raw, read_table
 from swelter.sources.sinks import write_table
 
 
@@ -39,6 +40,7 @@ class StationWarehouse:
         self.source_dir = source_dir.rstrip("/")
         self.out_dir = out_dir.rstrip("/")
         self._built: set[str] = set()
+        self._schemas: dict[str, StructType] = {}
         self._lock = threading.RLock()
         self._n_pairs: int | None = None
         self._pairs_counted = False
@@ -77,12 +79,19 @@ class StationWarehouse:
         """Write ``build()`` as table ``name`` once (or again with ``rebuild``), read it back."""
         with self._lock:
             if rebuild or name not in self._built:
-                write_table(build(), self.path(name), partition_by, sort_within, cluster_by=cluster_by)
+                rows = build()
+                write_table(rows, self.path(name), partition_by, sort_within, cluster_by=cluster_by)
+                self._schemas[name] = rows.schema
                 self._built.add(name)
-        return read_table(self.spark, self.path(name))
+        # The schema is known, so a table without any row reads back too.
+        return self.spark.read.schema(self._schemas[name]).parquet(self.path(name))
 
-    def is_built(self, name: str) -> bool:
-        return name in self._built
+    def build_once(self, name: str, build: Callable[[], None]) -> None:
+        """Run ``build`` for table ``name`` unless it has succeeded before; after a failure it runs again."""
+        with self._lock:
+            if name not in self._built:
+                build()
+                self._built.add(name)
 
     # -- derived tables -----------------------------------------------------
     def feed_readings(self) -> DataFrame:
@@ -179,12 +188,14 @@ _REGISTRY_LOCK = threading.Lock()
 
 
 def warehouse_for(spark: SparkSession, source_dir: str) -> StationWarehouse:
-    """The session's warehouse for ``source_dir`` (one per session and folder).
+    """The session's warehouse for ``source_dir`` (one per session, folder and state of its files).
 
-    Derived tables go to ``<spark.checkpoint.dir>/swelter/<folder digest>``.
+    Once a raw table's files have changed, a new warehouse derives everything
+    anew. Derived tables go to ``<spark.checkpoint.dir>/swelter/<digest>``.
     """
     root = output_root(spark)
-    key = (spark.sparkContext.applicationId, root, source_dir.rstrip("/"))
+    version = input_version(spark, source_dir)
+    key = (spark.sparkContext.applicationId, root, f"{source_dir.rstrip('/')} {version}")
     with _REGISTRY_LOCK:
         wh = _WAREHOUSES.get(key)
         if wh is None:

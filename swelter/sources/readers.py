@@ -8,7 +8,10 @@ a query keeps (column pruning) and the row groups its filters allow
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from swelter.sources import schemas
 
@@ -24,19 +27,37 @@ def read_raw(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(base_dir, name))
 
 
-def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read station reports downloaded as delimited text with a header.
+def input_version(spark: SparkSession, base_dir: str) -> str:
+    """A text that changes when files of a raw table under ``base_dir`` are added, removed or replaced."""
+    hadoop, conf = spark._jvm.org.apache.hadoop, spark._jsc.hadoopConfiguration()
+    folder = hadoop.fs.Path(base_dir)
+    files = folder.getFileSystem(conf)
+    found = []
+    for name in sorted(schemas.RAW_TABLES):
+        path = hadoop.fs.Path(table_path(base_dir, name))
+        if files.exists(path):
+            size = files.getContentSummary(path)
+            found.append(f"{name}:{files.getFileStatus(path).getModificationTime()}:{size.getLength()}:{size.getFileCount()}")
+    return " ".join(found)
+
+
+def read_feed_csv(spark: SparkSession, *folders: str) -> DataFrame:
+    """Read station reports downloaded as delimited text with a header line.
 
-    The layout is the live feed's (``station, valid, tmpf, dwpf, relh, feel,
-    received_at``). Values stay text, so the sentinel ``M`` survives until
-    parsing. ``path`` may be a file or a folder of files.
+    Each folder (or file) has a column order of its own, taken from its header;
+    columns of the live feed that it lacks are null and others are ignored.
+    Files that differ from their folder's header fail instead of mixing up
+    columns. Values stay text, so the sentinel ``M`` survives until parsing;
+    quoted values may hold commas, quotes (doubled) and line breaks.
     """
-    return (
-        spark.read.schema(schemas.OBSERVATIONS)
-        .option("header", True)
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm[:ss]")
-        .csv(path)
-    )
+    options = {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
+    wanted = schemas.OBSERVATIONS.fields
+    tables = []
+    for folder in folders:
+        header = spark.read.options(**options).csv(folder).columns
+        text = spark.read.options(**options).schema(", ".join(f"`{name}` string" for name in header)).csv(folder)
+        tables.append(text.select(*[(F.col(f.name) if f.name in header else F.lit(None)).cast(f.dataType).alias(f.name) for f in wanted]))
+    return reduce(DataFrame.unionByName, tables)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:

@@ -3,14 +3,16 @@
 Tables are Parquet, replaced as a whole on each run (``overwrite``) so a rerun
 never appends a second copy; partitioned tables can instead replace only the
 partitions present in the new data. Extracts for people are delimited text
-with a header, written in parallel as part files in key order.
+with a header, written in parallel in key order and then joined into one file.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def write_table(
@@ -53,16 +55,55 @@ def write_table(
     writer.parquet(path)
 
 
+def replace_years(rows: DataFrame, path: str, years: Iterable[int], sort_within: Sequence[str]) -> None:
+    """Replace the ``year`` partitions ``years`` of the table at ``path`` by ``rows``.
+
+    A dynamic overwrite leaves partitions alone that get no row. A year that
+    has lost its last row therefore gets one row without a station, which
+    ``live_rows`` hides. ``rows`` must not read the files it replaces.
+    """
+    left = {r["year"] for r in rows.select("year").distinct().collect()}  # one value per calendar year
+    emptied = sorted(set(years) - left)
+    if emptied:
+        marks = rows.sparkSession.createDataFrame([(y,) for y in emptied], "year int")
+        rows = rows.unionByName(marks, allowMissingColumns=True)
+    write_table(rows, path, partition_by=("year",), sort_within=sort_within, replace_partitions_only=True)
+
+
+def live_rows(table: DataFrame) -> DataFrame:
+    """Rows of a table kept by ``replace_years``, without its marks of emptied years."""
+    return table.where(F.col("station").isNotNull())
+
+
 def write_extract(df: DataFrame, path: str, order_by: Sequence[str] = ()) -> None:
-    """Write ``df`` as delimited text with a header under ``path``, in key order.
-
-    Rows are range-partitioned on ``order_by`` and sorted inside each task,
-    so each part file holds one contiguous key range and the part files read
-    in name order give every row in order. No single task writes the whole
-    extract, so an extract that grows with the data (such as every hour from a
-    start date on) still writes in parallel; adaptive execution merges
-    neighbouring small ranges, so a small extract stays a few files. Each part
-    file starts with the header line.
+    """Write ``df`` as one delimited text file with a header in folder ``path``, in key order.
+
+    Rows are range-partitioned on ``order_by`` and each task writes the text of
+    one contiguous key range. Their bytes are then copied one after the other
+    into a single file, so no Spark task handles the whole extract.
     """
+    spark = df.sparkSession
     out = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by) if order_by else df
-    out.write.mode("overwrite").option("header", True).csv(path)
+    parts = f"{path}/_parts-{uuid.uuid4().hex}"
+    out.write.option("header", False).csv(parts)
+    hadoop, conf = spark._jvm.org.apache.hadoop, spark._jsc.hadoopConfiguration()
+    folder = hadoop.fs.Path(parts)
+    files = folder.getFileSystem(conf)
+    whole = files.create(hadoop.fs.Path(f"{path}/part-all.csv"), True)
+    whole.write(bytearray(",".join(df.columns) + "\n", "utf-8"))
+    for name in sorted(s.getPath().getName() for s in files.listStatus(folder)):
+        if name.startswith("part-"):
+            part = files.open(hadoop.fs.Path(folder, name))
+            hadoop.io.IOUtils.copyBytes(part, whole, conf, False)
+            part.close()
+    whole.close()
+    files.delete(folder, True)
+
+
+def write_extract_per_key(df: DataFrame, path: str, key: str, order_by: Sequence[str]) -> None:
+    """Write one delimited text file with a header for each value of ``key``, rows in ``order_by``.
+
+    Files lie in one folder per value, named by the column ``file_<key>``.
+    """
+    out = df.withColumn(f"file_{key}", F.col(key)).repartition(key).sortWithinPartitions(key, *order_by)
+    out.write.mode("overwrite").partitionBy(f"file_{key}").option("header", True).csv(path)

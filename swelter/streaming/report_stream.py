@@ -39,7 +39,7 @@ from swelter.operators.hourly import HOURLY_COLUMNS, clean_hourly_from_deduped
 from swelter.operators.joins import broadcast_if_bounded
 from swelter.operators.readings import FEED, ingest_feed, ingest_legacy, keep_first, quarantine_feed, usable
 from swelter.sources import schemas
-from swelter.sources.sinks import write_table
+from swelter.sources.sinks import live_rows, replace_years
 
 STATE_SCHEMA = T.StructType(
     [
@@ -75,7 +75,7 @@ YEAR_PART = ("year",)
 
 
 def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
+    return live_rows(spark.read.schema(schema).parquet(path))
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -86,14 +86,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def _replace(path: str, rows: DataFrame, partition_by, sort_within, reads_target: bool = True) -> None:
-    """Rewrite the partitions of ``path`` present in ``rows``.
+def _replace(path: str, rows: DataFrame, years, sort_within, reads_target: bool = True) -> None:
+    """Rewrite the partitions ``years`` of ``path``, also those that ``rows`` leaves empty.
 
     When ``rows`` is computed from the table itself it is checkpointed first,
     so the write never reads the files it replaces.
     """
     staged = rows.checkpoint(eager=True) if reads_target else rows
-    write_table(staged, path, partition_by=partition_by, sort_within=sort_within, replace_partitions_only=True)
+    replace_years(staged, path, years, sort_within)
 
 
 class ReportStream:
@@ -149,7 +149,8 @@ class ReportStream:
     # -- seeding -----------------------------------------------------------
     def seed(self) -> None:
         """Create the tables from the static old layout, once."""
-        if _exists(self.spark, self.readings_path):
+        # The last table that seeding writes tells whether it was finished.
+        if _exists(self.spark, self.exceedance_path):
             return
         if self.legacy is not None:
             old = keep_first(usable(ingest_legacy(self.legacy)), with_arrival=True)
@@ -191,7 +192,7 @@ class ReportStream:
         merged = keep_first(
             current.unionByName(best.select(*cols)), extra_keys=("date",), with_arrival=True
         ).withColumn("year", F.year("date")).withColumn("month", F.month("date"))
-        _replace(self.readings_path, merged, YEAR_PART, ("station", "valid"), not first)
+        _replace(self.readings_path, merged, years, ("station", "valid"), not first)
 
         # hourly: recompute touched station-days (broadcast when few)
         n_touched = n_days
@@ -205,7 +206,7 @@ class ReportStream:
         else:
             old = self.hourly_in(years).join(days, ["station", "date"], "left_anti")
             new_hourly = old.unionByName(recomputed.select(*HOURLY_COLUMNS))
-        _replace(self.hourly_path, new_hourly, YEAR_PART, ("station", "date", "hour"), not first)
+        _replace(self.hourly_path, new_hourly, years, ("station", "date", "hour"), not first)
 
         hourly_now = self.hourly_in(years)
         touched_days = hourly_now.join(days, ["station", "date"], "left_semi")
@@ -226,7 +227,7 @@ class ReportStream:
                 .join(days, ["station", "date"], "left_anti")
             )
             new_alerts = old_alerts.unionByName(new_alerts.select(*old_alerts.columns))
-        _replace(self.alerts_path, new_alerts, YEAR_PART, ("station", "date"), not first)
+        _replace(self.alerts_path, new_alerts, years, ("station", "date"), not first)
 
         # exceedance: recount touched station-years
         station_years = touched.select("station", F.year("date").alias("year")).distinct()
@@ -241,7 +242,7 @@ class ReportStream:
             )
             counts = old_counts.unionByName(counts.select(*old_counts.columns))
         _replace(
-            self.exceedance_path, counts.select("station", "threshold", "days", "year"), ("year",), ("station",), not first
+            self.exceedance_path, counts.select("station", "threshold", "days", "year"), years, ("station",), not first
         )
 
     def hourly_in(self, years) -> DataFrame:
