@@ -25,44 +25,58 @@ from swelter.llm.tables import read_table, stored
 
 TOKEN_WORDS = 5
 SIMILARITY = 0.8
-# Token counts are kept for so many groups of tokens, by hash.
-COUNTERS = 1 << 16
+# Tokens are counted in groups, named by so many bits of their hash.
+GROUP_BITS = 16
+COUNTERS = 1 << GROUP_BITS
 REACH = 16
-HASH_BITS = 57
 # Lines to verify that are sent to every task, at most; more are joined by shuffling.
 SMALL = 500_000
 
 
-def lines_of(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``doc_id``, ``line`` (a number from 0) and ``tokens`` (hashes) of lines with a word.
-
-    A line of fewer than ``TOKEN_WORDS`` words is one token.
-    """
+def worded_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``doc_id``, ``line`` (a number from 0) and ``words`` (hashes) of lines with a word."""
     each = docs.select(F.col(id_col).alias("doc_id"), F.posexplode(F.split(text_col, "\n")).alias("line", "said"))
-    words = each.where(F.trim("said") != "").select("doc_id", "line", F.array_remove(F.split("said", " "), "").alias("words"))
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - (TOKEN_WORDS - 1), F.lit(1)))
-    return words.select("doc_id", "line", F.transform(starts, lambda i: F.xxhash64(F.slice("words", i, TOKEN_WORDS))).alias("tokens"))
+    words = F.array_remove(F.split("said", " "), "")
+    return each.where(F.trim("said") != "").select("doc_id", "line", F.transform(words, lambda w: F.xxhash64(w)).alias("words"))
+
+
+def run_starts() -> Column:
+    """Where the runs of ``TOKEN_WORDS`` words start; a line of fewer words is one run."""
+    return F.sequence(F.lit(0), F.greatest(F.size("words") - TOKEN_WORDS, F.lit(0)))
+
 
+def run_at(start: Column) -> Column:
+    """The token that starts there. Words past the end are null, which a hash leaves out."""
+    return F.xxhash64(*[F.get("words", start + k) for k in range(TOKEN_WORDS)])
 
-def rarity_levels(lines: DataFrame) -> Column:
-    """An array with the frequency level (two per doubling) of each group of tokens."""
-    # No line is without tokens. The outer form keeps Spark from testing that first, at the cost of making them again.
-    tokens = lines.select(F.explode_outer("tokens").alias("token"))
-    counts = tokens.groupBy(F.col("token").bitwiseAND(COUNTERS - 1).alias("counter")).count()
-    level = F.least(F.lit(63), F.floor(2 * F.log2("count"))).cast("tinyint")
-    levels = bytearray(COUNTERS)
-    for row in counts.select("counter", level.alias("level")).toLocalIterator():  # COUNTERS rows at most
-        levels[row["counter"]] = row["level"]
-    return F.split(F.lit(",".join(map(str, levels))), ",").cast("array<tinyint>")
+
+def with_tokens(lines: DataFrame) -> DataFrame:
+    """``doc_id``, ``line`` and ``tokens`` of ``worded_lines``."""
+    return lines.select("doc_id", "line", F.transform(run_starts(), run_at).alias("tokens"))
+
+
+def rarity_ranks(lines: DataFrame) -> Column:
+    """An array with the rank of each group of tokens, from the rarest to the most frequent group.
+
+    Ranks keep every difference between counts. A frequent token thus stands out
+    from the rare ones in its group at any size of the corpus.
+    """
+    tokens = lines.select("words", F.explode(run_starts()).alias("start")).select(run_at(F.col("start")).alias("token"))
+    counts = [0] * COUNTERS
+    for row in tokens.groupBy(F.col("token").bitwiseAND(COUNTERS - 1).alias("counter")).agg(F.count("*").alias("n")).toLocalIterator():
+        counts[row["counter"]] = row["n"]  # COUNTERS rows at most
+    ranks = [0] * COUNTERS
+    for rank, counter in enumerate(sorted(range(COUNTERS), key=counts.__getitem__)):
+        ranks[counter] = rank - COUNTERS // 2  # around zero, as the leading bits of a signed number
+    return F.split(F.lit(",".join(map(str, ranks))), ",").cast("array<smallint>")
 
 
-def by_rarity(tokens: Column, levels: Column) -> Column:
-    """Distinct token hashes, rarest first, each with its level in the leading bits."""
-    mask = (1 << HASH_BITS) - 1
+def by_rarity(tokens: Column, ranks: Column) -> Column:
+    """Distinct token hashes, rarest first: the bits that name a token's group give way to its rank, in front."""
 
     def ranked(h: Column) -> Column:
-        level = F.get(levels, h.bitwiseAND(COUNTERS - 1).cast("int")).cast("long")
-        return F.shiftleft(level, HASH_BITS).bitwiseOR(h.bitwiseAND(mask))
+        rank = F.get(ranks, h.bitwiseAND(COUNTERS - 1).cast("int")).cast("long")
+        return F.shiftleft(rank, 64 - GROUP_BITS).bitwiseOR(F.shiftrightunsigned(h, GROUP_BITS))
 
     return F.sort_array(F.transform(F.array_distinct(tokens), ranked))
 
@@ -88,7 +102,7 @@ def verified(pairs: DataFrame, docs: DataFrame, similarity: float, id_col: str,
     if ids.count() <= SMALL:
         ids = F.broadcast(ids)
     chosen = docs.join(ids, F.col(id_col).eqNullSafe(F.col("wanted_id")), "left_semi")
-    spoken = lines_of(chosen, id_col, text_col).select(F.struct("doc_id", "line").alias("place"), F.array_distinct("tokens").alias("tokens"))
+    spoken = with_tokens(worded_lines(chosen, id_col, text_col)).select(F.struct("doc_id", "line").alias("place"), F.array_distinct("tokens").alias("tokens"))
     spoken = spoken.join(wanted.select(F.struct("doc_id", "line").alias("place")), "place", "left_semi").dropDuplicates(["place"])
     tokens = stored(spoken, "line-tokens")
     later = tokens.select(F.col("place").alias("later"), F.col("tokens").alias("later_tokens"))
@@ -106,16 +120,16 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, reach: int =
     rows that repeat an id and a text share their lines, so none of those lines
     is removed on account of the other row.
     """
-    spoken = lines_of(docs, id_col, text_col)
-    ordered = spoken.select("doc_id", "line", by_rarity(F.col("tokens"), rarity_levels(spoken)).alias("tokens"))
+    spoken = worded_lines(docs, id_col, text_col)
+    ordered = with_tokens(spoken).select("doc_id", "line", by_rarity(F.col("tokens"), rarity_ranks(spoken)).alias("tokens"))
     n = F.size("tokens")
     parity = F.aggregate("tokens", F.lit(0).cast("long"), lambda s, h: s.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(63).cast("int"))))
     prefix = F.slice("tokens", F.lit(1), n - F.ceil(n * similarity - 1e-9).cast("int") + 1)
     lines = stored(
         ordered.select(
             F.struct("doc_id", "line").alias("place"), F.xxhash64("tokens").alias("set_key"), n.alias("n"), parity.alias("sketch"),
-            # 32 bits are enough to meet under; they keep the tables small.
-            F.transform(prefix, lambda h: F.shiftright(F.shiftleft(h, 32), 32).cast("int")).alias("prefix"),
+            # 48 bits are enough to meet under; they keep the tables small.
+            F.transform(prefix, lambda h: F.shiftright(h, 16)).alias("prefix"),
         ),
         "lines",
     )
