@@ -96,14 +96,16 @@ def may_match(x: Column, y: Column, similarity: float) -> Column:
 
 def verified(pairs: DataFrame, docs: DataFrame, similarity: float, id_col: str, text_col: str) -> DataFrame:
     """The ``pairs`` (later and earlier place) whose token sets reach ``similarity``."""
-    places = pairs.select(F.explode(F.array("later", "earlier")).alias("place")).distinct().select("place.doc_id", "place.line")
+    places = pairs.select(F.explode(F.array("later", "earlier")).alias("place")).distinct()
     wanted = stored(places, "line-places")
-    ids = wanted.select(F.col("doc_id").alias("wanted_id")).distinct()
-    if ids.count() <= SMALL:
-        ids = F.broadcast(ids)
+    ids = wanted.select(F.col("place.doc_id").alias("wanted_id")).distinct()
+    if wanted.count() <= SMALL:
+        wanted, ids = F.broadcast(wanted), F.broadcast(ids)
     chosen = docs.join(ids, F.col(id_col).eqNullSafe(F.col("wanted_id")), "left_semi")
-    spoken = with_tokens(worded_lines(chosen, id_col, text_col)).select(F.struct("doc_id", "line").alias("place"), F.array_distinct("tokens").alias("tokens"))
-    spoken = spoken.join(wanted.select(F.struct("doc_id", "line").alias("place")), "place", "left_semi").dropDuplicates(["place"])
+    # Only the wanted lines get tokens, and only they are shuffled.
+    spoken = worded_lines(chosen, id_col, text_col).select(F.struct("doc_id", "line").alias("place"), "words")
+    spoken = spoken.join(wanted, "place", "left_semi").select("place", F.array_distinct(F.transform(run_starts(), run_at)).alias("tokens"))
+    spoken = spoken.dropDuplicates(["place"])
     tokens = stored(spoken, "line-tokens")
     later = tokens.select(F.col("place").alias("later"), F.col("tokens").alias("later_tokens"))
     earlier = tokens.select(F.col("place").alias("earlier"), F.col("tokens").alias("earlier_tokens"))
