@@ -33,6 +33,12 @@ EXACT_UNITS = 1_000_000_000
 EXACT_LIMIT = 1e9
 
 
+def exact_units(c: str | Column) -> Column:
+    """A value as a whole number of 1e-9 units; NULL from magnitude ``EXACT_LIMIT`` on."""
+    x = _col(c)
+    return F.when(F.abs(x) < F.lit(EXACT_LIMIT), F.floor(x * EXACT_UNITS + 0.5)).cast("decimal(19,0)")
+
+
 def exact_avg(c: str | Column) -> Column:
     """Mean whose bits do not depend on partitioning or row order.
 
@@ -50,8 +56,7 @@ def exact_avg(c: str | Column) -> Column:
     x = _col(c)
     n = F.count(x)
     fits = F.abs(x) < F.lit(EXACT_LIMIT)
-    units = F.when(fits, F.floor(x * EXACT_UNITS + 0.5)).cast("decimal(19,0)")
-    exact = F.sum(units).cast("double") / n / EXACT_UNITS
+    exact = F.sum(exact_units(x)).cast("double") / n / EXACT_UNITS
     return (
         F.when(F.min(x) == F.max(x), F.min(x))
         .when(F.count_if(~fits) > 0, F.avg(x))

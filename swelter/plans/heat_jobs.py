@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from swelter.operators import extremes, neighbours, summaries
+from swelter.operators import checks, extremes, neighbours, summaries
 from swelter.operators.joins import broadcast_if_bounded, row_bound
 from swelter.operators.trend import trend_smooth as smooth
 from swelter.plans.warehouse import warehouse_for
@@ -89,6 +89,11 @@ def daily_heat_extremes(spark: SparkSession, source_dir: str) -> DataFrame:
     return extremes.daily_extremes(_hourly(spark, source_dir))
 
 
+def heat_record_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days that set a new heat-index record for their calendar day at a station."""
+    return checks.record_days(_hourly(spark, source_dir))
+
+
 def station_heat_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
     """Top 20 stations by average days per year with heat index >= 90."""
     days = extremes.exceedance_days(_hourly(spark, source_dir), (extremes.HOT,))

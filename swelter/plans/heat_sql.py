@@ -179,3 +179,13 @@ FROM (
     FROM stations) o ON o.station = h.station)
 GROUP BY station, local_date"""
 )
+
+HEAT_RECORD_DAYS_SQL = with_raw(
+    """
+SELECT d.station, d.date, d.max_hi, max(e.max_hi) AS previous_record,
+       arg_max(e.year, e.max_hi * 10000 + e.year) AS previous_year, count(*) AS earlier_years
+FROM daily d JOIN daily e ON e.station = d.station AND e.year < d.year
+ AND month(e.date) = month(d.date) AND day(e.date) = day(d.date)
+GROUP BY d.station, d.date, d.max_hi HAVING d.max_hi > max(e.max_hi)""",
+    DAILY_MAX,
+)

@@ -161,3 +161,22 @@ SELECT 'observations' AS source_table, station, valid, 'tmpf' AS column_name, tm
 FROM observations WHERE {bad_text('tmpf')}
 UNION ALL
 SELECT 'observations', station, valid, 'dwpf', dwpf FROM observations WHERE {bad_text('dwpf')}"""
+
+SUSPECT_READINGS_SQL = with_raw(
+    """
+SELECT station, valid, column_name, 'range' AS rule, value FROM checked
+WHERE value < low OR value > high
+UNION ALL
+SELECT station, valid, column_name, 'spike' AS rule, value FROM checked
+WHERE valid - earlier <= INTERVAL 2 HOURS AND later - valid <= INTERVAL 2 HOURS
+  AND ((value - before > 35 AND value - after > 35) OR (before - value > 35 AND after - value > 35))""",
+    """
+cells AS (
+  SELECT station, valid, 'temp_f' AS column_name, temp_f AS value, -60 AS low, 130 AS high FROM deduped
+  UNION ALL
+  SELECT station, valid, 'dew_f', dew_f, -90, 90 FROM deduped),
+checked AS (
+  SELECT *, lag(valid) OVER w AS earlier, lead(valid) OVER w AS later,
+         lag(value) OVER w AS before, lead(value) OVER w AS after
+  FROM cells WINDOW w AS (PARTITION BY station, column_name ORDER BY valid))""",
+)

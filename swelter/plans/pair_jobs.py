@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swelter.operators import extremes, summaries
+from swelter.operators import checks, extremes, summaries
 from swelter.operators import stations as station_ops
 from swelter.plans.warehouse import warehouse_for
 
@@ -82,6 +82,16 @@ def estimate_residual_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return station_ops.residual_check(wh.paired(), wh.estimate())
 
 
+def estimate_holdout_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Errors and hot days of the estimate in each year, learned from the pair's other years."""
+    return checks.holdout_check(warehouse_for(spark, source_dir).paired())
+
+
+def offset_break_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The month in which each pair's temperature gap shifted most."""
+    return checks.offset_breaks(station_ops.paired_diff(warehouse_for(spark, source_dir).paired()))
+
+
 def pair_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per pair: stations known and distinct, hours of each, shared training hours, duplicates."""
     wh = warehouse_for(spark, source_dir)

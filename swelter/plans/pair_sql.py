@@ -238,3 +238,51 @@ NULL_HUMIDITY_DAYS_SQL = with_pairs(
 SELECT pair_id, date, count(*) AS n_rows, count(*) FILTER (WHERE rh IS NULL) AS n_null_rh
 FROM overlay GROUP BY pair_id, date HAVING count(*) FILTER (WHERE rh IS NULL) > 0"""
 )
+
+HOLDOUT_CHECK_SQL = with_raw(
+    """
+SELECT pair_id, year, sum(n) AS n_hours, sum(temp_error) / sum(n) AS temp_error,
+       sum(temp_abs_error) / sum(n) AS temp_abs_error, sum(dew_error) / sum(n) AS dew_error,
+       sum(dew_abs_error) / sum(n) AS dew_abs_error, count(*) FILTER (WHERE observed >= 90) AS observed_hot_days,
+       count(*) FILTER (WHERE estimated >= 90) AS estimated_hot_days
+FROM (SELECT pair_id, year, date, count(*) AS n, sum(temp - t_temp) AS temp_error, sum(abs(temp - t_temp)) AS temp_abs_error,
+             sum(dew - t_dew) AS dew_error, sum(abs(dew - t_dew)) AS dew_abs_error,
+             max(t_hi) AS observed, max(hi) AS estimated
+      FROM held_hi GROUP BY pair_id, year, date)
+GROUP BY pair_id, year""",
+    f"""{PAIR_CTES.strip()},
+years AS (SELECT DISTINCT pair_id, CAST(year(date) AS INTEGER) AS year FROM paired),
+other_years AS (
+  SELECT y.pair_id, y.year, p.month, p.hour, {exact_avg('t_temp - s_temp')} AS temp_diff,
+         {exact_avg('t_dew - s_dew')} AS dew_diff
+  FROM years y JOIN paired p ON p.pair_id = y.pair_id AND year(p.date) <> y.year
+  GROUP BY y.pair_id, y.year, p.month, p.hour),
+held AS (
+  SELECT p.*, o.year, s_temp + temp_diff AS temp, s_dew + dew_diff AS dew
+  FROM paired p JOIN other_years o
+    ON o.pair_id = p.pair_id AND o.year = year(p.date) AND o.month = p.month AND o.hour = p.hour),
+held_rh AS (SELECT *, {relative_humidity('temp', 'dew')} AS rh FROM held),
+held_hi AS (SELECT *, {heat_index('temp', 'rh')} AS hi FROM held_rh)""",
+)
+
+OFFSET_BREAKS_SQL = with_raw(
+    """
+SELECT pair_id, n AS n_months, t AS statistic, break_month, after - before AS shift
+FROM (SELECT *, row_number() OVER (PARTITION BY pair_id ORDER BY k) AS nth
+      FROM (SELECT *, max(t) OVER (PARTITION BY pair_id) AS top FROM splits) WHERE t >= top * (1 - 1e-9))
+WHERE nth = 1""",
+    f"""{PAIR_CTES.strip()},
+gaps AS (
+  SELECT pair_id, CAST(date_trunc('month', date) AS DATE) AS m, avg(t_temp - s_temp) AS gap FROM paired GROUP BY ALL),
+course AS (SELECT pair_id, m, gap - avg(gap) OVER (PARTITION BY pair_id, month(m)) AS d FROM gaps),
+whole AS (
+  SELECT pair_id, count(*) AS n, avg(d) AS mean, stddev_samp(d) AS sd FROM course
+  GROUP BY pair_id HAVING count(*) >= 3 AND max(d) - min(d) > 1e-9),
+splits AS (
+  SELECT w.pair_id, w.n, c.m AS break_month, count(*) FILTER (WHERE o.m < c.m) AS k,
+         avg(o.d) FILTER (WHERE o.m < c.m) AS before, avg(o.d) FILTER (WHERE o.m >= c.m) AS after,
+         k * ((before - any_value(w.mean)) / any_value(w.sd)) ** 2
+           + (w.n - k) * ((after - any_value(w.mean)) / any_value(w.sd)) ** 2 AS t
+  FROM whole w JOIN course c ON c.pair_id = w.pair_id JOIN course o ON o.pair_id = w.pair_id
+  GROUP BY w.pair_id, w.n, c.m HAVING count(*) FILTER (WHERE o.m < c.m) > 0)""",
+)

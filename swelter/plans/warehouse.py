@@ -33,12 +33,13 @@ from swelter.sources.sinks import write_table
 
 
 class StationWarehouse:
-    """Derived tables of the raw tables under ``source_dir``, kept in ``out_dir``."""
+    """Derived tables of the raw tables under ``source_dir``, kept in ``out_dir``; reports in ``reports_dir``."""
 
-    def __init__(self, spark: SparkSession, source_dir: str, out_dir: str):
+    def __init__(self, spark: SparkSession, source_dir: str, out_dir: str, reports_dir: str | None = None):
         self.spark = spark
         self.source_dir = source_dir.rstrip("/")
         self.out_dir = out_dir.rstrip("/")
+        self.reports_dir = (reports_dir or f"{self.out_dir}/reports").rstrip("/")
         self._built: set[str] = set()
         self._schemas: dict[str, StructType] = {}
         self._lock = threading.RLock()
@@ -93,12 +94,28 @@ class StationWarehouse:
                 build()
                 self._built.add(name)
 
+    def publish(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """Store ``build()`` as report ``name``, replacing the one of earlier inputs, and read it back.
+
+        Reports may be stored at the same time, so the lock is not held meanwhile.
+        """
+        path = f"{self.reports_dir}/{name}"
+        if f"report {name}" not in self._built:
+            rows = build()
+            write_table(rows, path)
+            self._schemas[f"report {name}"] = rows.schema
+            self._built.add(f"report {name}")
+        return self.spark.read.schema(self._schemas[f"report {name}"]).parquet(path)
+
     # -- derived tables -----------------------------------------------------
     def feed_readings(self) -> DataFrame:
         """Typed readings of the live feed (every row, text parsed)."""
         return readings_ops.ingest_feed(self.raw("observations"))
 
     def readings_unwritten(self) -> DataFrame:
+        """Typed readings of both layouts: from the stored table if there is one, else parsed in passing."""
+        if {f"readings/{source}" for source in (readings_ops.FEED, readings_ops.LEGACY)} <= self._built:
+            return self.readings()
         return readings_ops.harmonise(self.feed_readings(), self.raw("legacy_observations"))
 
     def _write_readings_part(self, source: str, rows: Callable[[], DataFrame]) -> None:
@@ -135,8 +152,7 @@ class StationWarehouse:
     def hourly(self, rebuild: bool = False) -> DataFrame:
         """The clean hourly table, partitioned by year, sorted by station, date, hour.
 
-        Built straight from the raw text in one shuffle; it does not wait for
-        the typed readings table.
+        Built in one shuffle; it does not wait for the typed readings table.
         """
         return self.materialize(
             "hourly",
@@ -191,7 +207,9 @@ def warehouse_for(spark: SparkSession, source_dir: str) -> StationWarehouse:
     """The session's warehouse for ``source_dir`` (one per session, folder and state of its files).
 
     Once a raw table's files have changed, a new warehouse derives everything
-    anew. Derived tables go to ``<spark.checkpoint.dir>/swelter/<digest>``.
+    anew. Derived tables go to a folder of that state under
+    ``<spark.checkpoint.dir>/swelter``, reports to one that all states of
+    ``source_dir`` share.
     """
     root = output_root(spark)
     version = input_version(spark, source_dir)
@@ -199,7 +217,7 @@ def warehouse_for(spark: SparkSession, source_dir: str) -> StationWarehouse:
     with _REGISTRY_LOCK:
         wh = _WAREHOUSES.get(key)
         if wh is None:
-            digest = hashlib.sha1(key[2].encode("utf-8")).hexdigest()[:12]
-            wh = StationWarehouse(spark, source_dir, f"{root}/tables-{digest}")
+            state, source = (hashlib.sha1(k.encode("utf-8")).hexdigest()[:12] for k in (key[2], source_dir.rstrip("/")))
+            wh = StationWarehouse(spark, source_dir, f"{root}/tables-{state}", f"{root}/reports-{source}")
             _WAREHOUSES[key] = wh
         return wh
