@@ -8,10 +8,11 @@ one reads what it wrote. All but the last return the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from swelter.llm import decontamination, line_dedup, near_duplicates, packing, quality
 from swelter.llm.encoding import tokenizer_path
-from swelter.llm.tables import drop_ids, read_table, stored
+from swelter.llm.tables import drop_ids, read_table, stored, with_row_key
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -33,8 +34,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark passage."""
-    found = decontamination.find_passages(docs, read_table(spark, source_dir, "benchmark"))
-    return drop_ids(docs, stored(found.where("n_hit > 0").select("doc_id"), "contaminated"))
+    keyed, key = with_row_key(docs)
+    found = decontamination.find_passages(keyed, read_table(spark, source_dir, "benchmark"), id_col=key)
+    contaminated = stored(found.where("n_hit > 0").select(F.col("doc_id").alias(key)), "contaminated")
+    return drop_ids(keyed, contaminated, key).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

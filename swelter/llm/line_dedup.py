@@ -21,7 +21,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from swelter.llm.tables import read_table, stored
+from swelter.llm.tables import read_table, stored, with_row_key
 
 TOKEN_WORDS = 5
 SIMILARITY = 0.8
@@ -173,11 +173,14 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, reach: int =
 def drop_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without lines that match an earlier line; texts left without any word go.
 
-    Rows whose text is null or had no words from the start stay as they are.
+    Rows whose text is null or had no words from the start stay as they are. Rows
+    that share an id, or have none, are documents of their own; those without id
+    come last in the order of documents.
     """
-    removed = repeated_lines(docs, similarity, id_col=id_col, text_col=text_col)
+    keyed, key = with_row_key(docs, id_col, text_col)
+    removed = repeated_lines(keyed, similarity, id_col=key, text_col=text_col)
     by_doc = removed.groupBy(F.col("doc_id").alias("__id")).agg(F.collect_set("line").alias("__removed"))
-    joined = docs.join(by_doc, docs[id_col].eqNullSafe(by_doc["__id"]), "left")
+    joined = keyed.join(by_doc, keyed[key] == by_doc["__id"], "left")
     kept = F.filter(F.split(text_col, "\n"), lambda line, i: ~F.array_contains("__removed", i))
     text = F.when(F.col("__removed").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
     cleaned = joined.withColumn(text_col, text).where(F.col("__removed").isNull() | F.col(text_col).rlike("[^ \n]"))

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swelter.llm.components import connected
-from swelter.llm.tables import drop_ids, keep_ids, read_table, stored, text_bytes
+from swelter.llm.tables import drop_ids, read_table, stored, text_bytes, with_row_key
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -198,16 +198,13 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one document left of each group of near-duplicates, the one with the smallest id.
 
-    Repeated rows of an id are copies too: one of them stays. Rows without id
-    count as one more document, which goes if its group has another.
+    Every row is a document of its own, also if it shares its id with others or has
+    none. A document without id stays only if no other in its group has one.
     """
-    groups = stored(near_duplicate_groups(docs, words, max_bits, id_col=id_col, text_col=text_col), "groups")
-    later = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias(id_col))
-    first = drop_ids(docs, later, id_col)
-    repeated = groups.groupBy(F.col("doc_id").alias(id_col)).count().where("count > 1").select(id_col)
-    if repeated.isEmpty():
-        return first
-    return drop_ids(first, repeated, id_col).unionByName(keep_ids(first, repeated, id_col).dropDuplicates([id_col]))
+    keyed, key = with_row_key(docs, id_col, text_col)
+    groups = stored(near_duplicate_groups(keyed, words, max_bits, id_col=key, text_col=text_col), "groups")
+    later = groups.where("doc_id != component_id").select(F.col("doc_id").alias(key))
+    return drop_ids(keyed, later, key).select(*docs.columns)
 
 
 def group_corpus(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -37,10 +37,18 @@ def text_bytes(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit("")).cast("binary")
 
 
-def keep_ids(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """Rows of ``docs`` whose id is among ``ids``; a null id matches a null id."""
-    wanted = ids.select(F.col(id_col).alias("__wanted_id"))
-    return docs.join(wanted, docs[id_col].eqNullSafe(wanted["__wanted_id"]), "left_semi")
+def with_row_key(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> tuple[DataFrame, str]:
+    """``docs`` and the name of a column that is never null and has no value twice.
+
+    That is the id where it can serve. Otherwise rows get a number in the order of
+    their ids, those without id last, and are stored with it, so that it stays the same.
+    """
+    unclear = docs.groupBy(F.col(id_col).alias("id")).agg(F.count("*").alias("n")).where("id is null or n > 1")
+    if unclear.isEmpty():
+        return docs, id_col
+    # The text's hash spreads rows that share an id, or have none, over the tasks of the sort.
+    ordered = docs.sort(F.col(id_col).asc_nulls_last(), F.xxhash64(text_col))
+    return stored(ordered.withColumn("__row", F.monotonically_increasing_id()), "numbered"), "__row"
 
 
 def drop_ids(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
