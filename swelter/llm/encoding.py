@@ -42,7 +42,6 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
         self.size = self.tokenizer.get_vocab_size()
         steps = json.loads(self.tokenizer.to_str())
@@ -71,7 +70,7 @@ class WordEncoder:
         self.known.update(zip(other, self._whole(other), strict=True))
 
     def encode(self, text: str) -> bytes:
-        """The ids of ``text``, without special tokens."""
+        """The ids of ``text``, with no special tokens added; those spelled out in it have their own ids."""
         if ODD_SPACE.search(text):
             return self._whole([text])[0]
         words = self.cut(text)

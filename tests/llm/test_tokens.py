@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from swelter.llm.encoding import WordEncoder, tokenizer_path
 from swelter.llm.packing import fill, pack_documents, plan_windows
@@ -23,16 +24,15 @@ def ids(raw):
     return np.frombuffer(raw, "<u4").tolist()
 
 
-@pytest.fixture(scope="module", params=FILES)
-def known(request):
-    return WordEncoder(tokenizer_path(request.param))
-
-
-def test_word_by_word_encoding_equals_whole_texts(known):
+@pytest.mark.parametrize("file", FILES)
+def test_word_by_word_encoding_equals_whole_texts(file):
+    known, plain = WordEncoder(tokenizer_path(file)), Tokenizer.from_file(tokenizer_path(file))
     rng = random.Random(1)
     alphabet = "ab Ééß'.,!\n  \t1²-—sT́Σ\x1f"
     texts = AWKWARD + ["".join(rng.choices(alphabet, k=rng.randint(1, 40))) for _ in range(3000)]
-    whole = known.tokenizer.encode_batch(texts, add_special_tokens=False)
+    parts = [*alphabet, "ab", "  ", "<|endoftext|>", "<|startoftext|>", "<|EndOfText|>", "<|"]
+    texts += ["one <|endoftext|> two"] + ["".join(rng.choices(parts, k=rng.randint(1, 20))) for _ in range(3000)]
+    whole = plain.encode_batch(texts, add_special_tokens=False)
     wrong = [t for t, e in zip(texts, whole, strict=True) if ids(known.encode(t)) != e.ids]
     assert not wrong
 
