@@ -2,8 +2,8 @@
 
 Assigned passwords and tokens, access identifiers and long hexadecimal strings
 are secrets by themselves. A long mixed string is only a candidate. It is
-reported if an access identifier or account name and an endpoint or assigned
-value, the other parts of a credential, stand near it in the same text.
+reported if the other parts of a credential stand near it in the same text: an
+access identifier, or both an account name and an endpoint or assigned value.
 
 Spark has no function for the positions of matches. But the pieces between
 matches and the matches themselves alternate, so running sums of their lengths
@@ -30,7 +30,7 @@ PATTERNS = {
 }
 MIN_ASSIGNED = 6
 #: The part of a credential that each kind stands for.
-ROLES = {"access": "identifier", "account": "identifier", "assign": "place", "endpoint": "place"}
+ROLES = {"access": "identifier", "account": "name", "assign": "place", "endpoint": "place"}
 # Characters between the starts of parts that belong together.
 SCOPE = 400
 
@@ -76,7 +76,7 @@ def credential_spans(docs: DataFrame, scope: int = SCOPE, id_col: str = "doc_id"
 
 
 def linked_candidates(parts: DataFrame, scope: int) -> DataFrame:
-    """Weak candidates that have both an identifier and a place within ``scope``.
+    """Weak candidates that have an identifier, or both a name and a place, within ``scope``.
 
     An interval join on cells of ``scope`` characters: a partner lies in the
     candidate's cell or in one next to it. The first and last start of each role
@@ -95,7 +95,8 @@ def linked_candidates(parts: DataFrame, scope: int) -> DataFrame:
         .otherwise(True)
     )
     met = reach.join(others, [*text, "cell"]).where(near)
-    return met.groupBy(*text, "kind", "start", "end").agg(F.count_distinct("role").alias("roles")).where("roles = 2").drop("roles")
+    roles = met.groupBy(*text, "kind", "start", "end").agg(F.collect_set("role").alias("roles"))
+    return roles.where(F.array_contains("roles", "identifier") | (F.size("roles") == 2)).drop("roles")
 
 
 def scan_corpus(spark: SparkSession, source_dir: str) -> DataFrame:
