@@ -1,6 +1,6 @@
 """Lines that say the same as an earlier line, found by an exact set-similarity join.
 
-A line is a set of tokens, its runs of five words. Two lines match if the Jaccard
+A line is a set of tokens, its words. Two lines match if the Jaccard
 similarity of their sets reaches a threshold. With the tokens of every line in one
 global order, rarest first, two matching lines share one of their first few (the
 prefix filter), so lines meet only under rare tokens. Set sizes, the shared token's
@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from swelter.llm.tables import read_table, stored, with_row_key
 
-TOKEN_WORDS = 5
 SIMILARITY = 0.8
 # Tokens are counted in groups, named by so many bits of their hash.
 GROUP_BITS = 16
@@ -33,26 +32,12 @@ REACH = 16
 SMALL = 500_000
 
 
-def worded_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``doc_id``, ``line`` (a number from 0) and ``words`` (hashes) of lines with a word."""
+def lines_of(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``doc_id``, ``line`` (a number from 0) and ``tokens`` (hashes of its distinct words) of lines with a word."""
     each = docs.select(F.col(id_col).alias("doc_id"), F.posexplode(F.split(text_col, "\n")).alias("line", "said"))
     words = F.array_remove(F.split("said", " "), "")
-    return each.where(F.trim("said") != "").select("doc_id", "line", F.transform(words, lambda w: F.xxhash64(w)).alias("words"))
-
-
-def run_starts() -> Column:
-    """Where the runs of ``TOKEN_WORDS`` words start; a line of fewer words is one run."""
-    return F.sequence(F.lit(0), F.greatest(F.size("words") - TOKEN_WORDS, F.lit(0)))
-
-
-def run_at(start: Column) -> Column:
-    """The token that starts there. Words past the end are null, which a hash leaves out."""
-    return F.xxhash64(*[F.get("words", start + k) for k in range(TOKEN_WORDS)])
-
-
-def with_tokens(lines: DataFrame) -> DataFrame:
-    """``doc_id``, ``line`` and ``tokens`` of ``worded_lines``."""
-    return lines.select("doc_id", "line", F.transform(run_starts(), run_at).alias("tokens"))
+    hashes = F.array_distinct(F.transform(words, lambda w: F.xxhash64(w)))
+    return each.where(F.trim("said") != "").select("doc_id", "line", hashes.alias("tokens"))
 
 
 def rarity_ranks(lines: DataFrame) -> Column:
@@ -61,7 +46,7 @@ def rarity_ranks(lines: DataFrame) -> Column:
     Ranks keep every difference between counts. A frequent token thus stands out
     from the rare ones in its group at any size of the corpus.
     """
-    tokens = lines.select("words", F.explode(run_starts()).alias("start")).select(run_at(F.col("start")).alias("token"))
+    tokens = lines.select(F.explode("tokens").alias("token"))
     counts = [0] * COUNTERS
     for row in tokens.groupBy(F.col("token").bitwiseAND(COUNTERS - 1).alias("counter")).agg(F.count("*").alias("n")).toLocalIterator():
         counts[row["counter"]] = row["n"]  # COUNTERS rows at most
@@ -72,13 +57,13 @@ def rarity_ranks(lines: DataFrame) -> Column:
 
 
 def by_rarity(tokens: Column, ranks: Column) -> Column:
-    """Distinct token hashes, rarest first: the bits that name a token's group give way to its rank, in front."""
+    """Token hashes, rarest first: the bits that name a token's group give way to its rank, in front."""
 
     def ranked(h: Column) -> Column:
         rank = F.get(ranks, h.bitwiseAND(COUNTERS - 1).cast("int")).cast("long")
         return F.shiftleft(rank, 64 - GROUP_BITS).bitwiseOR(F.shiftrightunsigned(h, GROUP_BITS))
 
-    return F.sort_array(F.transform(F.array_distinct(tokens), ranked))
+    return F.sort_array(F.transform(tokens, ranked))
 
 
 def may_match(x: Column, y: Column, similarity: float) -> Column:
@@ -102,10 +87,9 @@ def verified(pairs: DataFrame, docs: DataFrame, similarity: float, id_col: str,
     if wanted.count() <= SMALL:
         wanted, ids = F.broadcast(wanted), F.broadcast(ids)
     chosen = docs.join(ids, F.col(id_col).eqNullSafe(F.col("wanted_id")), "left_semi")
-    # Only the wanted lines get tokens, and only they are shuffled.
-    spoken = worded_lines(chosen, id_col, text_col).select(F.struct("doc_id", "line").alias("place"), "words")
-    spoken = spoken.join(wanted, "place", "left_semi").select("place", F.array_distinct(F.transform(run_starts(), run_at)).alias("tokens"))
-    spoken = spoken.dropDuplicates(["place"])
+    # Only the wanted lines are shuffled.
+    spoken = lines_of(chosen, id_col, text_col).select(F.struct("doc_id", "line").alias("place"), "tokens")
+    spoken = spoken.join(wanted, "place", "left_semi").dropDuplicates(["place"])
     tokens = stored(spoken, "line-tokens")
     later = tokens.select(F.col("place").alias("later"), F.col("tokens").alias("later_tokens"))
     earlier = tokens.select(F.col("place").alias("earlier"), F.col("tokens").alias("earlier_tokens"))
@@ -122,8 +106,8 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, reach: int =
     rows that repeat an id and a text share their lines, so none of those lines
     is removed on account of the other row.
     """
-    spoken = worded_lines(docs, id_col, text_col)
-    ordered = with_tokens(spoken).select("doc_id", "line", by_rarity(F.col("tokens"), rarity_ranks(spoken)).alias("tokens"))
+    spoken = lines_of(docs, id_col, text_col)
+    ordered = spoken.select("doc_id", "line", by_rarity(F.col("tokens"), rarity_ranks(spoken)).alias("tokens"))
     n = F.size("tokens")
     parity = F.aggregate("tokens", F.lit(0).cast("long"), lambda s, h: s.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(63).cast("int"))))
     prefix = F.slice("tokens", F.lit(1), n - F.ceil(n * similarity - 1e-9).cast("int") + 1)

@@ -8,19 +8,14 @@ from tests.llm.conftest import documents
 
 def edited(rng, line, vocabulary):
     words = line.split()
-    for _ in range(rng.choice([0, 1, 1, 2])):
+    for _ in range(rng.randint(0, 3)):
         words[rng.randrange(len(words))] = rng.choice(vocabulary)
     return " ".join(words)
 
 
-def tokens(line):
-    words = [w for w in line.split(" ") if w]
-    return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
-
-
 def matches(texts, similarity=0.8):
     """Every later line with all earlier lines that match it."""
-    lines = [(i, n, tokens(line)) for i, t in enumerate(texts) for n, line in enumerate((t or "").split("\n"))]
+    lines = [(i, n, set(line.split(" ")) - {""}) for i, t in enumerate(texts) for n, line in enumerate((t or "").split("\n"))]
     lines = [x for x in lines if x[2]]
     found = {}
     for k, (i, n, words) in enumerate(lines):
@@ -33,7 +28,7 @@ def matches(texts, similarity=0.8):
 def test_removed_lines_equal_brute_force(spark, no_documents):
     rng = random.Random(8)
     vocabulary = [f"v{i}" for i in range(300)]
-    seeds = [" ".join(rng.choices(vocabulary, k=rng.choice([1, 5, 20, 60, 90]))) for _ in range(30)]
+    seeds = [" ".join(rng.choices(vocabulary, k=rng.choice([rng.randint(1, 40), 60, 90]))) for _ in range(30)]
     texts = ["\n".join(edited(rng, rng.choice(seeds), vocabulary) for _ in range(rng.randint(1, 6))) for _ in range(120)]
     texts += [None, "", " \n\n ", "a  b\n", seeds[0], seeds[0]]
     expected = matches(texts)
@@ -45,6 +40,12 @@ def test_removed_lines_equal_brute_force(spark, no_documents):
     assert repeated_lines(no_documents).count() == 0
 
 
+def test_a_line_with_one_word_changed_in_its_middle_matches(spark):
+    words = [f"v{i}" for i in range(20)]
+    texts = [" ".join(words), " ".join([*words[:10], "other", *words[11:]])]
+    assert [tuple(r) for r in repeated_lines(documents(spark, texts)).collect()] == [(1, 0, 0, 0)]
+
+
 def test_texts_lose_only_repeated_lines(spark, odd_documents, no_documents):
     texts = ["first line here\nsecond one", "first line here\n\nnew words", "second one", None, "", "\n"]
     kept = drop_repeated_lines(documents(spark, texts))
