@@ -7,8 +7,9 @@ integer, finds the multiset that fills its window closest to capacity; the
 counts of that multiset are traced back and used as often as the lengths last.
 
 Each task packs its own documents in blocks of bounded size. Remainders that a
-block cannot place tightly wait for the next block, so a task ends with a few
-loose sequences at most and no data is shuffled.
+block cannot place tightly wait for the next block. Where too many of them wait,
+and at the end of the task, they are cut to fill their windows, so each task has one
+loose sequence at most and no data is shuffled.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ WINDOW = 4096
 # Tokens a task holds before it packs them.
 BLOCK_TOKENS = 4_000_000
 END_ID = 2
-# Empty places a sequence may have while more documents are to come.
+# Empty places a sequence may have.
 TIGHT = 8
 
 PIECES = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -62,10 +63,10 @@ def fill(counts: dict[int, int], room: int) -> dict[int, int]:
     return chosen
 
 
-def plan_windows(counts: dict[int, int], window: int, final: bool) -> Iterator[tuple[dict[int, int], int]]:
+def plan_windows(counts: dict[int, int], window: int) -> Iterator[tuple[dict[int, int], int]]:
     """Multisets of lengths for one window each, and how many windows take them.
 
-    Uses up ``counts``; unless ``final``, lengths that leave a window loose stay in it.
+    Uses up ``counts``; lengths that would leave a window loose stay in it.
     """
     waiting: dict[int, int] = {}
     while counts:
@@ -74,7 +75,7 @@ def plan_windows(counts: dict[int, int], window: int, final: bool) -> Iterator[t
         chosen = fill(counts, window - longest)
         counts[longest] += 1
         chosen[longest] = chosen.get(longest, 0) + 1
-        if not final and window - sum(n * c for n, c in chosen.items()) > TIGHT:
+        if window - sum(n * c for n, c in chosen.items()) > TIGHT:
             waiting[longest] = counts.pop(longest)
             continue
         times = min(counts[n] // c for n, c in chosen.items())
@@ -113,9 +114,31 @@ class Packer:
 
     def pack(self, final: bool) -> None:
         counts = {n: len(found) for n, found in self.open.items() if found}
-        for chosen, times in plan_windows(counts, self.window, final):
+        for chosen, times in plan_windows(counts, self.window):
             for _ in range(times):
                 self._place([self.open[n].pop() for n, c in chosen.items() for _ in range(c)])
+        if final or self.waiting() > BLOCK_TOKENS // 2:
+            self._cut_to_fit()
+
+    def waiting(self) -> int:
+        """Tokens of the remainders that have no place yet."""
+        return sum(n * len(found) for n, found in self.open.items())
+
+    def _cut_to_fit(self) -> None:
+        """Place all remainders, longest first, each cut where its window ends."""
+        members, room = [], self.window
+        for length in sorted(self.open, reverse=True):
+            for doc_id, start, ids, total in self.open[length]:
+                while ids:
+                    part, ids = ids[: 4 * room], ids[4 * room :]
+                    members.append((doc_id, start, part, total))
+                    start, room = start + len(part) // 4, room - len(part) // 4
+                    if not room:
+                        self._place(members)
+                        members, room = [], self.window
+        if members:
+            self._place(members)
+        self.open.clear()
 
 
 def pack_documents(
@@ -151,7 +174,7 @@ def pack_documents(
                 if held >= BLOCK_TOKENS:
                     packer.pack(final=False)
                     yield from finished()
-                    held = sum(n * len(found) for n, found in packer.open.items())
+                    held = packer.waiting()
         packer.pack(final=True)
         yield from finished()
 

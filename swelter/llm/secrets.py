@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from swelter.llm.tables import read_table
+from swelter.llm.tables import read_table, stored
 
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ["assign", "access", "hex", "linked"]
@@ -64,6 +64,7 @@ def credential_spans(docs: DataFrame, scope: int = SCOPE, id_col: str = "doc_id"
     parts = ended.where((F.col("kind") != "assign") | (F.col("value_size") >= MIN_ASSIGNED)).select(
         "id_key", "text_key", "kind", (F.col("end") - F.col("size")).alias("start"), "end"
     )
+    parts = stored(parts, "credential-parts")  # read three times below; the patterns run once
     sure = parts.where(F.col("kind").isin("assign", "access", "hex"))
     spans = sure.unionByName(linked_candidates(parts, scope))
     order = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).cast("int")
@@ -79,22 +80,20 @@ def linked_candidates(parts: DataFrame, scope: int) -> DataFrame:
     """Weak candidates that have an identifier, or both a name and a place, within ``scope``.
 
     An interval join on cells of ``scope`` characters: a partner lies in the
-    candidate's cell or in one next to it. The first and last start of each role
-    in a cell are enough to decide, so no cell yields pairs.
+    candidate's cell or in one next to it. A cell has room for a few parts only, so
+    pairs grow with the text. Parts that overlap a candidate, such as an address that
+    contains it, say nothing about it.
     """
     role = F.create_map(*[F.lit(x) for pair in ROLES.items() for x in pair])[F.col("kind")]
     cell = F.floor(F.col("start") / scope)
     text = ["id_key", "text_key"]
-    others = parts.where(F.col("kind").isin(*ROLES)).groupBy(*text, cell.alias("cell"), role.alias("role"))
-    others = others.agg(F.min("start").alias("first"), F.max("start").alias("last"))
-    weak = parts.where(F.col("kind") == "linked").withColumn("own_cell", cell)
-    reach = weak.withColumn("cell", F.explode(F.array(*[F.col("own_cell") + d for d in (-1, 0, 1)])))
-    near = (
-        F.when(F.col("cell") < F.col("own_cell"), F.col("start") - F.col("last") <= scope)
-        .when(F.col("cell") > F.col("own_cell"), F.col("first") - F.col("start") <= scope)
-        .otherwise(True)
+    others = parts.where(F.col("kind").isin(*ROLES)).select(
+        *text, cell.alias("cell"), role.alias("role"), F.col("start").alias("from"), F.col("end").alias("to")
     )
-    met = reach.join(others, [*text, "cell"]).where(near)
+    weak = parts.where(F.col("kind") == "linked")
+    reach = weak.withColumn("cell", F.explode(F.array(*[cell + d for d in (-1, 0, 1)])))
+    apart = (F.col("to") <= F.col("start")) | (F.col("from") >= F.col("end"))
+    met = reach.join(others, [*text, "cell"]).where(apart & (F.abs(F.col("start") - F.col("from")) <= scope))
     roles = met.groupBy(*text, "kind", "start", "end").agg(F.collect_set("role").alias("roles"))
     return roles.where(F.array_contains("roles", "identifier") | (F.size("roles") == 2)).drop("roles")
 

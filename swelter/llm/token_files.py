@@ -30,10 +30,21 @@ from swelter.llm.tables import new_folder, read_table
 # The dictionary is fitted on about this many documents, drawn from the whole table.
 SAMPLE_DOCUMENTS = 2000
 DICTIONARY_BYTES = 64 * 1024
+# A long document gives this many pieces of so many ids, spread over its whole length.
+PIECES, PIECE_IDS = 4, 4096
 SEGMENT_BYTES = 1 << 20
 END_ID = 0
 
 
+def training_pieces(ids: bytes) -> list[bytes]:
+    """The 32-bit ids of a short document, or equally spaced pieces of a long one from its start to its end."""
+    size = 4 * PIECE_IDS
+    if len(ids) <= PIECES * size:
+        return [ids]
+    starts = [(len(ids) - size) // 4 * i // (PIECES - 1) * 4 for i in range(PIECES)]
+    return [ids[start : start + size] for start in starts]
+
+
 def train_dictionary(docs: DataFrame, tokenizer: str, sample: int = SAMPLE_DOCUMENTS, text_col: str = "text") -> bytes:
     """A dictionary for id arrays, from a random sample of ``docs``; empty if there is too little text."""
     rows = docs.count()
@@ -42,7 +53,8 @@ def train_dictionary(docs: DataFrame, tokenizer: str, sample: int = SAMPLE_DOCUM
     def serialised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = encoder(tokenizer)
         for batch in batches:
-            ids = [narrow(known.encode(text or "")[:65536], known.size) for text in batch.column(0).to_pylist()]
+            texts = [known.encode(text or "") for text in batch.column(0).to_pylist()]
+            ids = [narrow(piece, known.size) for text in texts for piece in training_pieces(text)]
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.binary())], names=["ids"])
 
     samples = [bytes(r["ids"]) for r in drawn.mapInArrow(serialised, "ids binary").collect()]
@@ -134,7 +146,8 @@ def read_tokens(spark: SparkSession, folder: str, first_id: object = None, last_
     if first_id is not None:
         segments = segments.where(F.col("last_id") >= F.lit(first_id))
     if last_id is not None:
-        segments = segments.where(F.col("first_id") <= F.lit(last_id))
+        # Rows without id come first, so a segment that starts with one can hold any id up to its last.
+        segments = segments.where(F.col("first_id").isNull() | (F.col("first_id") <= F.lit(last_id)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decompress = zstandard.ZstdDecompressor(**codec(dictionary)).decompress

@@ -7,8 +7,9 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from swelter.llm import packing
 from swelter.llm.encoding import WordEncoder, tokenizer_path
-from swelter.llm.packing import fill, pack_documents, plan_windows
+from swelter.llm.packing import TIGHT, Packer, fill, pack_documents, plan_windows
 from swelter.llm.tables import new_folder
 from swelter.llm.token_files import read_tokens, write_tokens
 
@@ -77,12 +78,32 @@ def test_fill_comes_as_close_as_possible():
 def test_plan_uses_every_length_once():
     rng = random.Random(3)
     counts = {rng.randint(1, 99): rng.randint(1, 9) for _ in range(40)}
+    left = dict(counts)
     used = defaultdict(int)
-    for chosen, times in plan_windows(dict(counts), 100, final=True):
-        assert sum(n * c for n, c in chosen.items()) <= 100
+    for chosen, times in plan_windows(left, 100):
+        assert 100 - TIGHT <= sum(n * c for n, c in chosen.items()) <= 100
         for n, c in chosen.items():
             used[n] += times * c
-    assert used == counts
+    assert {n: used[n] + left.get(n, 0) for n in counts} == counts
+
+
+def test_remainders_that_fit_nowhere_are_cut(monkeypatch):
+    monkeypatch.setattr(packing, "BLOCK_TOKENS", 100_000)
+    packer, held, most = Packer(4096, 0), 0, 0
+    for doc_id in range(500):
+        packer.add(doc_id, np.full(2100, doc_id, dtype="<u4").tobytes())
+        held += 2100
+        if held >= packing.BLOCK_TOKENS:
+            packer.pack(final=False)
+            held = packer.waiting()
+            most = max(most, held)
+    packer.pack(final=True)
+    assert most <= 50_000 and packer.sequence * 4096 * 0.97 <= 500 * 2100
+    found = defaultdict(list)
+    for doc_id, start, length, raw, total, _, _ in packer.pieces:
+        assert (total, ids(raw)) == (2100, [doc_id] * length)
+        found[doc_id] += range(start, start + length)
+    assert all(sorted(found[i]) == list(range(2100)) for i in range(500))
 
 
 def test_packing_keeps_every_id_once(spark, odd_documents, no_documents):
