@@ -31,7 +31,7 @@ def report_stream(spark: SparkSession, source_dir: str) -> ReportStream:
         spark,
         _stream_path(source_dir, "observations"),
         wh.raw("legacy_observations"),
-        wh.path("stream"),
+        f"{wh.kept_dir}/stream",
         source_options=_file_source(source_dir),
     )
 
@@ -60,12 +60,13 @@ def stream_hot_day_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_quarantine_bad_readings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Unparseable temperature / dew point text of arriving reports, appended exactly once."""
     wh = warehouse_for(spark, source_dir)
-    out = wh.path("stream_quarantine/table")
+    # Like all stream tables in a folder that depends on the source alone, not on its files.
+    out = f"{wh.kept_dir}/stream_quarantine/table"
     run_quarantine_stream(
         spark,
         _stream_path(source_dir, "observations"),
         out,
-        wh.path("stream_quarantine/_progress"),
+        f"{wh.kept_dir}/stream_quarantine/_progress",
         source_options=_file_source(source_dir),
     )
     return spark.read.schema(QUARANTINE_SCHEMA).parquet(out)

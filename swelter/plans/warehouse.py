@@ -9,12 +9,14 @@ instead of re-cleaning raw reports for every report it runs. Reading the
 written table also cuts the lineage: a lost executor re-reads files instead
 of replaying the whole chain from raw text.
 
-Writes replace the previous table (``overwrite``), so a rerun never appends a
-second copy.
+Readings and the hourly table are kept from run to run and follow the raw files
+(see ``swelter.sources.intake``). Other writes replace the previous table
+(``overwrite``), so a rerun never appends a second copy.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import threading
 from collections.abc import Callable, Sequence
@@ -28,18 +30,37 @@ from swelter.operators import readings as readings_ops
 from swelter.operators import stations as station_ops
 from swelter.operators.joins import row_bound
 from swelter.session import output_root
-from swelter.sources.readers import input_version, read_raw, read_table
+from swelter.sources import schemas
+from swelter.sources.intake import DEDUPED, StationFiles, intake_tables, stored_readings, take_in
+from swelter.sources.readers import input_version, read_raw, table_path
 from swelter.sources.sinks import write_table
 
 
 class StationWarehouse:
-    """Derived tables of the raw tables under ``source_dir``, kept in ``out_dir``; reports in ``reports_dir``."""
+    """Derived tables of the raw tables under ``source_dir``.
 
-    def __init__(self, spark: SparkSession, source_dir: str, out_dir: str, reports_dir: str | None = None):
+    ``out_dir`` holds tables that belong to one state of the raw files, ``kept_dir``
+    those that are brought up to date as files come and go, ``reports_dir`` reports.
+    With ``received_before`` only feed reports received before that time count.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        source_dir: str,
+        out_dir: str,
+        reports_dir: str | None = None,
+        kept_dir: str | None = None,
+        received_before: dt.datetime | None = None,
+    ):
         self.spark = spark
         self.source_dir = source_dir.rstrip("/")
         self.out_dir = out_dir.rstrip("/")
         self.reports_dir = (reports_dir or f"{self.out_dir}/reports").rstrip("/")
+        self.kept_dir = (kept_dir or f"{self.out_dir}/kept").rstrip("/")
+        self.received_before = received_before
+        self.tables = intake_tables(spark, f"{self.kept_dir}/tables", {"merged": DEDUPED, "refreshed": schemas.HOURLY})
+        self._state: dict | None = None
         self._built: set[str] = set()
         self._schemas: dict[str, StructType] = {}
         self._lock = threading.RLock()
@@ -107,61 +128,69 @@ class StationWarehouse:
             self._built.add(f"report {name}")
         return self.spark.read.schema(self._schemas[f"report {name}"]).parquet(path)
 
-    # -- derived tables -----------------------------------------------------
-    def feed_readings(self) -> DataFrame:
-        """Typed readings of the live feed (every row, text parsed)."""
-        return readings_ops.ingest_feed(self.raw("observations"))
+    # -- readings and hourly table ---------------------------------------------
+    def _station_files(self) -> list[StationFiles]:
+        """The feed and the older layout as files to take in."""
+
+        def reader(name: str, typed: Callable[[DataFrame], DataFrame]) -> Callable[[list[str]], DataFrame]:
+            def read(paths: list[str]) -> DataFrame:
+                rows = self.spark.read.schema(schemas.RAW_TABLES[name]).parquet(*paths)
+                return typed(rows if self.received_before is None or name != "observations" else self._in_time(rows))
 
-    def readings_unwritten(self) -> DataFrame:
-        """Typed readings of both layouts: from the stored table if there is one, else parsed in passing."""
-        if {f"readings/{source}" for source in (readings_ops.FEED, readings_ops.LEGACY)} <= self._built:
-            return self.readings()
-        return readings_ops.harmonise(self.feed_readings(), self.raw("legacy_observations"))
+            return read
 
-    def _write_readings_part(self, source: str, rows: Callable[[], DataFrame]) -> None:
+        kinds = {
+            readings_ops.FEED: ("observations", lambda rows: readings_ops.ingest_feed(rows).withColumn("source", F.lit(readings_ops.FEED))),
+            readings_ops.LEGACY: ("legacy_observations", readings_ops.ingest_legacy),
+        }
+        return [StationFiles(kind, table_path(self.source_dir, name), reader(name, typed)) for kind, (name, typed) in kinds.items()]
+
+    def _in_time(self, observations: DataFrame) -> DataFrame:
+        return observations.where(F.col("received_at") < F.lit(self.received_before))
+
+    def state(self) -> dict:
+        """The list of stored tables that contains the files at hand; files not seen yet are taken in first."""
         with self._lock:
-            name = f"readings/{source}"
-            if name not in self._built:
-                write_table(rows(), self.path("readings"), partition_by=("source",), replace_partitions_only=True)
-                self._built.add(name)
+            if self._state is None:
+                take_in(self.tables, self._station_files())
+                self._state = self.tables.state()
+            return self._state
+
+    def update_files(self) -> str:
+        """A text that changes when the files of the re-download do."""
+        return input_version(self.spark, self.source_dir, ("observation_updates",))
+
+    def change_tables(self, note: str, basis: object, change: Callable[[dict], None]) -> dict:
+        """Run ``change`` on the list of stored tables and publish it, unless that was done for the same ``basis``."""
+        with self._lock:
+            state = self.state()
+            if state["notes"].get(note) != basis:
+                change(state)
+                state["notes"][note] = basis
+                self.tables.publish(state)
+                self._state = self.tables.state()
+            return self._state
 
     def typed_feed(self) -> DataFrame:
-        """The feed part of the typed readings table, written once."""
-        self._write_readings_part(
-            readings_ops.FEED, lambda: self.feed_readings().withColumn("source", F.lit(readings_ops.FEED))
-        )
-        return read_table(self.spark, self.path("readings")).where(F.col("source") == readings_ops.FEED)
+        """Typed readings of the live feed: every row, text parsed."""
+        return stored_readings(self.tables, self.state()).where(F.col("source") == readings_ops.FEED)
 
     def readings(self) -> DataFrame:
-        """Feed and old-layout readings appended in one table (one folder per source)."""
-        self.typed_feed()
-        self._write_readings_part(
-            readings_ops.LEGACY, lambda: readings_ops.ingest_legacy(self.raw("legacy_observations"))
-        )
-        return read_table(self.spark, self.path("readings")).select(*readings_ops.READING_COLUMNS)
+        """Feed and old-layout readings appended in one table."""
+        return stored_readings(self.tables, self.state()).select(*readings_ops.READING_COLUMNS)
 
     def deduped(self) -> DataFrame:
-        """One usable reading per (station, valid), clustered by station and date."""
-
-        def build() -> DataFrame:
-            by_day = hourly_ops.readings_by_day(self.readings_unwritten())
-            return readings_ops.keep_first(by_day, extra_keys=("date",)).sortWithinPartitions("station", "valid")
+        """One usable reading per (station, valid)."""
+        return self.tables.read("deduped", self.state()).select(*readings_ops.DEDUPED_COLUMNS)
 
-        return self.materialize("deduped", build).select(*readings_ops.DEDUPED_COLUMNS)
-
-    def hourly(self, rebuild: bool = False) -> DataFrame:
+    def hourly(self) -> DataFrame:
         """The clean hourly table, partitioned by year, sorted by station, date, hour.
 
-        Built in one shuffle; it does not wait for the typed readings table.
+        Kept from run to run: only the station-days of new, changed or lost files are derived anew.
         """
-        return self.materialize(
-            "hourly",
-            lambda: hourly_ops.clean_hourly(self.readings_unwritten()),
-            partition_by=("year",),
-            sort_within=("station", "date", "hour"),
-            rebuild=rebuild,
-        ).select(*hourly_ops.HOURLY_COLUMNS)
+        return self.tables.read("hourly", self.state()).select(*hourly_ops.HOURLY_COLUMNS)
 
+    # -- derived tables -----------------------------------------------------
     def paired(self) -> DataFrame:
         """Target and source hourly rows of each pair in its training period."""
         return station_ops.paired_rows(self.hourly(), self.pairs(), self.n_pairs())
@@ -206,10 +235,10 @@ _REGISTRY_LOCK = threading.Lock()
 def warehouse_for(spark: SparkSession, source_dir: str) -> StationWarehouse:
     """The session's warehouse for ``source_dir`` (one per session, folder and state of its files).
 
-    Once a raw table's files have changed, a new warehouse derives everything
-    anew. Derived tables go to a folder of that state under
-    ``<spark.checkpoint.dir>/swelter``, reports to one that all states of
-    ``source_dir`` share.
+    Once a raw table's files have changed, a new warehouse takes in the changed
+    files and derives pair tables and reports anew. Those tables go to a folder of
+    that state under ``<spark.checkpoint.dir>/swelter``; readings, the hourly table
+    and reports to folders that all states of ``source_dir`` share.
     """
     root = output_root(spark)
     version = input_version(spark, source_dir)
@@ -218,6 +247,6 @@ def warehouse_for(spark: SparkSession, source_dir: str) -> StationWarehouse:
         wh = _WAREHOUSES.get(key)
         if wh is None:
             state, source = (hashlib.sha1(k.encode("utf-8")).hexdigest()[:12] for k in (key[2], source_dir.rstrip("/")))
-            wh = StationWarehouse(spark, source_dir, f"{root}/tables-{state}", f"{root}/reports-{source}")
+            wh = StationWarehouse(spark, source_dir, f"{root}/tables-{state}", f"{root}/reports-{source}", f"{root}/kept-{source}")
             _WAREHOUSES[key] = wh
         return wh

@@ -7,24 +7,20 @@ Structured Streaming and, in each micro-batch (``foreachBatch``), upserts:
   precedence as the batch jobs (old layout, earliest arrival, lowest
   values). The old layout is static; it seeds this table before the first
   batch.
-* ``hourly``: hourly means, recomputed only for the station-days the batch
-  touched; an hour whose readings now include one without humidity is
-  removed.
-* ``exceedance``: days per (station, year, threshold), recomputed for the
-  touched station-years; counts that drop to zero disappear.
-* ``alerts``: the first hour at or above 90 per station-day, recomputed for
-  touched days; a day that no longer reaches 90 loses its alert.
-
-Tables are Parquet partitioned by year. Reports arrive at most weeks late,
-so a batch touches the current year and sometimes the previous one. A batch
-rewrites only the partitions it touches (dynamic partition
-overwrite) from rows checkpointed to the shared checkpoint folder, so a
-batch never reads the files it replaces. Every rewrite is a pure function of
-the previous table and the batch, so a batch replayed after a failure or a
-restart (same epoch, same files) leaves the same rows. Progress is tracked
-in the query's checkpoint location; a restart resumes after the last
-committed batch. Reports may arrive any time late: a late report simply
-touches an older station-day.
+* ``hourly``: hourly means of the station-days the batch touched; an hour whose
+  readings now include one without humidity is gone.
+* ``daily``: highest heat index and first hour at or above 90 of those days. Its
+  days with such an hour are the alerts; a day that no longer reaches 90 has none.
+* ``exceedance``: days per (station, year, threshold), recounted from ``daily``
+  for the touched station-years; counts that drop to zero disappear.
+
+A batch writes only the station-days and station-years it touches, however old they are, and
+all four tables switch to their new state at once (see
+``swelter.sources.day_tables``). A stop at any moment leaves the tables of the last
+finished batch. Every new state is a pure function of the previous one and the batch, so a
+batch replayed after a failure or a restart leaves the same rows. Progress is
+tracked in the query's checkpoint location; a restart resumes after the last
+committed batch.
 """
 
 from __future__ import annotations
@@ -32,68 +28,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from swelter.operators import extremes
 from swelter.operators.hourly import HOURLY_COLUMNS, clean_hourly_from_deduped
-from swelter.operators.joins import broadcast_if_bounded
 from swelter.operators.readings import FEED, ingest_feed, ingest_legacy, keep_first, quarantine_feed, usable
 from swelter.sources import schemas
-from swelter.sources.sinks import live_rows, replace_years
-
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("station", T.StringType()),
-        T.StructField("valid", T.TimestampNTZType()),
-        T.StructField("date", T.DateType()),
-        T.StructField("temp_f", T.DoubleType()),
-        T.StructField("dew_f", T.DoubleType()),
-        T.StructField("source", T.StringType()),
-        T.StructField("received_at", T.TimestampNTZType()),
-        T.StructField("year", T.IntegerType()),
-        T.StructField("month", T.IntegerType()),
-    ]
-)
-EXCEEDANCE_SCHEMA = T.StructType(
-    [
-        T.StructField("station", T.StringType()),
-        T.StructField("threshold", T.IntegerType()),
-        T.StructField("days", T.LongType()),
-        T.StructField("year", T.IntegerType()),
-    ]
-)
-ALERT_SCHEMA = T.StructType(
-    [
-        T.StructField("station", T.StringType()),
-        T.StructField("date", T.DateType()),
-        T.StructField("first_alert_hour", T.IntegerType()),
-        T.StructField("year", T.IntegerType()),
-        T.StructField("month", T.IntegerType()),
-    ]
-)
-YEAR_PART = ("year",)
-
-
-def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return live_rows(spark.read.schema(schema).parquet(path))
+from swelter.sources.day_tables import DayTables
 
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
-def _replace(path: str, rows: DataFrame, years, sort_within, reads_target: bool = True) -> None:
-    """Rewrite the partitions ``years`` of ``path``, also those that ``rows`` leaves empty.
-
-    When ``rows`` is computed from the table itself it is checkpointed first,
-    so the write never reads the files it replaces.
-    """
-    staged = rows.checkpoint(eager=True) if reads_target else rows
-    replace_years(staged, path, years, sort_within)
+TABLES = {
+    "readings": "station string, valid timestamp_ntz, date date, temp_f double, dew_f double, source string, received_at timestamp_ntz, year int",
+    "daily": "station string, date date, max_hi double, first_alert_hour int, year int",
+    # ``date`` is the first day of the year counted.
+    "exceedance": "station string, date date, threshold int, days bigint, year int",
+}
 
 
 class ReportStream:
@@ -112,23 +59,9 @@ class ReportStream:
         self.source_options = dict(source_options or {})
         self.legacy = legacy
         self.root = root.rstrip("/")
-
-    # -- locations -------------------------------------------------------
-    @property
-    def readings_path(self) -> str:
-        return f"{self.root}/readings"
-
-    @property
-    def hourly_path(self) -> str:
-        return f"{self.root}/hourly"
-
-    @property
-    def exceedance_path(self) -> str:
-        return f"{self.root}/exceedance"
-
-    @property
-    def alerts_path(self) -> str:
-        return f"{self.root}/alerts"
+        layouts = {name: T.StructType.fromDDL(ddl) for name, ddl in TABLES.items()} | {"hourly": schemas.HOURLY}
+        orders = {"readings": ("station", "valid"), "hourly": ("station", "date", "hour")}
+        self.tables = DayTables(spark, f"{self.root}/tables", layouts, orders)
 
     @property
     def checkpoint_path(self) -> str:
@@ -136,128 +69,50 @@ class ReportStream:
 
     # -- results ---------------------------------------------------------
     def hourly(self) -> DataFrame:
-        return _read(self.spark, self.hourly_path, schemas.HOURLY).select(*HOURLY_COLUMNS)
+        return self.tables.read("hourly").select(*HOURLY_COLUMNS)
 
     def exceedance(self) -> DataFrame:
-        return _read(self.spark, self.exceedance_path, EXCEEDANCE_SCHEMA).select(
-            "station", "year", "threshold", "days"
-        )
+        return self.tables.read("exceedance").select("station", "year", "threshold", "days")
 
     def alerts(self) -> DataFrame:
-        return _read(self.spark, self.alerts_path, ALERT_SCHEMA).select("station", "date", "first_alert_hour")
+        return self.tables.read("daily").where("first_alert_hour IS NOT NULL").select("station", "date", "first_alert_hour")
 
-    # -- seeding -----------------------------------------------------------
+    # -- batches -----------------------------------------------------------
     def seed(self) -> None:
-        """Create the tables from the static old layout, once."""
-        # The last table that seeding writes tells whether it was finished.
-        if _exists(self.spark, self.exceedance_path):
-            return
-        if self.legacy is not None:
-            old = keep_first(usable(ingest_legacy(self.legacy)), with_arrival=True)
-        else:
-            old = self.spark.createDataFrame([], STATE_SCHEMA).drop("date", "year", "month")
-        old = old.withColumn("date", F.to_date("valid")).checkpoint(eager=True)
-        self._apply(old, self._touched(old), first=True)
-
-    # -- one batch -----------------------------------------------------------
-    @staticmethod
-    def _touched(best: DataFrame) -> DataFrame:
-        return best.select("station", "date").distinct()
+        """Start the tables with the static old layout, once."""
+        if "readings" not in self.tables.state()["tables"]:
+            old = self.spark.createDataFrame([], schemas.READINGS) if self.legacy is None else ingest_legacy(self.legacy)
+            self._fold_in(usable(old))
 
     def process_batch(self, batch: DataFrame, epoch_id: int) -> None:
         """Fold one micro-batch of raw feed rows into every table."""
-        feed = usable(ingest_feed(batch).withColumn("source", F.lit(FEED)))
-        best = keep_first(feed, with_arrival=True).withColumn("date", F.to_date("valid"))
-        best = best.checkpoint(eager=True)
-        self._apply(best, self._touched(best), first=False)
+        self._fold_in(usable(ingest_feed(batch).withColumn("source", F.lit(FEED))))
 
-    def _apply(self, best: DataFrame, touched: DataFrame, first: bool) -> None:
-        spark = self.spark
-        # One small job gives both the touched years and the number of touched days.
-        per_year = touched.groupBy(F.year("date").alias("year")).count().collect()
-        years = sorted(r.year for r in per_year)
-        n_days = sum(r["count"] for r in per_year)
-        if not years:
-            if first:
-                self._write_empty()
+    def _fold_in(self, arrived: DataFrame) -> None:
+        tables, state = self.tables, self.tables.state()
+        best = keep_first(arrived, with_arrival=True).withColumn("date", F.to_date("valid")).checkpoint(eager=True)
+        days = tables.write_days(best)
+        if not days.count and state["tables"]:
             return
 
-        # readings: merge the batch into the touched years
-        cols = ["station", "valid", "date", "temp_f", "dew_f", "source", "received_at"]
-        current = (
-            spark.createDataFrame([], STATE_SCHEMA).select(*cols)
-            if first
-            else _read(spark, self.readings_path, STATE_SCHEMA).where(F.col("year").isin(years)).select(*cols)
-        )
-        merged = keep_first(
-            current.unionByName(best.select(*cols)), extra_keys=("date",), with_arrival=True
-        ).withColumn("year", F.year("date")).withColumn("month", F.month("date"))
-        _replace(self.readings_path, merged, years, ("station", "valid"), not first)
-
-        # hourly: recompute touched station-days (broadcast when few)
-        n_touched = n_days
-        days = broadcast_if_bounded(touched, n_touched)
-        state = _read(spark, self.readings_path, STATE_SCHEMA).where(F.col("year").isin(years))
-        recomputed = clean_hourly_from_deduped(
-            state.join(days, ["station", "date"], "left_semi").select("station", "valid", "date", "temp_f", "dew_f")
-        )
-        if first:
-            new_hourly = recomputed
-        else:
-            old = self.hourly_in(years).join(days, ["station", "date"], "left_anti")
-            new_hourly = old.unionByName(recomputed.select(*HOURLY_COLUMNS))
-        _replace(self.hourly_path, new_hourly, years, ("station", "date", "hour"), not first)
+        def current(name: str) -> DataFrame:
+            return days.of(tables.read(name, state))
 
-        hourly_now = self.hourly_in(years)
-        touched_days = hourly_now.join(days, ["station", "date"], "left_semi")
-
-        # alerts: first hour at or above 90 of each touched day
+        both = current("readings").drop("year").unionByName(best)
+        merged = keep_first(both, extra_keys=("date",), with_arrival=True).withColumn("year", F.year("date"))
+        tables.change(state, "readings", merged, days)
+        tables.change(state, "hourly", clean_hourly_from_deduped(current("readings")).select(*HOURLY_COLUMNS), days)
         hot_hour = F.when(F.col("hi") >= F.lit(float(extremes.HOT)), F.col("hour"))
-        new_alerts = (
-            touched_days.groupBy("station", "date")
-            .agg(F.min(hot_hour).alias("first_alert_hour"))
-            .where(F.col("first_alert_hour").isNotNull())
-            .withColumn("year", F.year("date"))
-            .withColumn("month", F.month("date"))
-        )
-        if not first:
-            old_alerts = (
-                _read(spark, self.alerts_path, ALERT_SCHEMA)
-                .where(F.col("year").isin(years))
-                .join(days, ["station", "date"], "left_anti")
-            )
-            new_alerts = old_alerts.unionByName(new_alerts.select(*old_alerts.columns))
-        _replace(self.alerts_path, new_alerts, years, ("station", "date"), not first)
-
-        # exceedance: recount touched station-years
-        station_years = touched.select("station", F.year("date").alias("year")).distinct()
-        sy = broadcast_if_bounded(station_years, n_touched)
-        hourly_years = _read(spark, self.hourly_path, schemas.HOURLY).where(F.col("year").isin(years))
-        counts = extremes.exceedance_days(hourly_years.join(sy, ["station", "year"], "left_semi"))
-        if not first:
-            old_counts = (
-                _read(spark, self.exceedance_path, EXCEEDANCE_SCHEMA)
-                .where(F.col("year").isin(years))
-                .join(sy, ["station", "year"], "left_anti")
-            )
-            counts = old_counts.unionByName(counts.select(*old_counts.columns))
-        _replace(
-            self.exceedance_path, counts.select("station", "threshold", "days", "year"), years, ("station",), not first
-        )
-
-    def hourly_in(self, years) -> DataFrame:
-        return _read(self.spark, self.hourly_path, schemas.HOURLY).where(F.col("year").isin(years)).select(
-            *HOURLY_COLUMNS
-        )
-
-    def _write_empty(self) -> None:
-        for path, schema, parts in (
-            (self.readings_path, STATE_SCHEMA, YEAR_PART),
-            (self.hourly_path, schemas.HOURLY, YEAR_PART),
-            (self.alerts_path, ALERT_SCHEMA, YEAR_PART),
-            (self.exceedance_path, EXCEEDANCE_SCHEMA, ("year",)),
-        ):
-            self.spark.createDataFrame([], schema).write.mode("overwrite").partitionBy(*parts).parquet(path)
+        daily = current("hourly").groupBy("station", "date", "year").agg(F.max("hi").alias("max_hi"), F.min(hot_hour).alias("first_alert_hour"))
+        tables.change(state, "daily", daily, days)
+
+        first_day = F.trunc("date", "year").alias("date")
+        years = tables.write_days(days.rows.select("station", first_day))
+        heat = tables.read("daily", state).select("station", first_day, F.col("date").alias("day"), "max_hi", "year")
+        heat = years.of(heat).select("station", F.col("day").alias("date"), "year", F.col("max_hi").alias("hi"))
+        counts = extremes.exceedance_days(heat).withColumn("date", F.make_date("year", F.lit(1), F.lit(1)))
+        tables.change(state, "exceedance", counts, years)
+        tables.publish(state)
 
     # -- running -------------------------------------------------------------
     def source(self, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -4,15 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import glob
-import os
 import tempfile
 
-from pyspark.sql import functions as F
-
 from frames import frame_diff
 from swelter.operators import updates as U
-from swelter.plans import update_jobs
-from swelter.plans.warehouse import StationWarehouse
 from swelter.sources import schemas
 from swelter.sources.readers import read_table
 from swelter.sources.sinks import write_extract, write_table
@@ -41,25 +36,6 @@ def test_latest_update_wins_and_merge_is_idempotent(spark):
     assert frame_diff(twice.toPandas(), once.toPandas()) is None
 
 
-def test_refresh_rewrites_only_touched_years(spark, small_dir):
-    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    wh = StationWarehouse(spark, small_dir, root)
-    before = wh.hourly().toPandas()
-    wh.materialize("hourly_current", wh.hourly, partition_by=("year",), sort_within=("station", "date", "hour"))
-    files_before = {p: os.path.getmtime(p) for p in glob.glob(f"{wh.path('hourly_current')}/year=19*/*.parquet")}
-    updates = U.latest_updates(wh.raw("observation_updates"))
-    update_jobs.apply_hourly_refresh(spark, wh.path("hourly_current"), update_jobs.merged_readings(wh), updates)
-    after = read_table(spark, wh.path("hourly_current")).select(*before.columns)
-    files_after = {p: os.path.getmtime(p) for p in glob.glob(f"{wh.path('hourly_current')}/year=19*/*.parquet")}
-    assert files_before and files_before == files_after
-    touched = U.touched_days(updates).toPandas()
-    a = after.toPandas()
-    keys = set(map(tuple, touched[["station", "date"]].astype(str).values))
-    untouched_after = a[[k not in keys for k in map(tuple, a[["station", "date"]].astype(str).values)]]
-    untouched_before = before[[k not in keys for k in map(tuple, before[["station", "date"]].astype(str).values)]]
-    assert frame_diff(untouched_after.reset_index(drop=True), untouched_before.reset_index(drop=True)) is None
-
-
 def test_write_table_rerun_replaces(spark):
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t"
     df = spark.createDataFrame([(2019, "A", 1), (2020, "B", 2)], "year int, station string, v int")
