@@ -143,6 +143,23 @@ def estimate(hourly: DataFrame, pairs: DataFrame, bias: DataFrame, n_pairs: int
     return shifted.withColumn("rh", relative_humidity("temp", "dew")).withColumn("hi", heat_index("temp", "rh"))
 
 
+def combined_estimate(estimated: DataFrame, weights: DataFrame, n_pairs: int | None = None) -> DataFrame:
+    """One history per target from the estimates of all its neighbours.
+
+    ``weights`` gives each ``pair_id`` its ``weight``. Temperature and dew point are
+    weighted means per target, date and hour; humidity and heat index are
+    recomputed. An hour with one estimate keeps its values bit for bit.
+    """
+    weighted = estimated.join(broadcast_if_bounded(weights.select("pair_id", "weight"), n_pairs), "pair_id")
+    means = {m: F.sum(F.col(m) * F.col("weight")) / F.sum("weight") for m in ("temp", "dew")}
+    both = weighted.groupBy("target_station", "date", "hour").agg(
+        *[F.when(F.min(m) == F.max(m), F.min(m)).otherwise(mean).alias(m) for m, mean in means.items()],
+        F.count(F.lit(1)).alias("n_sources"),
+    )
+    both = both.withColumn("rh", relative_humidity("temp", "dew")).withColumn("hi", heat_index("temp", "rh"))
+    return both.select("target_station", "date", "hour", *MEASURES, "n_sources")
+
+
 def target_history(hourly: DataFrame, pairs: DataFrame, n_pairs: int | None = None) -> DataFrame:
     """Each pair's target observations in the history layout (no ``n_obs``)."""
     return station_rows(hourly, pairs, "target", n_pairs).select(*HISTORY_COLUMNS)

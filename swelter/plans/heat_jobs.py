@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from swelter.operators import checks, extremes, neighbours, summaries
+from swelter.operators import checks, extremes, heat_waves, neighbours, summaries
 from swelter.operators.joins import broadcast_if_bounded, row_bound
 from swelter.operators.trend import trend_smooth as smooth
 from swelter.plans.warehouse import warehouse_for
@@ -188,6 +188,12 @@ def neighbour_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
     return neighbours.neighbour_candidates(wh.stations(), summaries.record_span(wh.hourly()), wh.hourly())
 
 
+def regional_heat_waves(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Heat waves that struck whole regions: when they began and ended, how many stations they reached, how hot it got."""
+    wh = warehouse_for(spark, source_dir)
+    return heat_waves.regional_heat_waves(extremes.daily_extremes(wh.hourly()), wh.stations(), wh.store)
+
+
 def trend_smooth(spark: SparkSession, source_dir: str) -> DataFrame:
     """Loess trend through each station's yearly days at or above each threshold."""
     days = extremes.exceedance_days(_hourly(spark, source_dir))

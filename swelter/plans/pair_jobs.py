@@ -12,8 +12,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swelter.operators import checks, extremes, summaries
+from swelter.operators import checks, corrections, extremes, summaries, trend_test
 from swelter.operators import stations as station_ops
+from swelter.operators.hourly import clean_hourly_from_deduped
+from swelter.operators.joins import row_bound
+from swelter.plans.heat_jobs import neighbour_candidates
+from swelter.plans.ingest_jobs import checked_readings
 from swelter.plans.warehouse import warehouse_for
 
 # Year and month of the hour-of-day gap profile.
@@ -92,6 +96,49 @@ def offset_break_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.offset_breaks(station_ops.paired_diff(warehouse_for(spark, source_dir).paired()))
 
 
+def corrected_station_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hourly target rows without suspect readings and without jumps from moved or replaced sensors."""
+    wh = warehouse_for(spark, source_dir)
+
+    def sound_hours() -> DataFrame:
+        sound = checked_readings(wh).where(~F.col("suspect")).select("station", "valid", F.to_date("valid").alias("date"), "temp_f", "dew_f")
+        return clean_hourly_from_deduped(sound)
+
+    hourly = wh.materialize("sound_hourly", sound_hours, partition_by=("year",), sort_within=("station", "date", "hour"))
+    gaps = checks.monthly_gaps(station_ops.paired_diff(station_ops.paired_rows(hourly, wh.pairs(), wh.n_pairs())))
+    levels = wh.materialize("level_corrections", lambda: corrections.level_corrections(gaps))
+    return corrections.corrected_history(hourly, wh.pairs(), levels, wh.n_pairs())
+
+
+def neighbourhood_estimate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each short-record station's hourly history, estimated from all its long-record neighbours together.
+
+    Near neighbours weigh more, by the inverse square of their distance.
+    """
+    wh = warehouse_for(spark, source_dir)
+
+    def neighbour_pairs() -> DataFrame:
+        near = neighbour_candidates(spark, source_dir)
+        no_bound = F.lit(None).cast("date")
+        return near.select(
+            F.xxhash64("target_station", "source_station").alias("pair_id"), "target_station", "source_station",
+            no_bound.alias("train_from"), no_bound.alias("train_to"), F.pow(F.greatest("distance_km", F.lit(1.0)), -2).alias("weight"),
+        )
+
+    pairs = wh.materialize("neighbour_pairs", neighbour_pairs)
+    n_pairs = row_bound(pairs)
+    paired = station_ops.paired_rows(wh.hourly(), pairs, n_pairs)
+    bias = wh.materialize("neighbour_bias", lambda: station_ops.diurnal_bias(station_ops.paired_diff(paired)))
+    return station_ops.combined_estimate(station_ops.estimate(wh.hourly(), pairs, bias, n_pairs), pairs, n_pairs)
+
+
+def monthly_heat_trend_test(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Has each month of year grown hotter, station by station, beyond what chance gives among so many?"""
+    wh = warehouse_for(spark, source_dir)
+    observed = trend_test.monthly_trends(wh.hourly(), "observed", "station")
+    return trend_test.with_adjusted_p(observed.unionByName(trend_test.monthly_trends(wh.overlay(), "combined", "pair_id")))
+
+
 def pair_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per pair: stations known and distinct, hours of each, shared training hours, duplicates."""
     wh = warehouse_for(spark, source_dir)

@@ -6,6 +6,7 @@ raw files arrive: a rerun replaces what readers find there.
 
 from __future__ import annotations
 
+import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -13,9 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swelter.operators import extremes
-from swelter.operators.trend import trend_smooth
+from swelter.operators.trend import trend_bands, trend_smooth
 from swelter.plans import heat_jobs, ingest_jobs, pair_jobs, update_jobs
-from swelter.plans.warehouse import warehouse_for
+from swelter.plans.warehouse import StationWarehouse, warehouse_for
+
+SERIES_KEYS = ["series", "history", "subject"]
+# Reports received from this moment on were not part of the published figures.
+PUBLISHED_AT = dt.datetime(2019, 7, 31)
 
 # Jobs that store a table or an extract themselves; each builds on the ones before it.
 TABLES = [
@@ -40,7 +45,13 @@ TABLES = [
 # Jobs whose result is stored as a report here.
 REPORTS = [
     ingest_jobs.legacy_overlap_conflicts,
+    ingest_jobs.reading_heat_index,
     heat_jobs.exceedance_days,
+    heat_jobs.exceedance_days_year_range,
+    heat_jobs.heat_index_threshold_sweep,
+    heat_jobs.daily_heat_extremes,
+    heat_jobs.local_time_day_extremes,
+    heat_jobs.regional_heat_waves,
     heat_jobs.exceedance_hours,
     heat_jobs.exceedance_hours_month,
     heat_jobs.mean_exceedance_days,
@@ -57,6 +68,15 @@ REPORTS = [
     heat_jobs.trend_smooth,
     heat_jobs.recent_hot_stretches,
     pair_jobs.pair_validation,
+    pair_jobs.paired_station_diff,
+    pair_jobs.offset_stability,
+    pair_jobs.gap_filled_hourly,
+    pair_jobs.corrected_station_history,
+    pair_jobs.neighbourhood_estimate,
+    pair_jobs.monthly_heat_trend_test,
+    pair_jobs.estimate_residual_check,
+    pair_jobs.yearly_counts_long,
+    pair_jobs.overlay_threshold_sweep,
     pair_jobs.verify_estimate_monthly,
     pair_jobs.estimate_holdout_check,
     pair_jobs.offset_break_check,
@@ -113,17 +133,38 @@ def heat_series(hourly: DataFrame, history: str, subject: str, strict: bool = Fa
     ])
 
 
+def heat_values(wh: StationWarehouse) -> DataFrame:
+    """The yearly heat figures of all observed and all combined histories of ``wh``."""
+    observed = heat_series(wh.hourly(), "observed", "station")
+    return observed.unionByName(heat_series(wh.overlay(), "combined", "pair_id", strict=True))
+
+
 def published_heat_series(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every yearly heat figure behind the published charts with its trend line, as one stored table."""
     wh = warehouse_for(spark, source_dir)
+    return wh.publish("published_heat_series", lambda: trend_smooth(heat_values(wh), SERIES_KEYS, "year", "value"))
+
+
+def published_trend_bands(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every published figure with its trend line and the 95 % confidence band around that line."""
+    return trend_bands(published_heat_series(spark, source_dir), SERIES_KEYS, "year", "value")
+
+
+def published_figures_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every yearly heat figure as it stood on the day of publication, beside today's.
+
+    The earlier figures come from the same jobs over the reports received by then.
+    """
+    wh = warehouse_for(spark, source_dir)
+    day = PUBLISHED_AT.strftime("%Y-%m-%d")
+    then = StationWarehouse(spark, source_dir, wh.path(f"as-of-{day}"), kept_dir=f"{wh.kept_dir}/as-of-{day}", received_before=PUBLISHED_AT)
+    keys = [*SERIES_KEYS, "year"]
+    earlier = heat_values(then).select(*keys, F.col("value").alias("published_value"))
+    current = published_heat_series(spark, source_dir).select(*keys, F.col("value").alias("current_value"))
+    return earlier.join(current, keys, "full").select(*keys, "published_value", "current_value")
 
-    def build() -> DataFrame:
-        series = heat_series(wh.hourly(), "observed", "station").unionByName(
-            heat_series(wh.overlay(), "combined", "pair_id", strict=True)
-        )
-        return trend_smooth(series, ["series", "history", "subject"], "year", "value")
 
-    return wh.publish("published_heat_series", build)
+PUBLISHED = [published_heat_series, published_trend_bands, published_figures_as_of]
 
 
 def full_history_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -134,7 +175,7 @@ def full_history_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
         return wh.publish(job.__name__, lambda: job(spark, source_dir)).count()
 
     counts = [(job.__name__, job(spark, source_dir).count()) for job in TABLES]
-    counts.append((published_heat_series.__name__, published_heat_series(spark, source_dir).count()))
+    counts += [(job.__name__, job(spark, source_dir).count()) for job in PUBLISHED]
     with ThreadPoolExecutor(REPORTS_AT_ONCE) as pool:
         counts += zip([job.__name__ for job in REPORTS], pool.map(stored_report, REPORTS))
     rows = [(step, name, n) for step, (name, n) in enumerate(counts, start=1)]

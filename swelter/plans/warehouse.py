@@ -19,6 +19,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import threading
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -108,12 +109,11 @@ class StationWarehouse:
         # The schema is known, so a table without any row reads back too.
         return self.spark.read.schema(self._schemas[name]).parquet(self.path(name))
 
-    def build_once(self, name: str, build: Callable[[], None]) -> None:
-        """Run ``build`` for table ``name`` unless it has succeeded before; after a failure it runs again."""
-        with self._lock:
-            if name not in self._built:
-                build()
-                self._built.add(name)
+    def store(self, rows: DataFrame) -> DataFrame:
+        """``rows`` written to a new folder and read back, which cuts their lineage."""
+        path = self.path(f"steps/{uuid.uuid4().hex}")
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
     def publish(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Store ``build()`` as report ``name``, replacing the one of earlier inputs, and read it back.

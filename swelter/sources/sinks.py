@@ -11,7 +11,8 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.errors import UnsupportedOperationException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -59,31 +60,54 @@ def write_extract(df: DataFrame, path: str, order_by: Sequence[str] = ()) -> Non
     """Write ``df`` as one delimited text file with a header in folder ``path``, in key order.
 
     Rows are range-partitioned on ``order_by`` and each task writes the text of
-    one contiguous key range. Their bytes are then copied one after the other
-    into a single file, so no Spark task handles the whole extract.
+    one contiguous key range. The storage system then joins them behind the header; where
+    it can't, their bytes are copied one after the other into a single file.
     """
     spark = df.sparkSession
     out = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by) if order_by else df
     parts = f"{path}/_parts-{uuid.uuid4().hex}"
     out.write.option("header", False).csv(parts)
     hadoop, conf = spark._jvm.org.apache.hadoop, spark._jsc.hadoopConfiguration()
-    folder = hadoop.fs.Path(parts)
+    folder, target = hadoop.fs.Path(parts), hadoop.fs.Path(f"{path}/part-all.csv")
     files = folder.getFileSystem(conf)
-    whole = files.create(hadoop.fs.Path(f"{path}/part-all.csv"), True)
-    whole.write(bytearray(",".join(df.columns) + "\n", "utf-8"))
-    for name in sorted(s.getPath().getName() for s in files.listStatus(folder)):
-        if name.startswith("part-"):
-            part = files.open(hadoop.fs.Path(folder, name))
+    header = bytearray(",".join(df.columns) + "\n", "utf-8")
+    found = [s.getPath() for s in files.listStatus(folder) if s.getPath().getName().startswith("part-") and s.getLen()]
+    found.sort(key=lambda p: p.getName())
+
+    def begun():
+        whole = files.create(target, True)
+        whole.write(header)
+        return whole
+
+    begun().close()
+    if found and not joined_in_place(spark, files, target, found):
+        whole = begun()
+        for name in found:
+            part = files.open(name)
             hadoop.io.IOUtils.copyBytes(part, whole, conf, False)
             part.close()
-    whole.close()
+        whole.close()
     files.delete(folder, True)
 
 
+def joined_in_place(spark: SparkSession, files, target, parts: list) -> bool:
+    """Append the files ``parts`` to ``target`` where the storage system can do so without moving a byte."""
+    listed = spark.sparkContext._gateway.new_array(spark._jvm.org.apache.hadoop.fs.Path, len(parts))
+    for i, part in enumerate(parts):
+        listed[i] = part
+    try:
+        files.concat(target, listed)
+    except UnsupportedOperationException:
+        return False
+    return True
+
+
 def write_extract_per_key(df: DataFrame, path: str, key: str, order_by: Sequence[str]) -> None:
     """Write one delimited text file with a header for each value of ``key``, rows in ``order_by``.
 
     Files lie in one folder per value, named by the column ``file_<key>``.
     """
-    out = df.withColumn(f"file_{key}", F.col(key)).repartition(key).sortWithinPartitions(key, *order_by)
+    out = df.withColumn(f"file_{key}", F.col(key)).repartition(key)
+    # Writing by folder needs rows in the order of folders, and keeps this one because it begins so.
+    out = out.sortWithinPartitions(f"file_{key}", *order_by)
     out.write.mode("overwrite").partitionBy(f"file_{key}").option("header", True).csv(path)

@@ -58,3 +58,38 @@ def frame_diff(
             i = int(np.argmax(~same))
             return f"{c}: {n_bad} rows differ, e.g. {got.iloc[i].to_dict()} vs {want.iloc[i].to_dict()}"
     return None
+
+
+def loess_fit(x: np.ndarray, y: np.ndarray, span: float = 0.75) -> np.ndarray:
+    """Fitted values at every x (NaN where undefined); plain numpy, any order."""
+    x = np.asarray(x, dtype=float)
+    y = np.asarray(y, dtype=float)
+    n = len(x)
+    out = np.full(n, np.nan)
+    if n == 0:
+        return out
+    q = max(1, int(np.floor(span * n)))
+    for i in range(n):
+        d = np.abs(x - x[i])
+        h = np.sort(d)[q - 1]
+        if h <= 0:
+            continue
+        u = d / h
+        w = np.where(u < 1.0, (1.0 - u**3) ** 3, 0.0)
+        pos = w > 0
+        if pos.sum() < 3:
+            continue
+        dx = x[pos] - x[i]
+        ww = w[pos]
+        design = np.column_stack([np.ones_like(dx), dx, dx * dx])
+        gram = design.T @ (design * ww[:, None])
+        rhs = design.T @ (ww * y[pos])
+        try:
+            cond = np.linalg.cond(gram)
+            if not np.isfinite(cond) or cond > 1e12:
+                continue
+            coef = np.linalg.solve(gram, rhs)
+        except np.linalg.LinAlgError:
+            continue
+        out[i] = coef[0]
+    return out

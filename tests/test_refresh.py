@@ -7,8 +7,8 @@ import datetime as dt
 import numpy as np
 import pytest
 
+from frames import loess_fit
 from swelter.operators import checks
-from swelter.operators.trend import loess_fit
 from swelter.plans import heat_jobs, pair_jobs, refresh
 from swelter.plans.warehouse import warehouse_for
 
@@ -39,7 +39,7 @@ def test_published_series_equal_their_reports_and_carry_trend_lines(spark, small
 
 def test_refresh_stores_every_report(spark, small_dir):
     steps = refresh.full_history_refresh(spark, small_dir).collect()
-    assert [r["step"] for r in steps] == list(range(1, len(refresh.TABLES) + len(refresh.REPORTS) + 2))
+    assert [r["step"] for r in steps] == list(range(1, len(refresh.TABLES) + len(refresh.PUBLISHED) + len(refresh.REPORTS) + 1))
     folder = warehouse_for(spark, small_dir).reports_dir
     rows = {r["job"]: r["n_rows"] for r in steps}
     for job in refresh.REPORTS:
