@@ -34,6 +34,45 @@ def _unpivot_counts(df: DataFrame, ids: Keys, thresholds: Sequence[int], name: s
     return stacked.where(F.col(name) > 0).select(*ids, F.col("threshold").cast("int"), F.col(name).cast("bigint"))
 
 
+def daily_heat(hourly: DataFrame) -> DataFrame:
+    """Per (station, date): ``min_hi, max_hi, n_hours, year`` and, for each threshold k, the hours at or above it.
+
+    ``hours_<k>`` has one bit per hour of the day. The day and hour reports of observed
+    stations read this table, which has a 24th of the hourly table's rows.
+    """
+    bit = F.call_function("shiftleft", F.lit(1), F.col("hour"))
+    hours = [F.coalesce(F.bit_or(F.when(F.col("hi") >= k, bit)), F.lit(0)).alias(f"hours_{k}") for k in DAY_THRESHOLDS]
+    days = hourly.groupBy("station", "date").agg(
+        F.min("hi").alias("min_hi"), F.max("hi").alias("max_hi"), F.count(F.lit(1)).alias("n_hours"), *hours
+    )
+    return days.withColumn("year", F.year("date"))
+
+
+def with_peak(daily: DataFrame) -> DataFrame:
+    """Days of ``daily_heat`` as one hour each, the hottest: enough for questions about a day's peak."""
+    return daily.withColumn("hi", F.col("max_hi"))
+
+
+def with_low(daily: DataFrame) -> DataFrame:
+    """Days of ``daily_heat`` as one hour each, the coolest: enough for questions about a day's minimum."""
+    return daily.withColumn("hi", F.col("min_hi"))
+
+
+def hours_from_days(daily: DataFrame, thresholds: Sequence[int] = DAY_THRESHOLDS, by_month: bool = False) -> DataFrame:
+    """``exceedance_hours`` of observed stations, added up from ``daily_heat``."""
+    grain = ["station", "year", "month"] if by_month else ["station", "year"]
+    counts = daily.withColumn("month", F.month("date")).groupBy(*grain).agg(
+        *[F.sum(F.bit_count(f"hours_{k}")).alias(f"c_{k}") for k in thresholds]
+    )
+    return _unpivot_counts(counts, grain, thresholds, "hours")
+
+
+def hot_days_from_days(daily: DataFrame, threshold: int = HOT) -> DataFrame:
+    """``hot_days`` of observed stations, read from ``daily_heat``."""
+    hours = F.bit_count(f"hours_{threshold}").cast("bigint").alias("hours_at_or_above")
+    return daily.where(F.col("max_hi") >= threshold).select("station", "date", "max_hi", hours)
+
+
 def daily_extremes(hourly: DataFrame, keys: Keys = ("station",), strict: bool = False) -> DataFrame:
     """Per (keys, date): ``year, min_hi, max_hi, n_hours``.
 

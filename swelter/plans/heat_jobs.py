@@ -33,40 +33,44 @@ def _hourly(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse_for(spark, source_dir).hourly()
 
 
+def _daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return warehouse_for(spark, source_dir).daily()
+
+
 def exceedance_days(spark: SparkSession, source_dir: str) -> DataFrame:
     """Days per station and year with an hourly heat index of at least 80, 90, 100, 103, 105."""
-    return extremes.exceedance_days(_hourly(spark, source_dir))
+    return extremes.exceedance_days(extremes.with_peak(_daily(spark, source_dir)))
 
 
 def exceedance_days_year_range(spark: SparkSession, source_dir: str) -> DataFrame:
     """Days per station and year with heat index >= 100, for 1980 < year < 2013.
 
-    The year bound is on the hourly table's partition column, so only the
+    The year bound is on the daily table's partition column, so only the
     folders of those years are read.
     """
     lo, hi = YEAR_RANGE
-    hourly = _hourly(spark, source_dir).where((F.col("year") > lo) & (F.col("year") < hi))
-    return extremes.exceedance_days(hourly, (100,)).select("station", "year", "days")
+    daily = _daily(spark, source_dir).where((F.col("year") > lo) & (F.col("year") < hi))
+    return extremes.exceedance_days(extremes.with_peak(daily), (100,)).select("station", "year", "days")
 
 
 def exceedance_hours(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hours per station and year at or above each threshold."""
-    return extremes.exceedance_hours(_hourly(spark, source_dir))
+    return extremes.hours_from_days(_daily(spark, source_dir))
 
 
 def exceedance_hours_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hours per station, year and month at or above 90, 103 and 105."""
-    return extremes.exceedance_hours(_hourly(spark, source_dir), extremes.HOUR_MONTH_THRESHOLDS, by_month=True)
+    return extremes.hours_from_days(_daily(spark, source_dir), extremes.HOUR_MONTH_THRESHOLDS, by_month=True)
 
 
 def mean_exceedance_days(spark: SparkSession, source_dir: str) -> DataFrame:
     """Average days per year at or above each threshold, over years with such days."""
-    return extremes.mean_exceedance_days(extremes.exceedance_days(_hourly(spark, source_dir)))
+    return extremes.mean_exceedance_days(exceedance_days(spark, source_dir))
 
 
 def all_day_above(spark: SparkSession, source_dir: str) -> DataFrame:
     """Days per station and year whose heat index never fell below 80."""
-    return extremes.all_day_above(_hourly(spark, source_dir))
+    return extremes.all_day_above(extremes.with_low(_daily(spark, source_dir)))
 
 
 def month_mean_trend(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -76,27 +80,27 @@ def month_mean_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def hot_days(spark: SparkSession, source_dir: str) -> DataFrame:
     """Station-days reaching heat index 90: peak and hours at or above 90."""
-    return extremes.hot_days(_hourly(spark, source_dir))
+    return extremes.hot_days_from_days(_daily(spark, source_dir))
 
 
 def hot_day_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Runs of consecutive calendar days reaching heat index 90, per station."""
-    return extremes.day_streaks(extremes.hot_days(_hourly(spark, source_dir)))
+    return extremes.day_streaks(hot_days(spark, source_dir))
 
 
 def daily_heat_extremes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily minimum and maximum hourly heat index per station."""
-    return extremes.daily_extremes(_hourly(spark, source_dir))
+    return _daily(spark, source_dir).select("station", "date", "year", "min_hi", "max_hi", "n_hours")
 
 
 def heat_record_days(spark: SparkSession, source_dir: str) -> DataFrame:
     """Days that set a new heat-index record for their calendar day at a station."""
-    return checks.record_days(_hourly(spark, source_dir))
+    return checks.record_days(extremes.with_peak(_daily(spark, source_dir)))
 
 
 def station_heat_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
     """Top 20 stations by average days per year with heat index >= 90."""
-    days = extremes.exceedance_days(_hourly(spark, source_dir), (extremes.HOT,))
+    days = extremes.exceedance_days(extremes.with_peak(_daily(spark, source_dir)), (extremes.HOT,))
     return extremes.top_stations(extremes.mean_exceedance_days(days))
 
 
@@ -105,7 +109,7 @@ def network_hot_days_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = warehouse_for(spark, source_dir)
     stations = wh.stations().select("station", "network")
     stations = broadcast_if_bounded(stations, row_bound(stations))
-    return extremes.network_hot_days(wh.hourly(), stations)
+    return extremes.network_hot_days(extremes.with_peak(wh.daily()), stations)
 
 
 def heat_index_threshold_sweep(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -114,7 +118,7 @@ def heat_index_threshold_sweep(spark: SparkSession, source_dir: str) -> DataFram
     The data behind a threshold-versus-days curve, from one pass over the
     daily maxima; zero counts are kept so every curve is complete.
     """
-    return extremes.threshold_sweep(_hourly(spark, source_dir), *SWEEP_RANGE)
+    return extremes.threshold_sweep(extremes.with_peak(_daily(spark, source_dir)), *SWEEP_RANGE)
 
 
 def local_time_day_extremes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -191,12 +195,12 @@ def neighbour_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
 def regional_heat_waves(spark: SparkSession, source_dir: str) -> DataFrame:
     """Heat waves that struck whole regions: when they began and ended, how many stations they reached, how hot it got."""
     wh = warehouse_for(spark, source_dir)
-    return heat_waves.regional_heat_waves(extremes.daily_extremes(wh.hourly()), wh.stations(), wh.store)
+    return heat_waves.regional_heat_waves(wh.daily(), wh.stations(), wh.store)
 
 
 def trend_smooth(spark: SparkSession, source_dir: str) -> DataFrame:
     """Loess trend through each station's yearly days at or above each threshold."""
-    days = extremes.exceedance_days(_hourly(spark, source_dir))
+    days = exceedance_days(spark, source_dir)
     return smooth(days, ["station", "threshold"], "year", "days")
 
 
@@ -209,4 +213,4 @@ def recent_hot_stretches(spark: SparkSession, source_dir: str) -> DataFrame:
     longest run, years covered, and runs per year; a period without runs
     has zero counts.
     """
-    return extremes.stretch_frequency(_hourly(spark, source_dir), RECENT_YEARS)
+    return extremes.stretch_frequency(extremes.with_low(_daily(spark, source_dir)), RECENT_YEARS)

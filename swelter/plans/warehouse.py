@@ -190,6 +190,10 @@ class StationWarehouse:
         """
         return self.tables.read("hourly", self.state()).select(*hourly_ops.HOURLY_COLUMNS)
 
+    def daily(self) -> DataFrame:
+        """Heat extremes of each station-day and its hours at or above each threshold, kept like the hourly table."""
+        return self.tables.read("daily", self.state())
+
     # -- derived tables -----------------------------------------------------
     def paired(self) -> DataFrame:
         """Target and source hourly rows of each pair in its training period."""

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from swelter.operators.extremes import daily_heat
 from swelter.operators.hourly import HOURLY_COLUMNS, clean_hourly_from_deduped, readings_by_day
 from swelter.operators.joins import broadcast_if_bounded, row_bound
 from swelter.operators.readings import READING_COLUMNS, keep_first
@@ -28,7 +29,7 @@ from swelter.sources.day_tables import MOST_PARTS, DayTables
 FILE_READINGS = T.StructType([*schemas.READINGS.fields, T.StructField("date", T.DateType()), T.StructField("file_key", T.LongType()), T.StructField("year", T.IntegerType())])
 DEDUPED = T.StructType([f for f in schemas.READINGS.fields if f.name in ("station", "valid", "temp_f", "dew_f", "source")] + FILE_READINGS.fields[-3:-2] + FILE_READINGS.fields[-1:])
 RECORD = "source string, path string, file_key long"
-TABLES = {"readings": FILE_READINGS, "deduped": DEDUPED, "hourly": schemas.HOURLY}
+TABLES = {"readings": FILE_READINGS, "deduped": DEDUPED, "hourly": schemas.HOURLY, "daily": schemas.DAILY}
 ORDERS = {"deduped": ("station", "valid"), "hourly": ("station", "date", "hour")}
 
 
@@ -79,7 +80,7 @@ def stored_readings(tables: DayTables, state: dict | None = None) -> DataFrame:
 
 
 def take_in(tables: DayTables, sources: list[StationFiles]) -> bool:
-    """Bring readings, deduplicated readings and the hourly table up to the files at hand; tells if anything changed."""
+    """Bring readings, deduplicated readings, hourly and daily tables up to the files at hand; tells if anything changed."""
     spark, state = tables.spark, tables.state()
     record_path = f"{tables.root}/records/{uuid.uuid4().hex}"
     files_at_hand(spark, sources).write.parquet(record_path)
@@ -118,10 +119,13 @@ def take_in(tables: DayTables, sources: list[StationFiles]) -> bool:
         readings = touched.of(readings)
     deduped = keep_first(readings_by_day(readings), extra_keys=("date",)).withColumn("year", F.year("date"))
     tables.change(state, "deduped", deduped.select(*DEDUPED.names), touched)
-    current = tables.read("deduped", state)
-    if touched:
-        current = touched.of(current)
-    tables.change(state, "hourly", clean_hourly_from_deduped(current).select(*HOURLY_COLUMNS), touched)
+
+    def changed(name: str) -> DataFrame:
+        rows = tables.read(name, state)
+        return touched.of(rows) if touched else rows
+
+    tables.change(state, "hourly", clean_hourly_from_deduped(changed("deduped")).select(*HOURLY_COLUMNS), touched)
+    tables.change(state, "daily", daily_heat(changed("hourly")).select(*schemas.DAILY.names), touched)
     tables.publish(state)
     return True
 

@@ -94,3 +94,16 @@ HOURLY = T.StructType(
         T.StructField("n_obs", T.LongType()),
     ]
 )
+
+# Per station and day: extremes, and the hours at or above each threshold as one bit per hour.
+DAILY = T.StructType(
+    [
+        T.StructField("station", T.StringType()),
+        T.StructField("date", T.DateType()),
+        T.StructField("min_hi", T.DoubleType()),
+        T.StructField("max_hi", T.DoubleType()),
+        T.StructField("n_hours", T.LongType()),
+        *[T.StructField(f"hours_{k}", T.IntegerType()) for k in (80, 90, 100, 103, 105)],
+        T.StructField("year", T.IntegerType()),
+    ]
+)
