@@ -64,6 +64,33 @@ def exact_avg(c: str | Column) -> Column:
     )
 
 
+# What exact means are made of, and how the parts of several groups are put together.
+EXACT_PARTS = {"units": F.sum, "sum": F.sum, "low": F.min, "high": F.max}
+
+
+def exact_parts(name: str, c: str | Column) -> list[Column]:
+    """Aggregates ``<name>_units, _sum, _low, _high`` of a group, from which ``exact_mean`` gives its ``exact_avg``."""
+    x = _col(c)
+    values = {"units": exact_units(x), "sum": x, "low": x, "high": x}
+    made = {part: put_together(values[part]) for part, put_together in EXACT_PARTS.items()}
+    return [(c.cast("decimal(38,0)") if part == "units" else c).alias(f"{name}_{part}") for part, c in made.items()]
+
+
+def joined_parts(name: str) -> list[Column]:
+    """Aggregates that put the stored parts of several groups together."""
+    return [put_together(f"{name}_{part}").alias(f"{name}_{part}") for part, put_together in EXACT_PARTS.items()]
+
+
+def exact_mean(name: str, n: str = "n") -> Column:
+    """The mean that ``exact_avg`` gives, from the parts of a group without nulls and its row count ``n``."""
+    low, high = F.col(f"{name}_low"), F.col(f"{name}_high")
+    return (
+        F.when(low == high, low)
+        .when(~(F.greatest(F.abs(low), F.abs(high)) < EXACT_LIMIT), F.col(f"{name}_sum") / F.col(n))
+        .otherwise(F.col(f"{name}_units").cast("double") / F.col(n) / EXACT_UNITS)
+    )
+
+
 def strict_min(c: str | Column) -> Column:
     return F.when(all_present(c), F.min(_col(c)))
 

@@ -27,7 +27,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from swelter.functions.aggregates import exact_avg, strict_avg
+from swelter.functions.aggregates import exact_mean, exact_parts, joined_parts, strict_avg
 from swelter.functions.thermo import heat_index, relative_humidity
 from swelter.operators.joins import broadcast_if_bounded
 
@@ -80,29 +80,38 @@ def paired_diff(paired: DataFrame) -> DataFrame:
     )
 
 
-def diurnal_bias(diff: DataFrame) -> DataFrame:
+def offset_cells(diff: DataFrame) -> DataFrame:
+    """Sums behind the offsets: one row per (pair_id, month of a year, hour), with ``date`` its first day.
+
+    Cells add up, so offsets over any set of years come from this table, and new
+    hours change only the cells they fall in.
+    """
+    parts = [part for m in MEASURES for part in exact_parts(m, f"{m}_diff")]
+    return diff.groupBy("pair_id", F.trunc("date", "month").alias("date"), "hour").agg(F.count(F.lit(1)).alias("n"), *parts)
+
+
+def bias_from_cells(cells: DataFrame) -> DataFrame:
     """Mean difference per (pair_id, month, hour); cells without pairs are absent."""
-    return diff.groupBy("pair_id", "month", "hour").agg(
-        *[exact_avg(f"{m}_diff").alias(f"{m}_diff") for m in MEASURES],
-        F.count(F.lit(1)).alias("n_hours"),
-    )
+    parts = [part for m in MEASURES for part in joined_parts(m)]
+    joined = cells.groupBy("pair_id", F.month("date").alias("month"), "hour").agg(F.sum("n").alias("n"), *parts)
+    return joined.select("pair_id", "month", "hour", *[exact_mean(m).alias(f"{m}_diff") for m in MEASURES], F.col("n").alias("n_hours"))
+
+
+def diurnal_bias(diff: DataFrame) -> DataFrame:
+    """Mean difference per (pair_id, month, hour) of hourly differences."""
+    return bias_from_cells(offset_cells(diff))
 
 
-def offset_stability(diff: DataFrame, measures: tuple[str, ...] = ("temp", "dew")) -> DataFrame:
+def offset_stability(cells: DataFrame, measures: tuple[str, ...] = ("temp", "dew")) -> DataFrame:
     """How much the month-by-hour offset moves from one training year to the next.
 
-    Offsets are first learned per (pair_id, year, month, hour), as
-    ``diurnal_bias`` does over the whole period, then summarised per
+    ``cells`` hold the offsets of each year, which are summarised per
     (pair_id, month, hour): ``n_years``, the mean, sample standard deviation
     (NULL for one year), least and greatest yearly offset of each measure,
     and ``n_hours`` behind them. A large spread next to a small mean says one
-    fixed offset is a poor stand-in. Both aggregations are keyed by pair and
-    cell, so the yearly table has at most 288 rows per pair and year.
+    fixed offset is a poor stand-in.
     """
-    yearly = diff.groupBy("pair_id", F.year("date").alias("year"), "month", "hour").agg(
-        *[F.avg(f"{m}_diff").alias(m) for m in measures],
-        F.count(F.lit(1)).alias("n_hours"),
-    )
+    yearly = cells.select("pair_id", F.month("date").alias("month"), "hour", "n", *[exact_mean(m).alias(m) for m in measures])
     stats = []
     for m in measures:
         stats += [
@@ -112,7 +121,7 @@ def offset_stability(diff: DataFrame, measures: tuple[str, ...] = ("temp", "dew"
             F.max(m).alias(f"{m}_max"),
         ]
     return yearly.groupBy("pair_id", "month", "hour").agg(
-        F.count(F.lit(1)).alias("n_years"), *stats, F.sum("n_hours").cast("bigint").alias("n_hours")
+        F.count(F.lit(1)).alias("n_years"), *stats, F.sum("n").cast("bigint").alias("n_hours")
     )
 
 

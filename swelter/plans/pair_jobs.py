@@ -43,7 +43,7 @@ def diurnal_bias(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def offset_stability(spark: SparkSession, source_dir: str) -> DataFrame:
     """Spread of the yearly month-by-hour temperature and dew-point offsets of every pair."""
-    return station_ops.offset_stability(station_ops.paired_diff(warehouse_for(spark, source_dir).paired()))
+    return station_ops.offset_stability(warehouse_for(spark, source_dir).offset_cells())
 
 
 def estimate_station_history(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -88,7 +88,8 @@ def estimate_residual_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def estimate_holdout_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Errors and hot days of the estimate in each year, learned from the pair's other years."""
-    return checks.holdout_check(warehouse_for(spark, source_dir).paired())
+    wh = warehouse_for(spark, source_dir)
+    return checks.holdout_check(wh.paired(), wh.offset_cells())
 
 
 def offset_break_check(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -24,8 +24,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, DecimalType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
+from swelter.functions.aggregates import EXACT_PARTS
 from swelter.operators import hourly as hourly_ops
 from swelter.operators import readings as readings_ops
 from swelter.operators import stations as station_ops
@@ -36,6 +37,15 @@ from swelter.sources.intake import DEDUPED, StationFiles, intake_tables, stored_
 from swelter.sources.readers import input_version, read_raw, table_path
 from swelter.sources.sinks import write_table
 
+# Sums of a pair's hourly differences; ``station`` is the pair's id and ``date`` the first day of a month.
+OFFSETS = StructType(
+    [
+        *[StructField(name, kind) for name, kind in (("station", StringType()), ("date", DateType()), ("pair_id", LongType()), ("hour", IntegerType()), ("n", LongType()))],
+        *[StructField(f"{m}_{part}", DecimalType(38, 0) if part == "units" else DoubleType()) for m in station_ops.MEASURES for part in EXACT_PARTS],
+        StructField("year", IntegerType()),
+    ]
+)
+
 
 class StationWarehouse:
     """Derived tables of the raw tables under ``source_dir``.
@@ -60,7 +70,7 @@ class StationWarehouse:
         self.reports_dir = (reports_dir or f"{self.out_dir}/reports").rstrip("/")
         self.kept_dir = (kept_dir or f"{self.out_dir}/kept").rstrip("/")
         self.received_before = received_before
-        self.tables = intake_tables(spark, f"{self.kept_dir}/tables", {"merged": DEDUPED, "refreshed": schemas.HOURLY})
+        self.tables = intake_tables(spark, f"{self.kept_dir}/tables", {"merged": DEDUPED, "refreshed": schemas.HOURLY, "offsets": OFFSETS})
         self._state: dict | None = None
         self._built: set[str] = set()
         self._schemas: dict[str, StructType] = {}
@@ -199,11 +209,37 @@ class StationWarehouse:
         """Target and source hourly rows of each pair in its training period."""
         return station_ops.paired_rows(self.hourly(), self.pairs(), self.n_pairs())
 
+    def offset_cells(self) -> DataFrame:
+        """Sums of each pair's hourly differences by month and hour, kept from run to run.
+
+        When only some station-days of the hourly table have changed, only the months
+        of pairs that they belong to are added up again.
+        """
+        hourly = self.state()["tables"]["hourly"]
+        pairs = input_version(self.spark, self.source_dir, ("station_pairs",))
+
+        def change(state: dict) -> None:
+            before = state["notes"].get("offsets") or [None, []]
+            known = len(before[1])
+            days = None
+            if before[0] == pairs and known and hourly[:known] == before[1]:
+                changed = self.tables.read_days(hourly[known:])
+                members = self.pairs().select(F.col("pair_id").cast("string").alias("pair"), F.explode(F.array("target_station", "source_station")).alias("station"))
+                days = self.tables.write_days(changed.join(members, "station").select(F.col("pair").alias("station"), F.trunc("date", "month").alias("date")))
+            rows = self.hourly() if days is None else self.hourly().where(F.col("year").isin([y for y in days.years if y is not None]))
+            diff = station_ops.paired_diff(station_ops.paired_rows(rows, self.pairs(), self.n_pairs()))
+            name, month = F.col("pair_id").cast("string").alias("station"), F.trunc("date", "month")
+            if days is not None:
+                wanted = days.rows.select(F.col("station").cast("bigint").alias("pair_id"), F.col("date").alias("__month"))
+                diff = diff.withColumn("__month", month).join(wanted, ["pair_id", "__month"], "left_semi")
+            cells = station_ops.offset_cells(diff).select("*", name, F.year("date").alias("year"))
+            self.tables.change(state, "offsets", cells.select(*OFFSETS.names), days)
+
+        return self.tables.read("offsets", self.change_tables("offsets", [pairs, hourly], change))
+
     def bias(self) -> DataFrame:
         """Month-by-hour offsets of every pair (at most 288 rows per pair)."""
-        return self.materialize(
-            "bias", lambda: station_ops.diurnal_bias(station_ops.paired_diff(self.paired()))
-        )
+        return self.materialize("bias", lambda: station_ops.bias_from_cells(self.offset_cells()))
 
     def estimate(self, rebuild: bool = False) -> DataFrame:
         """Each pair's estimated target history, clustered by pair and date."""

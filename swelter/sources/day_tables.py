@@ -114,7 +114,8 @@ class DayTables:
         years = stored.groupBy(F.year("date").alias("year")).count().collect()  # one row per calendar year
         return StationDays(part, stored, [r["year"] for r in years], sum(r["count"] for r in years))
 
-    def _read_days(self, listed: list[dict]) -> DataFrame:
+    def read_days(self, listed: list[dict]) -> DataFrame:
+        """The station-days that the parts ``listed`` (none of them a table's first) replace."""
         folders = [f"{self.root}/days/part={p['days']}" for p in listed]
         return self.spark.read.schema("station string, date date").parquet(*folders)
 
@@ -179,7 +180,7 @@ class DayTables:
         rows = self._current(name, listed).where(F.col("part").isin(later)).drop("part")
         merged = {"part": self.write_part(rows, self.orders.get(name, ("station", "date")))}
         if first:
-            days = self.write_days(self._read_days(listed[first:]))
+            days = self.write_days(self.read_days(listed[first:]))
             merged |= {"days": days.part, "count": days.count}
         return [*listed[:first], merged]
 
@@ -187,7 +188,7 @@ class DayTables:
         """The station-days in which table ``name`` may differ from the table ``base`` that it started from; None for all."""
         shared = {p["part"] for p in state["tables"].get(base, [])}
         own = [p for p in state["tables"].get(name, []) if p["part"] not in shared]
-        return None if any("days" not in p for p in own) else self._read_days(own)
+        return None if any("days" not in p for p in own) else self.read_days(own)
 
     def unlisted_parts(self) -> list[str]:
         """Folders of parts that the newest list doesn't name, for their owner to delete once nobody reads them."""

@@ -175,3 +175,20 @@ def test_received_before_hides_later_reports(spark, small_dir):
     wh = StationWarehouse(spark, small_dir, new_folder(), received_before=cutoff)
     assert frame_diff(wh.hourly().toPandas(), expected.toPandas()) is None
     assert wh.readings().where(f"source = '{FEED}'").count() == feed.count()
+
+
+def test_new_hours_change_only_their_own_offsets(spark, small_dir):
+    folder = new_folder() + "/tables"
+    copied(spark, small_dir, folder)
+    old = warehouse_for(spark, folder)
+    before = old.offset_cells().count()
+    target, source = old.pairs().where("target_station <> source_station").select("target_station", "source_station").first()
+    at = [dt.datetime(1951, 3, 7, h, 30) for h in (4, 5)]
+    reports = [(s, t, temp, "40", None, None, t) for t in at for s, temp in ((target, "62.5"), (source, "60"))]
+    spark.createDataFrame(reports, schemas.OBSERVATIONS).write.mode("append").parquet(f"{folder}/observations.parquet")
+    now = warehouse_for(spark, folder)
+    cells, state = now.offset_cells(), now.state()
+    newest = now.tables.read_parts("offsets", [state["tables"]["offsets"][-1]["part"]])
+    assert len(state["tables"]["offsets"]) == 2 and newest.count() < before / 10
+    fresh = StationWarehouse(spark, folder, new_folder())
+    assert frame_diff(cells.toPandas(), fresh.offset_cells().toPandas()) is None

@@ -137,7 +137,7 @@ def test_offset_stability_summarises_yearly_offsets(spark):
         ],
     )
     p = pairs(spark, [(1, "T", "S", None, None, dt.datetime(2020, 1, 1))])
-    out = {(r.month, r.hour): r for r in S.offset_stability(S.paired_diff(S.paired_rows(h, p, 1))).collect()}
+    out = {(r.month, r.hour): r for r in S.offset_stability(S.offset_cells(S.paired_diff(S.paired_rows(h, p, 1)))).collect()}
     july = out[(7, 12)]
     assert (july.n_years, july.n_hours, july.temp_min, july.temp_max) == (3, 4, 1.0, 3.0)
     assert abs(july.temp_mean - 7.0 / 3.0) < 1e-12
