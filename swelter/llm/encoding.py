@@ -12,6 +12,7 @@ import os
 import re
 from collections.abc import Iterable
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 
@@ -63,8 +64,13 @@ class WordEncoder:
         other = []
         for word in words:
             if self.plain(word):
-                spelled = "".join([self.letters[b] for b in (word.lower() if self.lower else word).encode()])
-                self.known[word] = np.array([t.id for t in self.model.tokenize(spelled)], dtype="<u4").tobytes()
+                spelled = word.lower() if self.lower else word
+                if spelled.isascii():  # such letters stand for themselves
+                    spelled = spelled.replace(" ", self.letters[32])
+                else:
+                    spelled = "".join([self.letters[b] for b in spelled.encode()])
+                ids = [t.id for t in self.model.tokenize(spelled)]
+                self.known[word] = pack(f"<{len(ids)}I", *ids)
             else:
                 other.append(word)
         self.known.update(zip(other, self._whole(other), strict=True))
@@ -75,13 +81,14 @@ class WordEncoder:
             return self._whole([text])[0]
         words = self.cut(text)
         known = self.known
-        new = {w for w in words if w not in known}
+        found = list(map(known.get, words))
+        new = {word for word, ids in zip(words, found, strict=True) if ids is None}
         if new:
             if len(known) > KEPT_WORDS:
                 known.clear()
-                new = set(words)
             self._learn(new)
-        return b"".join([known[w] for w in words])
+            found = [known[word] if ids is None else ids for word, ids in zip(words, found, strict=True)]
+        return b"".join(found)
 
 
 @lru_cache(maxsize=2)
