@@ -22,7 +22,7 @@ LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 # A run of such letters is a word of its own if one of these, or nothing, follows.
 BREAK = r"(?![^\s!-/:-@\[-`{-~])"
 # Characters that Python counts as space and tokenizers do not.
-ODD_SPACE = re.compile("[\x1c-\x1f]")
+ODD_SPACES = "\x1c\x1d\x1e\x1f"
 
 
 def byte_letters() -> list[str]:
@@ -77,17 +77,18 @@ class WordEncoder:
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text``, with no special tokens added; those spelled out in it have their own ids."""
-        if ODD_SPACE.search(text):
+        if any(space in text for space in ODD_SPACES):
             return self._whole([text])[0]
         words = self.cut(text)
         known = self.known
         found = list(map(known.get, words))
-        new = {word for word, ids in zip(words, found, strict=True) if ids is None}
-        if new:
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        if missing:
             if len(known) > KEPT_WORDS:
                 known.clear()
-            self._learn(new)
-            found = [known[word] if ids is None else ids for word, ids in zip(words, found, strict=True)]
+            self._learn({words[i] for i in missing})
+            for i in missing:
+                found[i] = known[words[i]]
         return b"".join(found)
 
 
