@@ -30,6 +30,8 @@ WINDOW = 10
 SAMPLE_STEP = 8
 # Benchmark text that is searched for in one pass over the documents.
 BLOCK_BYTES = 32 << 20
+# Benchmark windows that are searched for together; bounds a task's memory.
+WINDOWS_AT_ONCE = 200_000
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 # A-Z in lower case; all other ASCII characters but digits and letters become spaces.
 FOLD = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isdigit() or 97 <= b <= 122 else 32 for b in range(256))
@@ -71,12 +73,15 @@ class FMIndex:
         self.place = np.where((order % step == 0) | (self.last == 0), order, -1)
 
     def search(self, phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Row ranges of ``phrases``, one phrase of equal length per line."""
+        """Row ranges of ``phrases``, one phrase of equal length per line; a phrase leaves the search once its range is empty."""
         low = np.zeros(len(phrases), dtype=np.int64)
         high = np.full(len(phrases), len(self.last), dtype=np.int64)
-        for word in phrases.T[::-1]:
-            low = self.first_row[word] + self.tree.rank(word, low)
-            high = self.first_row[word] + self.tree.rank(word, high)
+        alive = np.arange(len(phrases))
+        for words in phrases.T[::-1]:
+            word = words[alive]
+            low[alive] = self.first_row[word] + self.tree.rank(word, low[alive])
+            high[alive] = self.first_row[word] + self.tree.rank(word, high[alive])
+            alive = alive[high[alive] > low[alive]]
         return low, high
 
     def locate(self, rows: np.ndarray) -> np.ndarray:
@@ -95,21 +100,34 @@ class FMIndex:
 
 
 class Phrases:
-    """The windows of benchmark items, as numbers, and the items that each belongs to."""
+    """Benchmark items as numbered words; their windows are cut where they are searched for."""
 
     def __init__(self, items: Iterable[tuple[str, bytes]], window: int):
         self.words: dict[bytes, int] = {}
-        owners: dict[tuple[int, ...], set[str]] = defaultdict(set)
+        self.items: list[str] = []
+        self.window = window
+        spoken = [np.zeros(0, dtype=np.int32)]
         for item, text in items:
             ids = [self.words.setdefault(w, len(self.words) + 1) for w in text.translate(FOLD).split()]
-            for start in range(max(1, len(ids) - window + 1) if ids else 0):
-                owners[tuple(ids[start : start + window])].add(item)
-        lengths = sorted({len(p) for p in owners})
-        self.shortest = min(lengths, default=0)
-        self.groups = []
-        for length in lengths:
-            chosen = [p for p in owners if len(p) == length]
-            self.groups.append((np.array(chosen, dtype=np.int64), [owners[p] for p in chosen]))
+            if ids:
+                self.items.append(item)
+                spoken.append(np.array(ids, dtype=np.int32))
+        self.counts = np.array([len(ids) for ids in spoken[1:]], dtype=np.int64)
+        self.numbers = np.concatenate(spoken)
+        self.shortest = int(min(self.counts.min(), window)) if self.items else 0
+
+    def windows(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Windows of equal length, one per line, with the position in ``items`` of the item that each is from."""
+        lengths = np.minimum(self.counts, self.window)
+        firsts = np.cumsum(self.counts) - self.counts
+        for length in np.unique(lengths):
+            chosen = np.flatnonzero(lengths == length)
+            sizes = self.counts[chosen] - length + 1
+            owners = np.repeat(chosen, sizes)
+            starts = np.repeat(firsts[chosen] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+            for at in range(0, len(starts), WINDOWS_AT_ONCE):
+                part = slice(at, at + WINDOWS_AT_ONCE)
+                yield self.numbers[starts[part, None] + np.arange(length)], owners[part]
 
 
 def search_shard(texts: list[bytes], phrases: Phrases) -> tuple[np.ndarray, np.ndarray, np.ndarray, dict[int, set[str]]]:
@@ -132,17 +150,22 @@ def search_shard(texts: list[bytes], phrases: Phrases) -> tuple[np.ndarray, np.n
     hit, items = np.zeros(len(symbols) + 1, dtype=np.int64), defaultdict(set)
     if len(kept):
         index = FMIndex(symbols[kept], len(phrases.words))
-        for chosen, owners in phrases.groups:
+        for chosen, owners in phrases.windows():
             low, high = index.search(chosen)
             found = np.flatnonzero(high > low)
-            sizes = (high - low)[found]
-            rows = np.repeat(low[found] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+            # Equal windows have the same rows; each is located once for all of its items.
+            firsts, one, kind = np.unique(low[found], return_index=True, return_inverse=True)
+            sizes = (high - low)[found[one]]
+            rows = np.repeat(firsts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
             places = kept[index.locate(rows)]
             np.add.at(hit, places, 1)
             np.add.at(hit, places + chosen.shape[1], -1)
-            pairs = np.unique(np.stack((np.searchsorted(starts, places, side="right") - 1, np.repeat(found, sizes))), axis=1)
+            named: list[set[str]] = [set() for _ in firsts]
+            for phrase, item in zip(kind.tolist(), owners[found].tolist(), strict=True):
+                named[phrase].add(phrases.items[item])
+            pairs = np.unique(np.stack((np.searchsorted(starts, places, side="right") - 1, np.repeat(np.arange(len(firsts)), sizes))), axis=1)
             for text, phrase in pairs.T.tolist():
-                items[text] |= owners[phrase]
+                items[text] |= named[phrase]
     return counts, starts, np.cumsum(hit)[: len(symbols)] > 0, items
 
 

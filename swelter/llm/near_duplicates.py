@@ -7,16 +7,19 @@ the outer branch only if it is more than split - radius. Fingerprints near a
 boundary go to the shards on both sides.
 
 Distances between whole 64-bit fingerprints crowd around 32, where such bounds
-prune little. So the fingerprint is cut into bands, with one tree over the
-distances inside each band: of two fingerprints that differ in ``max_bits``
-bits at most, some band differs in ``max_bits // bands`` bits at most, and its
-tree is searched with that small radius. Inside a shard, whole fingerprints are
-compared exactly, again only where their distances to a vantage point allow it.
+prune little. So the fingerprint is cut into more bands than ``max_bits``: two fingerprints
+that differ in ``max_bits`` bits at most are equal in all bands that are left over.
+Each choice of so many bands has a tree over the distances inside them. The more
+fingerprints there are, the more bands a tree takes, so that it can tell them apart
+and shards stay small. Inside a shard, whole fingerprints are compared exactly,
+again only where their distances to a vantage point allow it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -109,6 +112,22 @@ def bands_of(bands: int) -> list[int]:
     return [(1 << hi) - (1 << lo) for lo, hi in zip(cuts, cuts[1:], strict=False)]
 
 
+def tree_masks(rows: int, max_bits: int, shard_size: int) -> list[int]:
+    """The bits that each tree looks at.
+
+    Of ``max_bits + spare`` bands, ``max_bits`` differing bits leave ``spare`` equal.
+    More spare bands part more fingerprints but take more trees; the number with
+    the fewest comparisons for ``rows`` fingerprints is chosen.
+    """
+
+    def comparisons(spare: int) -> float:
+        told_apart = 1 << (64 // (max_bits + spare) * spare)
+        return comb(max_bits + spare, spare) * (shard_size + rows / told_apart)
+
+    spare = min(range(1, max(2, 65 - max_bits)), key=comparisons)
+    return [sum(chosen) for chosen in combinations(bands_of(max_bits + spare), spare)]
+
+
 def link_clusters(points: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct fingerprints with a neighbour within ``max_bits``, and the smallest of each one's cluster.
 
@@ -145,16 +164,17 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = MAX_BITS, bands: int
     """Links ``a``, ``b`` that connect all ``fingerprint`` values within ``max_bits`` of each other.
 
     Links form a star around each shard's clusters instead of all pairs. By default
-    there is one band more than ``max_bits``, so every tree is searched with radius 0
-    and each fingerprint goes to one shard per tree.
+    trees look at bands that near fingerprints have in common, so they are searched with
+    radius 0 and each fingerprint goes to one shard per tree. With a given number of
+    ``bands``, each has a tree, searched with the bits that may differ in it.
     """
-    bands = bands or max_bits + 1
     rows = distinct.count()
+    masks = bands_of(bands) if bands else tree_masks(rows, max_bits, shard_size)
     share = min(1.0, SAMPLE_FINGERPRINTS / max(rows, 1))
     drawn = distinct.sample(share, seed=11).limit(2 * SAMPLE_FINGERPRINTS).collect()
     sample = np.array([r["fingerprint"] for r in drawn], dtype=np.int64).view(np.uint64)
-    trees = [VantageTree(sample, mask, max(1, rows // shard_size)) for mask in bands_of(bands)]
-    radius = max_bits // bands
+    trees = [VantageTree(sample, mask, max(1, rows // shard_size)) for mask in masks]
+    radius = max_bits // bands if bands else 0
 
     def to_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -1,11 +1,12 @@
 from __future__ import annotations
 
+import pickle
 import random
 import re
 
 import numpy as np
 
-from swelter.llm.decontamination import FMIndex, find_passages
+from swelter.llm.decontamination import FMIndex, Phrases, find_passages
 from swelter.llm.suffixes import suffix_array
 from tests.llm.conftest import documents
 
@@ -63,6 +64,15 @@ def test_passages_equal_brute_force(spark, odd_documents):
             assert sum(len(words(text[s["start"] : s["end"]])) for s in r["spans"]) == r["n_hit"]
 
 
+def test_a_large_benchmark_takes_few_bytes_a_word():
+    rng = random.Random(6)
+    items = [(str(i), " ".join(f"w{rng.randrange(5000)}" for _ in range(200)).encode()) for i in range(1000)]
+    phrases = Phrases(items, 10)
+    assert len(pickle.dumps(phrases)) < 6 * 200_000
+    parts = list(phrases.windows())
+    assert sum(len(owners) for _, owners in parts) == 1000 * 191
+
+
 def test_empty_tables(spark, odd_documents, no_documents):
     nothing = spark.createDataFrame([], "item_id long, text string")
     assert find_passages(odd_documents, nothing).where("n_hit > 0").count() == 0

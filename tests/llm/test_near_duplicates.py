@@ -5,7 +5,7 @@ import random
 import numpy as np
 import xxhash
 
-from swelter.llm.near_duplicates import VantageTree, drop_near_duplicates, fingerprint_links, link_clusters, near_duplicate_groups, simhash
+from swelter.llm.near_duplicates import VantageTree, drop_near_duplicates, fingerprint_links, link_clusters, near_duplicate_groups, simhash, tree_masks
 
 
 def plain_simhash(text):
@@ -55,9 +55,9 @@ def test_links_reach_every_neighbour_for_any_number_of_bands(spark):
     prints = scattered(150, 1)
     signed = np.array(prints, dtype=np.uint64).view(np.int64).tolist()
     expected = plain_components(signed, prints, 4)
-    for bands in (1, 2, 5):
+    for bands, shard_size in ((1, 40), (2, 40), (5, 40), (None, 40)):
         table = spark.createDataFrame([(p,) for p in signed], "fingerprint long")
-        links = fingerprint_links(table, 4, bands, shard_size=40).collect()
+        links = fingerprint_links(table, 4, bands, shard_size).collect()
         assert all(((a ^ b) % 2**64).bit_count() for a, b in links)
         groups = {p: {p} for p in signed}
         for a, b in links:
@@ -68,6 +68,27 @@ def test_links_reach_every_neighbour_for_any_number_of_bands(spark):
         assert [min(groups[p]) for p in signed] == expected
 
 
+def test_more_fingerprints_take_more_bits_and_keep_every_pair():
+    rng = random.Random(3)
+    before = 0
+    for rows, trees in ((10**6, 5), (10**8, 15), (10**11, 35)):
+        masks = tree_masks(rows, 4, 4000)
+        bits = min(m.bit_count() for m in masks)
+        assert len(masks) == trees and bits > before and rows / 2**bits <= 4000
+        before = bits
+        for _ in range(2000):
+            apart = sum(1 << b for b in rng.sample(range(64), 4))
+            assert any(not apart & m for m in masks)
+
+
+def test_shards_stay_small_among_many_fingerprints():
+    # Whole trees over two or three bands, grown on a sample, part points that one band can't.
+    points = np.unique(np.random.default_rng(4).integers(0, 2**64, 60_000, dtype=np.uint64))
+    for mask in tree_masks(len(points), 4, 4):
+        tree = VantageTree(points[::2], mask, len(points) // 40)
+        assert max(len(rows) for _, rows in tree.search(points, 0)) < 40 * 20
+
+
 def test_search_reaches_every_leaf_with_a_neighbour():
     points = np.array(scattered(200, 2), dtype=np.uint64)
     tree = VantageTree(points, 2**64 - 1, 12)
