@@ -52,21 +52,28 @@ def station_rows(hourly: DataFrame, pairs: DataFrame, role: str, n_pairs: int |
     return hourly.join(side, "station")
 
 
-def paired_rows(hourly: DataFrame, pairs: DataFrame, n_pairs: int | None = None) -> DataFrame:
+# What a target's hour and its source's hour have in common.
+MEETING_KEYS = ("source_station", "date", "hour")
+
+
+def source_rows(hourly: DataFrame) -> DataFrame:
+    """Hourly rows as the source side of a pair: ``MEETING_KEYS`` and ``s_*`` measures."""
+    return hourly.select(F.col("station").alias("source_station"), "date", "hour", *[F.col(m).alias(f"s_{m}") for m in MEASURES])
+
+
+def paired_rows(hourly: DataFrame, pairs: DataFrame, n_pairs: int | None = None, sources: DataFrame | None = None) -> DataFrame:
     """Target and source hourly rows of each pair on equal (date, hour) in training.
 
     Output: ``pair_id, date, hour, month`` and ``t_*`` / ``s_*`` measures.
     Only target rows are tagged with their pair; they meet the hourly table on
     (source station, date, hour), so a source that serves many pairs is
-    shuffled once.
+    shuffled once. ``sources`` are the ``source_rows`` if they are stored already;
+    in buckets of those keys they are not shuffled at all.
     """
     t = station_rows(hourly, pairs, "target", n_pairs).where(_in_training()).select(
         "pair_id", "source_station", "date", "hour", "month", *[F.col(m).alias(f"t_{m}") for m in MEASURES]
     )
-    s = hourly.select(
-        F.col("station").alias("source_station"), "date", "hour", *[F.col(m).alias(f"s_{m}") for m in MEASURES]
-    )
-    return t.join(s, ["source_station", "date", "hour"]).drop("source_station")
+    return t.join(source_rows(hourly) if sources is None else sources, [*MEETING_KEYS]).drop("source_station")
 
 
 def paired_diff(paired: DataFrame) -> DataFrame:

@@ -30,12 +30,12 @@ from swelter.functions.aggregates import EXACT_PARTS
 from swelter.operators import hourly as hourly_ops
 from swelter.operators import readings as readings_ops
 from swelter.operators import stations as station_ops
-from swelter.operators.joins import row_bound
+from swelter.operators.joins import broadcast_if_bounded, row_bound
 from swelter.session import output_root
 from swelter.sources import schemas
 from swelter.sources.intake import DEDUPED, StationFiles, intake_tables, stored_readings, take_in
 from swelter.sources.readers import input_version, read_raw, table_path
-from swelter.sources.sinks import write_table
+from swelter.sources.sinks import write_buckets, write_table
 
 # Sums of a pair's hourly differences; ``station`` is the pair's id and ``date`` the first day of a month.
 OFFSETS = StructType(
@@ -75,6 +75,7 @@ class StationWarehouse:
         self._built: set[str] = set()
         self._schemas: dict[str, StructType] = {}
         self._lock = threading.RLock()
+        self._source_hours: DataFrame | None = None
         self._n_pairs: int | None = None
         self._pairs_counted = False
 
@@ -205,9 +206,21 @@ class StationWarehouse:
         return self.tables.read("daily", self.state())
 
     # -- derived tables -----------------------------------------------------
+    def source_hours(self) -> DataFrame:
+        """Hourly rows of the stations that stand in for others, in buckets of the keys on which pairs meet.
+
+        Several jobs pair stations; the hours are shuffled once for all of them.
+        """
+        with self._lock:
+            if self._source_hours is None:
+                used = broadcast_if_bounded(self.pairs().select("source_station").distinct(), self.n_pairs())
+                rows = station_ops.source_rows(self.hourly()).join(used, "source_station", "left_semi")
+                self._source_hours = write_buckets(rows, self.path("source_hours"), station_ops.MEETING_KEYS)
+            return self._source_hours
+
     def paired(self) -> DataFrame:
         """Target and source hourly rows of each pair in its training period."""
-        return station_ops.paired_rows(self.hourly(), self.pairs(), self.n_pairs())
+        return station_ops.paired_rows(self.hourly(), self.pairs(), self.n_pairs(), self.source_hours())
 
     def offset_cells(self) -> DataFrame:
         """Sums of each pair's hourly differences by month and hour, kept from run to run.

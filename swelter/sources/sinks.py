@@ -8,6 +8,7 @@ with a header, written in parallel in key order and then joined into one file.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Sequence
 
@@ -56,6 +57,22 @@ def write_table(
     writer.parquet(path)
 
 
+def write_buckets(df: DataFrame, folder: str, keys: Sequence[str]) -> DataFrame:
+    """Write ``df`` in hash buckets of ``keys``, one sorted file each, and read it back.
+
+    Joins on exactly these keys then leave this side where it is. Only a catalog
+    table tells Spark about buckets, so one named after ``folder`` points to the
+    files; writing again lets it point to new files and leaves the old ones alone.
+    There are as many buckets as shuffle partitions; with fewer, Spark would shuffle both sides.
+    """
+    spark = df.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = f"buckets_{hashlib.sha1(folder.encode()).hexdigest()[:16]}"
+    writer = df.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+    writer.mode("overwrite").option("path", f"{folder}/{uuid.uuid4().hex}").saveAsTable(table, format="parquet")
+    return spark.table(table)
+
+
 def write_extract(df: DataFrame, path: str, order_by: Sequence[str] = ()) -> None:
     """Write ``df`` as one delimited text file with a header in folder ``path``, in key order.
 

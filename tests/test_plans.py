@@ -38,3 +38,18 @@ def test_local_day_offsets_are_broadcast_and_hourly_columns_pruned(spark, small_
     assert "BroadcastHashJoin" in text
     hourly_scan = [line for line in text.splitlines() if "ReadSchema" in line and "hi:double" in line]
     assert hourly_scan and all("temp:double" not in line and "dew:double" not in line for line in hourly_scan)
+
+
+def test_pairing_leaves_the_source_hours_in_their_buckets(spark, small_dir):
+    wh = StationWarehouse(spark, small_dir, f"{spark.sparkContext.getCheckpointDir()}/wh-buckets")
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as with tables too large to broadcast
+    try:
+        text = plan(wh.paired())
+        shuffled = plan(S.paired_rows(wh.hourly(), wh.pairs(), wh.n_pairs()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert "Bucketed: true" in text or "SelectedBucketsCount" in text
+    assert text.count("Exchange hashpartitioning") == 1 and shuffled.count("Exchange hashpartitioning") == 2
+    stored, derived = wh.paired(), S.paired_rows(wh.hourly(), wh.pairs(), wh.n_pairs())
+    assert stored.count() > 0 and stored.exceptAll(derived).isEmpty() and derived.exceptAll(stored).isEmpty()
