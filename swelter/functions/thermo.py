@@ -60,16 +60,19 @@ def relative_humidity(temp_f: str | Column, dew_f: str | Column) -> Column:
 
     NULL when either input is NULL or the dew point is above the temperature.
     The eighth power is taken by repeated squaring so that every engine
-    evaluating the same formula gets the same bits.
+    evaluating the same formula gets the same bits. The condition stands inside, on
+    the temperature: Spark takes repeated parts out of a formula only where they
+    are always evaluated, and a method that keeps them is too long to be compiled.
     """
-    t, d = _col(temp_f), _col(dew_f)
+    d = _col(dew_f)
+    t = F.when(d <= _col(temp_f), _col(temp_f))
     tc = fahrenheit_to_celsius(t)
     dc = fahrenheit_to_celsius(d)
     base = (F.lit(112.0) - F.lit(0.1) * tc + dc) / (F.lit(112.0) + F.lit(0.9) * tc)
     b2 = base * base
     b4 = b2 * b2
     b8 = b4 * b4
-    return F.when(d <= t, F.lit(100.0) * b8)
+    return F.lit(100.0) * b8
 
 
 def heat_index_raw(temp_f: str | Column, rh: str | Column) -> Column:
@@ -90,23 +93,19 @@ def heat_index_raw(temp_f: str | Column, rh: str | Column) -> Column:
     )
     dry = (h <= 13) & (t >= 80) & (t <= 112)
     humid = (h > 85) & (t >= 80) & (t <= 87)
-    adjusted = (
-        F.when(
-            dry,
-            regression
-            - (F.lit(13.0) - h) / F.lit(4.0) * F.sqrt((F.lit(17.0) - F.abs(t - F.lit(95.0))) / F.lit(17.0)),
-        )
-        .when(humid, regression + (h - F.lit(85.0)) / F.lit(10.0) * (F.lit(87.0) - t) / F.lit(5.0))
-        .otherwise(regression)
+    too_high = (
+        F.when(dry, (F.lit(13.0) - h) / F.lit(4.0) * F.sqrt((F.lit(17.0) - F.abs(t - F.lit(95.0))) / F.lit(17.0)))
+        .when(humid, -((h - F.lit(85.0)) / F.lit(10.0) * (F.lit(87.0) - t) / F.lit(5.0)))
+        .otherwise(F.lit(0.0))
     )
     return (
         F.when(h.isNull() | t.isNull(), F.lit(None).cast("double"))
         .when(t <= 40, t)
         .when(simple <= 79, simple)
-        .otherwise(adjusted)
+        .otherwise(regression - too_high)
     )
 
 
 def heat_index(temp_f: str | Column, rh: str | Column) -> Column:
     """NWS heat index rounded half to even to a whole degree Fahrenheit."""
-    return F.bround(heat_index_raw(temp_f, rh), 0)
+    return F.rint(heat_index_raw(temp_f, rh)) + F.lit(0.0)  # never -0.0

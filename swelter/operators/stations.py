@@ -13,6 +13,10 @@ for which short-record station (the target). For each pair:
    point (the humidity and heat-index offsets are not added);
 4. ``overlay``: estimate and real observations stacked, exact copies merged.
 
+A source that serves many pairs makes an estimate many times as long as the hourly
+table. Those rows are never shuffled: source hours are dealt out before pairs
+multiply them, and only estimates of observed hours meet observations.
+
 Every pair is handled on its own, even when two ids name the same stations.
 
 Joins: the pair table has one row per pair and the offset table at most 288
@@ -24,7 +28,10 @@ serves most pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swelter.functions.aggregates import exact_mean, exact_parts, joined_parts, strict_avg
@@ -34,6 +41,8 @@ from swelter.operators.joins import broadcast_if_bounded
 MEASURES = ("temp", "dew", "rh", "hi")
 HISTORY_COLUMNS = ["pair_id", "date", "year", "month", "day", "hour", "temp", "dew", "rh", "hi"]
 BIAS_CELLS_PER_PAIR = 12 * 24
+# Estimated rows that one task makes and sorts, some 150 MB.
+ROWS_OF_A_TASK = 1_000_000
 
 
 def _in_training(date_col: str = "date"):
@@ -137,14 +146,17 @@ def estimate(hourly: DataFrame, pairs: DataFrame, bias: DataFrame, n_pairs: int
 
     Only rows whose (month, hour) has an offset are estimated. Humidity and
     heat index are recomputed from the shifted temperature and dew point.
+    If ``hourly`` has ``observed_pairs``, ``observed`` tells whether the target was observed as well.
     """
     offsets = broadcast_if_bounded(
         bias.select("pair_id", "month", "hour", "temp_diff", "dew_diff"),
         None if n_pairs is None else n_pairs * BIAS_CELLS_PER_PAIR,
     )
-    src = station_rows(hourly, pairs, "source", n_pairs).select(
-        "pair_id", "target_station", "date", "year", "month", "day", "hour", "temp", "dew"
-    )
+    src = station_rows(hourly, pairs, "source", n_pairs)
+    seen = []
+    if "observed_pairs" in hourly.columns:
+        seen = [F.coalesce(F.array_contains("observed_pairs", F.col("pair_id")), F.lit(False)).alias("observed")]
+    src = src.select("pair_id", "target_station", "date", "year", "month", "day", "hour", "temp", "dew", *seen)
     shifted = src.join(offsets, ["pair_id", "month", "hour"]).select(
         "pair_id",
         "target_station",
@@ -155,10 +167,29 @@ def estimate(hourly: DataFrame, pairs: DataFrame, bias: DataFrame, n_pairs: int
         "hour",
         (F.col("temp") + F.col("temp_diff")).alias("temp"),
         (F.col("dew") + F.col("dew_diff")).alias("dew"),
+        *(["observed"] if seen else []),
     )
     return shifted.withColumn("rh", relative_humidity("temp", "dew")).withColumn("hi", heat_index("temp", "rh"))
 
 
+def in_tasks_of_days(hourly: DataFrame, pairs: DataFrame, n_pairs: int | None = None, keys: tuple[str, ...] = ("station", "date")) -> DataFrame:
+    """``hourly`` rows of source stations, dealt out by ``keys`` before pairs multiply them.
+
+    A station that stands in for many is shuffled once, not once for each of them. There are
+    so many tasks that the rows each makes for its pairs fit in memory.
+    """
+    uses = pairs.groupBy(F.col("source_station").alias("station")).agg(F.count(F.lit(1)).alias("uses"))
+    uses = broadcast_if_bounded(uses, n_pairs)
+    made = hourly.groupBy("station").count().join(uses, "station").agg(F.sum(F.col("count") * F.col("uses"))).first()[0] or 0
+    return hourly.join(uses, "station", "left_semi").repartition(made // ROWS_OF_A_TASK + 1, *keys)
+
+
+def with_observed_pairs(hourly: DataFrame, pairs: DataFrame, n_pairs: int | None = None) -> DataFrame:
+    """``hourly`` with ``observed_pairs``: pairs with this station as source whose target was observed in the same hour."""
+    seen = station_rows(hourly, pairs, "target", n_pairs).groupBy(F.col("source_station").alias("station"), "date", "hour")
+    return hourly.join(seen.agg(F.collect_list("pair_id").alias("observed_pairs")), ["station", "date", "hour"], "left")
+
+
 def combined_estimate(estimated: DataFrame, weights: DataFrame, n_pairs: int | None = None) -> DataFrame:
     """One history per target from the estimates of all its neighbours.
 
@@ -181,13 +212,23 @@ def target_history(hourly: DataFrame, pairs: DataFrame, n_pairs: int | None = No
     return station_rows(hourly, pairs, "target", n_pairs).select(*HISTORY_COLUMNS)
 
 
+def at_observed_hours(estimated: DataFrame, target_obs: DataFrame) -> DataFrame:
+    """Estimates of hours in which the target was observed, known from ``observed`` if it is there.
+
+    A source's history can be far longer than the target's, so this leaves little to join.
+    """
+    if "observed" in estimated.columns:
+        return estimated.where("observed")
+    return estimated.join(target_obs.select("pair_id", "date", "hour"), ["pair_id", "date", "hour"], "left_semi")
+
+
 def verify(target_obs: DataFrame, estimated: DataFrame) -> DataFrame:
     """Mean estimate-minus-observed error per (pair_id, year, month).
 
     Hours without an estimate or with an undefined estimated heat index are
     left out. In-sample where the hour was used to learn the offset.
     """
-    est = estimated.where(F.col("hi").isNotNull()).select(
+    est = at_observed_hours(estimated, target_obs).where(F.col("hi").isNotNull()).select(
         "pair_id", "date", "hour", *[F.col(m).alias(f"e_{m}") for m in MEASURES]
     )
     joined = target_obs.select("pair_id", "date", "hour", "year", "month", *MEASURES).join(
@@ -199,30 +240,32 @@ def verify(target_obs: DataFrame, estimated: DataFrame) -> DataFrame:
     )
 
 
-def overlay(estimated: DataFrame, target_obs: DataFrame) -> DataFrame:
+def overlay(
+    estimated: DataFrame, target_obs: DataFrame, stored: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
     """Estimate and observations stacked; rows equal in every column merged.
 
-    Grouping treats NULL as equal to NULL, so this is the natural full join
-    on all columns, computed as one hash aggregation instead of a sort-merge
-    join on nine keys.
+    A pair has at most one estimate and one observation of an hour, so only
+    these two can be equal. Observations that are no such copies pass through
+    ``stored``; the estimate stays where it is.
     """
-    return estimated.select(*HISTORY_COLUMNS).unionByName(target_obs.select(*HISTORY_COLUMNS)).distinct()
+    keys = ["pair_id", "date", "hour"]
+    est = at_observed_hours(estimated, target_obs).select(*keys, *[F.col(m).alias(f"e_{m}") for m in MEASURES], F.lit(True).alias("met"))
+    copy = reduce(Column.__and__, [F.col(m).eqNullSafe(F.col(f"e_{m}")) for m in MEASURES], F.col("met").isNotNull())
+    own = target_obs.join(est, keys, "left").where(~copy).select(*HISTORY_COLUMNS)
+    return estimated.select(*HISTORY_COLUMNS).unionByName(stored(own))
 
 
 def gap_filled(estimated: DataFrame, target_obs: DataFrame) -> DataFrame:
     """Observed values where the target has a row, the estimate elsewhere."""
     keys = ["pair_id", "date", "hour"]
-    values = ["year", "month", "day", "temp", "dew", "rh", "hi"]
-    o = target_obs.select(*keys, *[F.col(c).alias(f"o_{c}") for c in values], F.lit(True).alias("observed"))
-    e = estimated.select(*keys, *[F.col(c).alias(f"e_{c}") for c in values])
-    both = o.join(e, keys, "full")
-    is_obs = F.col("observed").isNotNull()
-    return both.select(
-        *keys[:2],
-        *[F.when(is_obs, F.col(f"o_{c}")).otherwise(F.col(f"e_{c}")).alias(c) for c in ("year", "month", "day")],
-        "hour",
-        *[F.when(is_obs, F.col(f"o_{c}")).otherwise(F.col(f"e_{c}")).alias(c) for c in MEASURES],
-        F.when(is_obs, F.lit("observed")).otherwise(F.lit("estimated")).alias("origin"),
+    if "observed" in estimated.columns:
+        rest = estimated.where(~F.col("observed"))
+    else:
+        rest = estimated.join(target_obs.select(*keys), keys, "left_anti")
+    columns = ["pair_id", "date", "year", "month", "day", "hour", *MEASURES]
+    return target_obs.select(*columns, F.lit("observed").alias("origin")).unionByName(
+        rest.select(*columns, F.lit("estimated").alias("origin"))
     )
 
 
@@ -267,7 +310,7 @@ def residual_check(paired: DataFrame, estimated: DataFrame) -> DataFrame:
     to floating-point error: a check that the offset was applied as learned.
     """
     obs = paired.select("pair_id", "date", "hour", "month", "t_temp", "t_dew")
-    est = estimated.select("pair_id", "date", "hour", F.col("temp").alias("e_temp"), F.col("dew").alias("e_dew"))
+    est = at_observed_hours(estimated, paired).select("pair_id", "date", "hour", F.col("temp").alias("e_temp"), F.col("dew").alias("e_dew"))
     joined = obs.join(est, ["pair_id", "date", "hour"])
     return joined.groupBy("pair_id", "month", "hour").agg(
         F.avg(F.col("e_temp") - F.col("t_temp")).alias("temp_residual"),

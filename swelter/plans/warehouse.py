@@ -254,31 +254,32 @@ class StationWarehouse:
         """Month-by-hour offsets of every pair (at most 288 rows per pair)."""
         return self.materialize("bias", lambda: station_ops.bias_from_cells(self.offset_cells()))
 
-    def estimate(self, rebuild: bool = False) -> DataFrame:
-        """Each pair's estimated target history, clustered by pair and date."""
-        return self.materialize(
-            "estimate",
-            lambda: station_ops.estimate(self.hourly(), self.pairs(), self.bias(), self.n_pairs()),
-            cluster_by=("pair_id", "date"),
-            sort_within=("pair_id", "date", "hour"),
-            rebuild=rebuild,
-        ).select(
-            "pair_id", "target_station", "date", "year", "month", "day", "hour", "temp", "dew", "rh", "hi"
-        )
+    def estimate(self) -> DataFrame:
+        """Each pair's estimated target history, sorted by pair, date and hour within files, each with whole days."""
+
+        def build() -> DataFrame:
+            seen = station_ops.with_observed_pairs(self.hourly(), self.pairs(), self.n_pairs())
+            hours = station_ops.in_tasks_of_days(seen, self.pairs(), self.n_pairs())
+            return station_ops.estimate(hours, self.pairs(), self.bias(), self.n_pairs())
+
+        return self.materialize("overlay/origin=estimated", build, sort_within=("pair_id", "date", "hour"))
 
     def target_obs(self) -> DataFrame:
         """Each pair's target observations in the history layout."""
         return station_ops.target_history(self.hourly(), self.pairs(), self.n_pairs())
 
-    def overlay(self, rebuild: bool = False) -> DataFrame:
-        """Estimate plus observations per pair, exact copies merged; sorted by pair, date, hour."""
-        return self.materialize(
-            "overlay",
-            lambda: station_ops.overlay(self.estimate(), self.target_obs()),
-            cluster_by=("pair_id", "date"),
-            sort_within=("pair_id", "date", "hour"),
-            rebuild=rebuild,
-        ).select(*station_ops.HISTORY_COLUMNS)
+    def overlay(self) -> DataFrame:
+        """Estimate plus observations per pair, exact copies merged; sorted by pair, date, hour within files.
+
+        The table's folder holds the estimate, which is stored once, and beside it the observations.
+        """
+
+        def stored(rows: DataFrame) -> DataFrame:
+            return self.materialize(
+                "overlay/origin=observed", lambda: rows, cluster_by=("pair_id", "date"), sort_within=("pair_id", "date", "hour")
+            )
+
+        return station_ops.overlay(self.estimate(), self.target_obs(), stored)
 
 
 _WAREHOUSES: dict[tuple[str, str, str], StationWarehouse] = {}

@@ -145,3 +145,21 @@ def test_offset_stability_summarises_yearly_offsets(spark):
     assert (july.dew_min, july.dew_max) == (0.0, 1.0)
     august = out[(8, 0)]
     assert (august.n_years, august.temp_mean, august.temp_sd) == (1, -1.0, None)
+
+
+def test_combined_history_keeps_the_estimate_where_it_is_stored(spark, small_dir):
+    wh = StationWarehouse(spark, small_dir, f"{spark.sparkContext.getCheckpointDir()}/wh-overlay")
+    est, obs, combined = wh.estimate(), wh.target_obs(), wh.overlay()
+    assert est.inputFiles() and set(est.inputFiles()) < set(combined.inputFiles())
+    plain = est.select(*S.HISTORY_COLUMNS).unionByName(obs.select(*S.HISTORY_COLUMNS)).distinct()
+    assert combined.exceptAll(plain).isEmpty() and plain.exceptAll(combined).isEmpty()
+
+
+def test_estimate_knows_the_hours_in_which_its_target_was_observed(spark, small_dir):
+    wh = StationWarehouse(spark, small_dir, f"{spark.sparkContext.getCheckpointDir()}/wh-observed")
+    est, obs = wh.estimate(), wh.target_obs()
+    met = est.join(obs.select("pair_id", "date", "hour"), ["pair_id", "date", "hour"], "left_semi")
+    assert 0 < met.count() == est.where("observed").count() < est.count() and met.where("NOT observed").isEmpty()
+    unmarked = est.drop("observed")
+    for job in (S.gap_filled, S.overlay):
+        assert job(est, obs).exceptAll(job(unmarked, obs)).isEmpty() and job(unmarked, obs).exceptAll(job(est, obs)).isEmpty()
