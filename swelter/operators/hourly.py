@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from swelter.functions.aggregates import all_present
 from swelter.operators.readings import keep_first, usable, with_heat_index
 
+# Readings of a year from which on it is split into lots.
+READINGS_OF_A_LOT = 500_000
 HOURLY_COLUMNS = ["station", "date", "year", "month", "day", "hour", "temp", "dew", "rh", "hi", "n_obs"]
 
 
@@ -58,9 +60,20 @@ def readings_by_day(readings: DataFrame) -> DataFrame:
     return usable(readings).withColumn("date", F.to_date("valid")).repartition("station", "date")
 
 
+def in_lots(readings: DataFrame, lots_a_year: int) -> DataFrame:
+    """Readings with their ``date``, partitioned by ``lot``: the year, and one of ``lots_a_year`` groups of stations.
+
+    A lot has all readings of its station-days, so they can be deduplicated and averaged, and
+    written by year, where they are. The groups keep a year with many reports from landing in one task.
+    """
+    group = F.pmod(F.xxhash64("station"), F.lit(lots_a_year))
+    return readings.withColumn("lot", F.year("date") * F.lit(lots_a_year).cast("bigint") + group).repartition("lot")
+
+
 def clean_hourly_from_deduped(deduped: DataFrame) -> DataFrame:
-    """Hourly table from readings already reduced to one per (station, valid)."""
-    return hourly_means(with_heat_index(deduped))
+    """Hourly table from readings already reduced to one per (station, valid), in lots or not."""
+    more = ("lot",) if "lot" in deduped.columns else ()
+    return hourly_means(with_heat_index(deduped, more), ("station", *more)).select(*HOURLY_COLUMNS, *more)
 
 
 def clean_hourly(readings: DataFrame) -> DataFrame:

@@ -137,11 +137,11 @@ def dedupe(readings: DataFrame) -> DataFrame:
     return keep_first(usable(readings))
 
 
-def with_heat_index(readings: DataFrame) -> DataFrame:
+def with_heat_index(readings: DataFrame, more: Sequence[str] = ()) -> DataFrame:
     """Calendar parts (no zone shift), relative humidity and heat index.
 
     An existing ``date`` column (the date of ``valid``) is reused, which keeps
-    a partitioning on it visible to later aggregations.
+    a partitioning on it visible to later aggregations; so are the columns ``more``.
     """
     date = F.col("date") if "date" in readings.columns else F.to_date("valid").alias("date")
     return readings.select(
@@ -154,6 +154,7 @@ def with_heat_index(readings: DataFrame) -> DataFrame:
         F.hour("valid").alias("hour"),
         "temp_f",
         "dew_f",
+        *more,
     ).withColumn("rh", relative_humidity("temp_f", "dew_f")).withColumn("hi", heat_index("temp_f", "rh"))
 
 

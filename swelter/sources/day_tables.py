@@ -100,9 +100,11 @@ class DayTables:
         """Write ``rows`` as a part that no table has yet; returns its name.
 
         Rows are dealt out by year; adaptive execution splits large years and joins small ones.
+        Rows with a column ``lot`` are dealt out already (see ``in_lots``) and stay where they are.
         """
         part = f"p{uuid.uuid4().hex}"
-        rows.hint("rebalance", "year").sortWithinPartitions("year", *order).write.partitionBy("year").parquet(f"{self.root}/rows/part={part}")
+        rows = rows.drop("lot") if "lot" in rows.columns else rows.hint("rebalance", "year")
+        rows.sortWithinPartitions("year", *order).write.partitionBy("year").parquet(f"{self.root}/rows/part={part}")
         return part
 
     def write_days(self, days: DataFrame) -> StationDays:

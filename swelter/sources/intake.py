@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from swelter.operators.extremes import daily_heat
-from swelter.operators.hourly import HOURLY_COLUMNS, clean_hourly_from_deduped, readings_by_day
+from swelter.operators.hourly import READINGS_OF_A_LOT, clean_hourly_from_deduped, in_lots
 from swelter.operators.joins import broadcast_if_bounded, row_bound
-from swelter.operators.readings import READING_COLUMNS, keep_first
+from swelter.operators.readings import READING_COLUMNS, keep_first, usable
 from swelter.sources import schemas
 from swelter.sources.day_tables import MOST_PARTS, DayTables
 
@@ -117,14 +117,16 @@ def take_in(tables: DayTables, sources: list[StationFiles]) -> bool:
     if not first:
         touched = tables.write_days(reduce(DataFrame.unionByName, days))
         readings = touched.of(readings)
-    deduped = keep_first(readings_by_day(readings), extra_keys=("date",)).withColumn("year", F.year("date"))
-    tables.change(state, "deduped", deduped.select(*DEDUPED.names), touched)
+    most = readings.groupBy("year").count().agg(F.max("count")).first()[0] or 0
+    lots_a_year = most // READINGS_OF_A_LOT + 1
+    deduped = keep_first(in_lots(usable(readings), lots_a_year), extra_keys=("date", "lot")).withColumn("year", F.year("date"))
+    tables.change(state, "deduped", deduped.select(*DEDUPED.names, "lot"), touched)
 
     def changed(name: str) -> DataFrame:
         rows = tables.read(name, state)
         return touched.of(rows) if touched else rows
 
-    tables.change(state, "hourly", clean_hourly_from_deduped(changed("deduped")).select(*HOURLY_COLUMNS), touched)
+    tables.change(state, "hourly", clean_hourly_from_deduped(in_lots(changed("deduped"), lots_a_year)), touched)
     tables.change(state, "daily", daily_heat(changed("hourly")).select(*schemas.DAILY.names), touched)
     tables.publish(state)
     return True

@@ -192,3 +192,19 @@ def test_new_hours_change_only_their_own_offsets(spark, small_dir):
     assert len(state["tables"]["offsets"]) == 2 and newest.count() < before / 10
     fresh = StationWarehouse(spark, folder, new_folder())
     assert frame_diff(cells.toPandas(), fresh.offset_cells().toPandas()) is None
+
+
+def test_readings_are_dealt_out_once_for_each_table(spark, small_dir, monkeypatch):
+    shuffles, write = [], DayTables.write_part
+
+    def seen(self, rows, order=()):
+        part = write(self, rows, order)
+        shuffles.append(rows._jdf.queryExecution().executedPlan().toString().count("Exchange") + ("lot" not in rows.columns))
+        return part
+
+    monkeypatch.setattr(DayTables, "write_part", seen)
+    hourly = StationWarehouse(spark, small_dir, new_folder()).hourly()
+    # Typed, deduplicated and hourly rows; writing by year takes a shuffle unless they lie in lots.
+    assert shuffles[:3] == [1, 1, 1]
+    observations, legacy = (read_raw(spark, small_dir, name) for name in ("observations", "legacy_observations"))
+    assert frame_diff(hourly.toPandas(), clean_hourly(harmonise(ingest_feed(observations), legacy)).toPandas()) is None
