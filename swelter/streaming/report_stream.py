@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from swelter.operators import extremes
-from swelter.operators.hourly import HOURLY_COLUMNS, clean_hourly_from_deduped
+from swelter.operators.hourly import HOURLY_COLUMNS, READINGS_OF_A_LOT, clean_hourly_from_deduped, in_lots
 from swelter.operators.readings import FEED, ingest_feed, ingest_legacy, keep_first, quarantine_feed, usable
 from swelter.sources import schemas
 from swelter.sources.day_tables import DayTables
@@ -99,9 +99,11 @@ class ReportStream:
             return days.of(tables.read(name, state))
 
         both = current("readings").drop("year").unionByName(best)
-        merged = keep_first(both, extra_keys=("date",), with_arrival=True).withColumn("year", F.year("date"))
+        # Up to four reports an hour are usual.
+        lots_a_year = 96 * days.count // (len(days.years) or 1) // READINGS_OF_A_LOT + 1
+        merged = keep_first(in_lots(both, lots_a_year), extra_keys=("date", "lot"), with_arrival=True).withColumn("year", F.year("date"))
         tables.change(state, "readings", merged, days)
-        tables.change(state, "hourly", clean_hourly_from_deduped(current("readings")).select(*HOURLY_COLUMNS), days)
+        tables.change(state, "hourly", clean_hourly_from_deduped(in_lots(current("readings"), lots_a_year)), days)
         hot_hour = F.when(F.col("hi") >= F.lit(float(extremes.HOT)), F.col("hour"))
         daily = current("hourly").groupBy("station", "date", "year").agg(F.max("hi").alias("max_hi"), F.min(hot_hour).alias("first_alert_hour"))
         tables.change(state, "daily", daily, days)
