@@ -53,3 +53,9 @@ def test_pairing_leaves_the_source_hours_in_their_buckets(spark, small_dir):
     assert text.count("Exchange hashpartitioning") == 1 and shuffled.count("Exchange hashpartitioning") == 2
     stored, derived = wh.paired(), S.paired_rows(wh.hourly(), wh.pairs(), wh.n_pairs())
     assert stored.count() > 0 and stored.exceptAll(derived).isEmpty() and derived.exceptAll(stored).isEmpty()
+
+
+def test_estimates_of_a_neighbourhood_are_combined_where_they_are_made(spark, small_dir):
+    from swelter.plans import pair_jobs
+
+    assert "hashpartitioning(target_station" not in plan(pair_jobs.neighbourhood_estimate(spark, small_dir))
