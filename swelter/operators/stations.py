@@ -70,6 +70,11 @@ def source_rows(hourly: DataFrame) -> DataFrame:
     return hourly.select(F.col("station").alias("source_station"), "date", "hour", *[F.col(m).alias(f"s_{m}") for m in MEASURES])
 
 
+def used_source_rows(hourly: DataFrame, pairs: DataFrame, n_pairs: int | None = None) -> DataFrame:
+    """``source_rows`` of the stations that stand in for others, so that no other hours are shuffled."""
+    return source_rows(hourly).join(broadcast_if_bounded(pairs.select("source_station"), n_pairs), "source_station", "left_semi")
+
+
 def paired_rows(hourly: DataFrame, pairs: DataFrame, n_pairs: int | None = None, sources: DataFrame | None = None) -> DataFrame:
     """Target and source hourly rows of each pair on equal (date, hour) in training.
 
@@ -82,7 +87,7 @@ def paired_rows(hourly: DataFrame, pairs: DataFrame, n_pairs: int | None = None,
     t = station_rows(hourly, pairs, "target", n_pairs).where(_in_training()).select(
         "pair_id", "source_station", "date", "hour", "month", *[F.col(m).alias(f"t_{m}") for m in MEASURES]
     )
-    return t.join(source_rows(hourly) if sources is None else sources, [*MEETING_KEYS]).drop("source_station")
+    return t.join(used_source_rows(hourly, pairs, n_pairs) if sources is None else sources, [*MEETING_KEYS]).drop("source_station")
 
 
 def paired_diff(paired: DataFrame) -> DataFrame:
@@ -148,28 +153,31 @@ def estimate(hourly: DataFrame, pairs: DataFrame, bias: DataFrame, n_pairs: int
     heat index are recomputed from the shifted temperature and dew point.
     If ``hourly`` has ``observed_pairs``, ``observed`` tells whether the target was observed as well.
     """
-    offsets = broadcast_if_bounded(
-        bias.select("pair_id", "month", "hour", "temp_diff", "dew_diff"),
-        None if n_pairs is None else n_pairs * BIAS_CELLS_PER_PAIR,
-    )
     src = station_rows(hourly, pairs, "source", n_pairs)
     seen = []
     if "observed_pairs" in hourly.columns:
         seen = [F.coalesce(F.array_contains("observed_pairs", F.col("pair_id")), F.lit(False)).alias("observed")]
     src = src.select("pair_id", "target_station", "date", "year", "month", "day", "hour", "temp", "dew", *seen)
-    shifted = src.join(offsets, ["pair_id", "month", "hour"]).select(
-        "pair_id",
-        "target_station",
-        "date",
-        "year",
-        "month",
-        "day",
-        "hour",
-        (F.col("temp") + F.col("temp_diff")).alias("temp"),
-        (F.col("dew") + F.col("dew_diff")).alias("dew"),
-        *(["observed"] if seen else []),
+    return shifted(src, bias, n_pairs)
+
+
+def shifted(src: DataFrame, bias: DataFrame, n_pairs: int | None = None) -> DataFrame:
+    """Source hours tagged with their pair, as estimates of its target."""
+    offsets = broadcast_if_bounded(
+        bias.select("pair_id", "month", "hour", "temp_diff", "dew_diff"),
+        None if n_pairs is None else n_pairs * BIAS_CELLS_PER_PAIR,
     )
-    return shifted.withColumn("rh", relative_humidity("temp", "dew")).withColumn("hi", heat_index("temp", "rh"))
+    moved = [(F.col(c) + F.col(f"{c}_diff")).alias(c) if c in ("temp", "dew") else c for c in src.columns]
+    estimated = src.join(offsets, ["pair_id", "month", "hour"]).select(*moved)
+    return estimated.withColumn("rh", relative_humidity("temp", "dew")).withColumn("hi", heat_index("temp", "rh"))
+
+
+def estimate_observed(hourly: DataFrame, pairs: DataFrame, bias: DataFrame, n_pairs: int | None = None) -> DataFrame:
+    """The rows of ``estimate`` in whose hours the target was observed as well, without making the others."""
+    seen = station_rows(hourly, pairs, "target", n_pairs).select("pair_id", *MEETING_KEYS, "month")
+    src = used_source_rows(hourly, pairs, n_pairs).select(*MEETING_KEYS, F.col("s_temp").alias("temp"), F.col("s_dew").alias("dew"))
+    met = seen.join(src, [*MEETING_KEYS]).select("pair_id", "date", "month", "hour", "temp", "dew", F.lit(True).alias("observed"))
+    return shifted(met, bias, n_pairs)
 
 
 def in_tasks_of_days(hourly: DataFrame, pairs: DataFrame, n_pairs: int | None = None, keys: tuple[str, ...] = ("station", "date")) -> DataFrame:
@@ -228,29 +236,32 @@ def verify(target_obs: DataFrame, estimated: DataFrame) -> DataFrame:
     Hours without an estimate or with an undefined estimated heat index are
     left out. In-sample where the hour was used to learn the offset.
     """
-    est = at_observed_hours(estimated, target_obs).where(F.col("hi").isNotNull()).select(
-        "pair_id", "date", "hour", *[F.col(m).alias(f"e_{m}") for m in MEASURES]
-    )
+    est = at_observed_hours(estimated, target_obs).select("pair_id", "date", "hour", *[F.col(m).alias(f"e_{m}") for m in MEASURES])
     joined = target_obs.select("pair_id", "date", "hour", "year", "month", *MEASURES).join(
         est, ["pair_id", "date", "hour"]
     )
-    return joined.groupBy("pair_id", "year", "month").agg(
-        *[F.avg(F.col(f"e_{m}") - F.col(m)).alias(f"{m}_error") for m in MEASURES],
-        F.count(F.lit(1)).alias("n_hours"),
-    )
+    # As a filter, this would repeat the formula of the heat index, which is too long to be compiled twice.
+    defined = F.col("e_hi").isNotNull()
+    errors = [F.avg(F.when(defined, F.col(f"e_{m}") - F.col(m))).alias(f"{m}_error") for m in MEASURES]
+    return joined.groupBy("pair_id", "year", "month").agg(*errors, F.count_if(defined).alias("n_hours")).where("n_hours > 0")
 
 
 def overlay(
-    estimated: DataFrame, target_obs: DataFrame, stored: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    estimated: DataFrame,
+    target_obs: DataFrame,
+    stored: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    met: DataFrame | None = None,
 ) -> DataFrame:
     """Estimate and observations stacked; rows equal in every column merged.
 
     A pair has at most one estimate and one observation of an hour, so only
     these two can be equal. Observations that are no such copies pass through
-    ``stored``; the estimate stays where it is.
+    ``stored``; the estimate stays where it is. ``met`` are the estimates of
+    observed hours, if they are at hand.
     """
     keys = ["pair_id", "date", "hour"]
-    est = at_observed_hours(estimated, target_obs).select(*keys, *[F.col(m).alias(f"e_{m}") for m in MEASURES], F.lit(True).alias("met"))
+    met = at_observed_hours(estimated, target_obs) if met is None else met
+    est = met.select(*keys, *[F.col(m).alias(f"e_{m}") for m in MEASURES], F.lit(True).alias("met"))
     copy = reduce(Column.__and__, [F.col(m).eqNullSafe(F.col(f"e_{m}")) for m in MEASURES], F.col("met").isNotNull())
     own = target_obs.join(est, keys, "left").where(~copy).select(*HISTORY_COLUMNS)
     return estimated.select(*HISTORY_COLUMNS).unionByName(stored(own))

@@ -156,7 +156,7 @@ def overlay_all_day_above(spark: SparkSession, source_dir: str) -> DataFrame:
 def compare_all_day_above(spark: SparkSession, source_dir: str) -> DataFrame:
     """Never-cool days per year: overlay target beside its source, 0 where absent."""
     wh = warehouse_for(spark, source_dir)
-    target = extremes.all_day_above(wh.overlay(), keys=("pair_id",), strict=True)
+    target = extremes.all_day_above(wh.combined_hours(), keys=("pair_id",), strict=True)
     source = extremes.all_day_above(wh.hourly())
     return station_ops.compare_yearly(target, source, wh.pairs())
 

@@ -213,8 +213,7 @@ class StationWarehouse:
         """
         with self._lock:
             if self._source_hours is None:
-                used = broadcast_if_bounded(self.pairs().select("source_station").distinct(), self.n_pairs())
-                rows = station_ops.source_rows(self.hourly()).join(used, "source_station", "left_semi")
+                rows = station_ops.used_source_rows(self.hourly(), self.pairs(), self.n_pairs())
                 self._source_hours = write_buckets(rows, self.path("source_hours"), station_ops.MEETING_KEYS)
             return self._source_hours
 
@@ -256,13 +255,27 @@ class StationWarehouse:
 
     def estimate(self) -> DataFrame:
         """Each pair's estimated target history, sorted by pair, date and hour within files, each with whole days."""
+        return self.materialize("overlay/origin=estimated", self._estimated, sort_within=("pair_id", "date", "hour"))
 
-        def build() -> DataFrame:
-            seen = station_ops.with_observed_pairs(self.hourly(), self.pairs(), self.n_pairs())
-            hours = station_ops.in_tasks_of_days(seen, self.pairs(), self.n_pairs())
-            return station_ops.estimate(hours, self.pairs(), self.bias(), self.n_pairs())
+    def _estimated(self, marked: bool = True) -> DataFrame:
+        """The estimate, not stored; if ``marked``, with the column ``observed``."""
+        hours = station_ops.with_observed_pairs(self.hourly(), self.pairs(), self.n_pairs()) if marked else self.hourly()
+        hours = station_ops.in_tasks_of_days(hours, self.pairs(), self.n_pairs())
+        return station_ops.estimate(hours, self.pairs(), self.bias(), self.n_pairs())
 
-        return self.materialize("overlay/origin=estimated", build, sort_within=("pair_id", "date", "hour"))
+    def estimated_hours(self) -> DataFrame:
+        """The rows of ``estimate`` for a report: read if they are stored, else made as the report goes over them.
+
+        A source that serves many pairs makes more estimates than all other tables have rows,
+        so they are not stored only to be summed up.
+        """
+        return self.estimate() if "overlay/origin=estimated" in self._built else self._estimated()
+
+    def estimated_observed_hours(self) -> DataFrame:
+        """``estimated_hours`` in which the target was observed; the others are not made for them."""
+        if "overlay/origin=estimated" in self._built:
+            return self.estimate().where("observed")
+        return station_ops.estimate_observed(self.hourly(), self.pairs(), self.bias(), self.n_pairs())
 
     def target_obs(self) -> DataFrame:
         """Each pair's target observations in the history layout."""
@@ -281,6 +294,14 @@ class StationWarehouse:
 
         return station_ops.overlay(self.estimate(), self.target_obs(), stored)
 
+    def combined_hours(self) -> DataFrame:
+        """The rows of ``overlay`` for a report: read if they are stored, else made as the report goes over them."""
+        if "overlay/origin=observed" in self._built:
+            return self.overlay()
+        if "overlay/origin=estimated" in self._built:
+            return station_ops.overlay(self.estimate(), self.target_obs())
+        return station_ops.overlay(self._estimated(marked=False), self.target_obs(), met=self.estimated_observed_hours())
+
 
 _WAREHOUSES: dict[tuple[str, str, str], StationWarehouse] = {}
 _REGISTRY_LOCK = threading.Lock()

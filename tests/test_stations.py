@@ -163,3 +163,13 @@ def test_estimate_knows_the_hours_in_which_its_target_was_observed(spark, small_
     unmarked = est.drop("observed")
     for job in (S.gap_filled, S.overlay):
         assert job(est, obs).exceptAll(job(unmarked, obs)).isEmpty() and job(unmarked, obs).exceptAll(job(est, obs)).isEmpty()
+
+
+def test_reports_on_combined_histories_store_no_estimate(spark, small_dir):
+    wh = StationWarehouse(spark, small_dir, f"{spark.sparkContext.getCheckpointDir()}/wh-derived")
+    hours, est, met = wh.combined_hours(), wh.estimated_hours(), wh.estimated_observed_hours()
+    assert not any("origin=" in name for df in (hours, est, met) for name in df.inputFiles())
+    columns = met.drop("observed").columns
+    for made, stored in ((hours, wh.overlay()), (est, wh.estimate()), (met.select(*columns), wh.estimate().where("observed").select(*columns))):
+        assert made.count() > 0 and made.exceptAll(stored).isEmpty() and stored.exceptAll(made).isEmpty()
+    assert wh.combined_hours().inputFiles() == wh.overlay().inputFiles()
