@@ -150,7 +150,7 @@ def pair_validation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def overlay_all_day_above(spark: SparkSession, source_dir: str) -> DataFrame:
     """Days per pair and year whose overlay heat index never fell below 80."""
-    return extremes.all_day_above(warehouse_for(spark, source_dir).overlay(), keys=("pair_id",), strict=True)
+    return extremes.all_day_above(warehouse_for(spark, source_dir).combined_hours(), keys=("pair_id",), strict=True)
 
 
 def compare_all_day_above(spark: SparkSession, source_dir: str) -> DataFrame:
