@@ -189,7 +189,7 @@ def overlay_mean_exceedance_days(spark: SparkSession, source_dir: str) -> DataFr
 
 def overlay_exceedance_hours(spark: SparkSession, source_dir: str) -> DataFrame:
     """Overlay rows per pair and year at or above 90 and 103 (both copies count)."""
-    overlay = warehouse_for(spark, source_dir).overlay()
+    overlay = warehouse_for(spark, source_dir).combined_hours()
     return extremes.exceedance_hours(overlay, OVERLAY_HOUR_THRESHOLDS, keys=("pair_id",))
 
 
