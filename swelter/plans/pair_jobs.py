@@ -202,7 +202,7 @@ def overlay_exceedance_hours_month(spark: SparkSession, source_dir: str) -> Data
 
 def overlay_month_mean_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean July and August overlay heat index per pair and year."""
-    return extremes.month_mean_trend(warehouse_for(spark, source_dir).overlay(), keys=("pair_id",))
+    return extremes.month_mean_trend(warehouse_for(spark, source_dir).combined_hours(), keys=("pair_id",))
 
 
 def daily_summary(spark: SparkSession, source_dir: str) -> DataFrame:
