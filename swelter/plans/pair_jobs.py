@@ -207,7 +207,7 @@ def overlay_month_mean_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def daily_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily mean and maximum of the four measures over the overlay (NULL-propagating)."""
-    return summaries.summary_stats(warehouse_for(spark, source_dir).overlay(), ["pair_id"], ["date"])
+    return summaries.summary_stats(warehouse_for(spark, source_dir).combined_hours(), ["pair_id"], ["date"])
 
 
 def monthly_climatology(spark: SparkSession, source_dir: str) -> DataFrame:
