@@ -65,7 +65,7 @@ def overlay_estimate(spark: SparkSession, source_dir: str) -> DataFrame:
 def gap_filled_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
     """One hourly history per pair: observed where present, estimated elsewhere."""
     wh = warehouse_for(spark, source_dir)
-    return station_ops.gap_filled(wh.estimate(), wh.target_obs())
+    return station_ops.gap_filled(wh.estimated_hours(), wh.target_obs())
 
 
 def hourly_gap_profile(spark: SparkSession, source_dir: str) -> DataFrame:
