@@ -212,7 +212,7 @@ def daily_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def monthly_climatology(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean and maximum per month of year, all years pooled, over the overlay."""
-    return summaries.summary_stats(warehouse_for(spark, source_dir).overlay(), ["pair_id"], ["month"])
+    return summaries.summary_stats(warehouse_for(spark, source_dir).combined_hours(), ["pair_id"], ["month"])
 
 
 def year_month_summary(spark: SparkSession, source_dir: str) -> DataFrame:
