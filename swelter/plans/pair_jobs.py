@@ -139,7 +139,7 @@ def monthly_heat_trend_test(spark: SparkSession, source_dir: str) -> DataFrame:
     """Has each month of year grown hotter, station by station, beyond what chance gives among so many?"""
     wh = warehouse_for(spark, source_dir)
     observed = trend_test.monthly_trends(wh.hourly(), "observed", "station")
-    return trend_test.with_adjusted_p(observed.unionByName(trend_test.monthly_trends(wh.overlay(), "combined", "pair_id")))
+    return trend_test.with_adjusted_p(observed.unionByName(trend_test.monthly_trends(wh.combined_hours(), "combined", "pair_id")))
 
 
 def pair_validation(spark: SparkSession, source_dir: str) -> DataFrame:
