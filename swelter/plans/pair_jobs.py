@@ -227,4 +227,4 @@ def overlay_days_over_daily_max(spark: SparkSession, source_dir: str) -> DataFra
 
 def null_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Overlay dates with some row lacking relative humidity."""
-    return summaries.null_humidity_days(warehouse_for(spark, source_dir).overlay(), ["pair_id"])
+    return summaries.null_humidity_days(warehouse_for(spark, source_dir).combined_hours(), ["pair_id"])
