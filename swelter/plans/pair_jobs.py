@@ -217,7 +217,7 @@ def monthly_climatology(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def year_month_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean and maximum per year and month over the overlay."""
-    return summaries.summary_stats(warehouse_for(spark, source_dir).overlay(), ["pair_id"], ["year", "month"])
+    return summaries.summary_stats(warehouse_for(spark, source_dir).combined_hours(), ["pair_id"], ["year", "month"])
 
 
 def overlay_days_over_daily_max(spark: SparkSession, source_dir: str) -> DataFrame:
