@@ -83,7 +83,7 @@ def day_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 def estimate_residual_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Training-hour residuals of the estimate per pair, month and hour (about 0)."""
     wh = warehouse_for(spark, source_dir)
-    return station_ops.residual_check(wh.paired(), wh.estimate())
+    return station_ops.residual_check(wh.paired(), wh.estimated_observed_hours())
 
 
 def estimate_holdout_check(spark: SparkSession, source_dir: str) -> DataFrame:
