@@ -54,7 +54,7 @@ def estimate_station_history(spark: SparkSession, source_dir: str) -> DataFrame:
 def verify_estimate_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean estimate error against real observations per pair, year and month."""
     wh = warehouse_for(spark, source_dir)
-    return station_ops.verify(wh.target_obs(), wh.estimate())
+    return station_ops.verify(wh.target_obs(), wh.estimated_observed_hours())
 
 
 def overlay_estimate(spark: SparkSession, source_dir: str) -> DataFrame:
