@@ -4,14 +4,14 @@ A line is a set of tokens, its words. Two lines match if the Jaccard
 similarity of their sets reaches a threshold. With the tokens of every line in one
 global order, rarest first, two matching lines share one of their first few (the
 prefix filter), so lines meet only under rare tokens. Set sizes, the shared token's
-positions and a parity sketch of each set rule out most of those meetings; the rest
-are verified on the tokens themselves. A line that matches an earlier one, in order
-of document and line number, is removed.
-
-Lines with equal sets are merged first. Under one token, a line is compared with
-the ``REACH`` lines before it; those still without a match under a token with more
-lines are joined with all of its earlier lines. Copies of one line thus never meet
-in pairs.
+positions and a parity sketch of each set rule out nearly all meetings of lines that
+differ; the rest are verified on the tokens themselves. A line that matches an earlier
+one, in order of document and line number, is removed.
+
+Lines with equal sets are merged first, so copies of one line never meet in pairs.
+Near copies mostly agree in the tokens with the lowest or the highest hashes. Under
+these, each line is compared with the ``REACH`` lines before it; only lines still
+without a match are then compared with all earlier lines that share a rare token.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ SIMILARITY = 0.8
 GROUP_BITS = 16
 COUNTERS = 1 << GROUP_BITS
 REACH = 16
+# So many tokens at either end of a line's hashes bring near copies together.
+END = 3
 # Lines to verify that are sent to every task, at most; more are joined by shuffling.
 SMALL = 500_000
 
@@ -40,15 +42,17 @@ def lines_of(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return each.where(F.trim("said") != "").select("doc_id", "line", hashes.alias("tokens"))
 
 
-def rarity_ranks(lines: DataFrame) -> Column:
+def rarity_ranks(docs: DataFrame, text_col: str) -> Column:
     """An array with the rank of each group of tokens, from the rarest to the most frequent group.
 
     Ranks keep every difference between counts. A frequent token thus stands out
     from the rare ones in its group at any size of the corpus.
     """
-    tokens = lines.select(F.explode("tokens").alias("token"))
+    said = docs.select(F.explode(F.split(text_col, "\n")).alias("said"))
+    words = said.select(F.explode(F.split("said", " ")).alias("word"))
+    counted = words.groupBy(F.xxhash64("word").bitwiseAND(COUNTERS - 1).alias("counter")).agg(F.count("*").alias("n"))
     counts = [0] * COUNTERS
-    for row in tokens.groupBy(F.col("token").bitwiseAND(COUNTERS - 1).alias("counter")).agg(F.count("*").alias("n")).toLocalIterator():
+    for row in counted.toLocalIterator():
         counts[row["counter"]] = row["n"]  # COUNTERS rows at most
     ranks = [0] * COUNTERS
     for rank, counter in enumerate(sorted(range(COUNTERS), key=counts.__getitem__)):
@@ -66,17 +70,51 @@ def by_rarity(tokens: Column, ranks: Column) -> Column:
     return F.sort_array(F.transform(tokens, ranked))
 
 
-def may_match(x: Column, y: Column, similarity: float) -> Column:
-    """Whether sets that share a token at positions ``at`` can reach ``similarity``."""
+def parity(tokens: str, half: int) -> Column:
+    """One half of a sketch of 128 bits, each telling whether an odd number of tokens falls on it.
+
+    Sets that differ in ``d`` tokens have sketches that differ in ``d`` bits at most.
+    """
+    ours = F.filter(tokens, lambda h: h.bitwiseAND(64) == 64 * half)
+    one = F.lit(1).cast("long")
+    return F.aggregate(ours, F.lit(0).cast("long"), lambda s, h: s.bitwiseXOR(F.call_function("shiftleft", one, h.bitwiseAND(63).cast("int"))))
+
+
+def differ_little(x: Column, y: Column, similarity: float) -> Column:
+    """Whether sets with these sizes and sketches can reach ``similarity``."""
     both = x["n"] + y["n"]
+    differing = F.bit_count(x["low"].bitwiseXOR(y["low"])) + F.bit_count(x["high"].bitwiseXOR(y["high"]))
+    alike = F.least(x["n"], y["n"]) >= F.greatest(x["n"], y["n"]) * similarity - 1e-9
+    return (differing <= both - 2 * shared_at_least(both, similarity)) & alike
+
+
+def shared_at_least(both: Column, similarity: float) -> Column:
+    """The tokens that two sets of ``both`` tokens in all must share to reach ``similarity``."""
     # Slightly below the exact bound, so that rounding never loses a pair.
-    needed = F.ceil(both * (similarity / (1 + similarity)) - 1e-9)
-    shared_at_most = F.least(x["at"], y["at"]) + 1 + F.least(x["n"] - x["at"], y["n"] - y["at"]) - 1
-    return (
-        (F.least(x["n"], y["n"]) >= F.greatest(x["n"], y["n"]) * similarity - 1e-9)
-        & (shared_at_most >= needed)
-        & (F.bit_count(x["sketch"].bitwiseXOR(y["sketch"])) <= both - 2 * needed)
-    )
+    return F.ceil(both * (similarity / (1 + similarity)) - 1e-9)
+
+
+def near_copies(sets: DataFrame, similarity: float, reach: int) -> DataFrame:
+    """Pairs of places (``later``, ``earlier``) of sets that agree at one end and may match; one for each ``later`` and end."""
+    own = F.struct("place", "n", "low", "high")
+    at_ends = sets.select(F.posexplode("ends").alias("side", "end"), own.alias("own"))
+    before = F.collect_list("own").over(Window.partitionBy("side", "end").orderBy("own.place").rowsBetween(-reach, -1))
+    met = at_ends.select("own", before.alias("before")).where(F.size("before") > 0)
+    first = F.get(F.filter("before", lambda x: differ_little(x, F.col("own"), similarity)), F.lit(0))
+    return met.select(F.col("own.place").alias("later"), first["place"].alias("earlier")).where("earlier is not null")
+
+
+def sharing_rare_tokens(sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of places (``later``, ``earlier``) that may match, for each ``later`` whose ``sought`` is 1, not 0."""
+    postings = sets.select(F.posexplode("prefix").alias("at", "token"), "place.doc_id", "place.line", "n", "low", "high", "sought")
+    x, y = (F.struct(*(f"{side}.{name}" for name in ("n", "at", "low", "high", "sought"))) for side in ("x", "y"))
+    later, earlier = (F.struct(f"{side}.doc_id", f"{side}.line") for side in ("x", "y"))
+    shared_at_most = F.least(x["at"], y["at"]) + F.least(x["n"] - x["at"], y["n"] - y["at"])
+    # True if x is sought. As it names both sides, these stay equal, and Spark shuffles the postings only once.
+    sought = 2 * x["sought"] + y["sought"] >= 2
+    may_match = sought & differ_little(x, y, similarity) & (shared_at_most >= shared_at_least(x["n"] + y["n"], similarity))
+    met = postings.alias("x").join(postings.alias("y"), F.col("x.token") == F.col("y.token")).where(may_match & (earlier < later))
+    return met.select(later.alias("later"), earlier.alias("earlier"))
 
 
 def verified(pairs: DataFrame, docs: DataFrame, similarity: float, id_col: str, text_col: str) -> DataFrame:
@@ -107,50 +145,48 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, reach: int =
     is removed on account of the other row.
     """
     spoken = lines_of(docs, id_col, text_col)
-    ordered = spoken.select("doc_id", "line", by_rarity(F.col("tokens"), rarity_ranks(spoken)).alias("tokens"))
+    starts = F.lit(1), F.greatest(F.size("tokens") - END + 1, F.lit(1))
+    ends = F.array(*(F.hash(F.slice(F.sort_array("tokens"), start, F.lit(END))) for start in starts))
+    ordered = spoken.select("doc_id", "line", ends.alias("ends"), by_rarity(F.col("tokens"), rarity_ranks(docs, text_col)).alias("tokens"))
     n = F.size("tokens")
-    parity = F.aggregate("tokens", F.lit(0).cast("long"), lambda s, h: s.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(63).cast("int"))))
     prefix = F.slice("tokens", F.lit(1), n - F.ceil(n * similarity - 1e-9).cast("int") + 1)
     lines = stored(
         ordered.select(
-            F.struct("doc_id", "line").alias("place"), F.xxhash64("tokens").alias("set_key"), n.alias("n"), parity.alias("sketch"),
-            # 48 bits are enough to meet under; they keep the tables small.
-            F.transform(prefix, lambda h: F.shiftright(h, 16)).alias("prefix"),
+            F.struct("doc_id", "line").alias("place"), F.xxhash64("tokens").alias("set_key"), n.alias("n"),
+            parity("tokens", 0).alias("low"), parity("tokens", 1).alias("high"), "ends",
+            # 31 bits are enough to meet under; they keep the tables small.
+            F.transform(prefix, lambda h: h.bitwiseAND((1 << 31) - 1).cast("int")).alias("prefix"),
         ),
         "lines",
     )
-    same = ["set_key", "n", "sketch"]
-    sets = lines.groupBy(*same).agg(F.min(F.struct("place", "prefix")).alias("first"))
-    postings = sets.select(F.posexplode("first.prefix").alias("at", "token"), "first.place.doc_id", "first.place.line", "n", "sketch")
-    postings = postings.repartition("token")
-    own = F.struct(F.struct("doc_id", "line").alias("place"), "n", "at", "sketch")
-    under_token = Window.partitionBy("token").orderBy("doc_id", "line")
-    met = postings.select(
-        "token", own.alias("own"), F.row_number().over(under_token).alias("nth"),
-        F.collect_list(own).over(under_token.rowsBetween(-reach, -1)).alias("before"),
-    ).where("nth > 1")
-    near = met.select("token", "own", "nth", F.filter("before", lambda x: may_match(x, F.col("own"), similarity)).alias("before"))
-    near = stored(near.where((F.size("before") > 0) | (F.col("nth") > reach)), "line-candidates")
-    pairs = near.select(F.col("own.place").alias("later"), F.explode("before.place").alias("earlier")).distinct()
-    matched = stored(verified(pairs, docs, similarity, id_col, text_col), "line-matches")
-
-    # Tokens with more lines than the window reaches: compare what is left with all earlier lines.
-    done = matched.select("later").distinct()
-    left = near.where(F.col("nth") > reach).join(done, F.col("own.place") == F.col("later"), "left_anti").select("token", "own")
-    left = stored(left, "lines-left")
-    if not left.isEmpty():
-        common = postings.join(left.select("token").distinct(), "token", "left_semi").select("token", own.alias("other"))
-        earlier = F.col("other.place") < F.col("own.place")
-        deep = left.join(common, "token").where(earlier & may_match(F.col("other"), F.col("own"), similarity))
-        deep = deep.select(F.col("own.place").alias("later"), F.col("other.place").alias("earlier")).distinct()
-        matched = matched.unionByName(verified(stored(deep, "line-candidates"), docs, similarity, id_col, text_col))
-
-    near_matches = matched.groupBy("later").agg(F.min("earlier").alias("earlier"))
-    firsts = sets.select(*same, F.col("first.place").alias("first"))
-    firsts = firsts.join(near_matches, F.col("first") == F.col("later"), "left").select(*same, "first", "earlier")
-    found = lines.select("place", *same).join(firsts, same)
+    same = ["set_key", "n", "low", "high"]
+    sets = lines.groupBy(*same).agg(F.min(F.struct("place", "ends", "prefix")).alias("first"), F.count("*").alias("copies"))
+    sets = stored(sets.select(*same, "copies", "first.*"), "line-sets")
+
+    def matching(pairs: DataFrame) -> DataFrame:
+        """An earlier line for each ``later`` that has a match; the first one is tried before the others."""
+        pairs = stored(pairs.distinct(), "line-candidates")
+        first = stored(pairs.groupBy("later").agg(F.min("earlier").alias("earlier")), "line-candidates")
+        found = stored(verified(first, docs, similarity, id_col, text_col), "line-matches")
+        others = stored(pairs.join(found, "later", "left_anti").join(first, ["later", "earlier"], "left_anti"), "line-candidates")
+        if others.isEmpty():
+            return found
+        more = verified(others, docs, similarity, id_col, text_col).groupBy("later").agg(F.min("earlier").alias("earlier"))
+        return found.unionByName(stored(more, "line-matches"))
+
+    near = matching(near_copies(sets, similarity, reach))
+    done = near.select(F.col("later").alias("place"), F.lit(0).alias("sought"))
+    left = sets.join(done, "place", "left").withColumn("sought", F.coalesce("sought", F.lit(1)))
+    near = near.unionByName(matching(sharing_rare_tokens(left, similarity)))
+    near = near.groupBy("later").agg(F.min("earlier").alias("earlier"))
+
+    repeated = sets.where("copies > 1").select(*same, F.col("place").alias("first"))
+    once = near.join(repeated, F.col("later") == F.col("first"), "left_anti").select(F.col("later").alias("place"), F.col("earlier").alias("original"))
+    repeated = repeated.join(near, F.col("first") == F.col("later"), "left").select(*same, "first", "earlier")
+    # Rows that repeat an id and a text have a line each at the first place.
     original = F.coalesce("earlier", F.when(F.col("place") != F.col("first"), F.col("first")))
-    found = found.select("place", original.alias("original")).where("original is not null")
+    copies = lines.select("place", *same).join(repeated, same).select("place", original.alias("original")).where("original is not null")
+    found = copies.unionByName(once)
     return found.select("place.doc_id", "place.line", F.col("original.doc_id").alias("of_doc_id"), F.col("original.line").alias("of_line"))
 
 

@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import random
 
-from swelter.llm.line_dedup import drop_repeated_lines, repeated_lines
+from swelter.llm.line_dedup import drop_repeated_lines, near_copies, repeated_lines, sharing_rare_tokens
 from tests.llm.conftest import documents
 
 
@@ -52,3 +52,29 @@ def test_texts_lose_only_repeated_lines(spark, odd_documents, no_documents):
     assert {r["doc_id"]: r["text"] for r in kept.collect()} == {0: texts[0], 1: "\nnew words", 3: None, 4: "", 5: "\n"}
     assert drop_repeated_lines(odd_documents).columns == odd_documents.columns
     assert drop_repeated_lines(no_documents).count() == 0
+
+
+def test_lines_with_many_near_copies_meet_few_others(spark):
+    common = [f"v{i}" for i in range(40)]
+    texts = [" ".join([*common, f"own{i}"]) for i in range(400)]
+    found = {r["doc_id"]: r["of_doc_id"] for r in repeated_lines(documents(spark, texts)).collect()}
+    assert found.keys() == set(range(1, 400)) and all(earlier < later for later, earlier in found.items())
+    place = "struct(id as doc_id, 0 as line) as place"
+    rows = spark.range(400).selectExpr(place, "41 as n", "0L as low", "1L << cast(id % 64 as int) as high", "array(1, 2) as ends")
+    assert 399 <= near_copies(rows, 0.8, reach=16).count() <= 2 * 399
+
+
+def test_words_to_meet_under_are_shuffled_once(spark):
+    place = "struct(id as doc_id, 0 as line) as place"
+    sought = "cast(id % 2 as int) as sought"
+    rows = spark.range(100).selectExpr(place, "10 as n", "0L as low", "0L as high", sought, "array(cast(id as int) div 4, -1 - cast(id as int)) as prefix")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pairs = sharing_rare_tokens(rows, 0.8)
+        found = {(r["later"]["doc_id"], r["earlier"]["doc_id"]) for r in pairs.collect()}
+        plan = pairs._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert found == {(x, y) for x in range(1, 100, 2) for y in range(x // 4 * 4, x)}
+    assert "ReusedExchange" in plan
