@@ -30,7 +30,7 @@ COUNTERS = 1 << GROUP_BITS
 REACH = 16
 # So many tokens at either end of a line's hashes bring near copies together.
 END = 3
-# Lines to verify that are sent to every task, at most; more are joined by shuffling.
+# Lines to verify or to leave out that are sent to every task, at most; more are joined by shuffling.
 SMALL = 500_000
 
 
@@ -176,6 +176,8 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, reach: int =
 
     near = matching(near_copies(sets, similarity, reach))
     done = near.select(F.col("later").alias("place"), F.lit(0).alias("sought"))
+    if near.count() <= SMALL:
+        done = F.broadcast(done)
     left = sets.join(done, "place", "left").withColumn("sought", F.coalesce("sought", F.lit(1)))
     near = near.unionByName(matching(sharing_rare_tokens(left, similarity)))
     near = near.groupBy("later").agg(F.min("earlier").alias("earlier"))
